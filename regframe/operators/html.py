@@ -84,6 +84,7 @@ class _TreeBuilder(HTMLParser):
         self.tables: list[Element] = []
         self.inputs: list[Element] = []
         self.by_tag: dict[str, list[Element]] = {}
+        self.all: list[Element] = []
 
     def _open(self, tag: str, attrs: list) -> Element:
         d = {}
@@ -91,6 +92,7 @@ class _TreeBuilder(HTMLParser):
             d[k] = "" if v is None else v
         el = Element(tag, d)
         self.stack[-1].children.append(el)
+        self.all.append(el)
         if tag == "span":
             self.spans.append(el)
         elif tag == "table":
@@ -145,6 +147,7 @@ class Page:
         self.tables = builder.tables
         self.inputs = builder.inputs
         self.by_tag = builder.by_tag
+        self.all = builder.all
 
     def span_texts(self, fragments) -> list:
         """Per fragment, the text of the first span whose id contains it; None when none does."""
@@ -211,6 +214,22 @@ class Page:
                 return t
         return None
 
+    def first_with_id_part(self, fragment: str) -> Element | None:
+        """The first element of any kind whose id contains the fragment."""
+        for el in self.all:
+            eid = el.attrs.get("id") or ""
+            if eid and fragment in eid:
+                return el
+        return None
+
+    def first_with_classes(self, tag: str, classes: tuple[str, ...]) -> Element | None:
+        """The first element named ``tag`` carrying all the classes."""
+        for el in self.elements(tag):
+            have = el.classes()
+            if all(c in have for c in classes):
+                return el
+        return None
+
     def elements(self, tag: str) -> list[Element]:
         if tag == "span":
             return self.spans

@@ -405,3 +405,53 @@ def preview_records(spark: SparkSession, folder: str, n: int = 10,
     split = machine_capacity_split(spark, folder)
     cols = ["file_name", "row_no", "machine_no", "rated_capacity", "capacity_number", "capacity_unit"]
     return preview(split, cols, ["file_name", "row_no", "machine_no"], n, not_null)
+
+
+def missing_record_numbers(spark: SparkSession, folder: str, upper: str | int = "rows") -> DataFrame:
+    """Record numbers in 1..N that no exported row holds, per kind. N is the row count by
+    default (so duplicates and nulls can create or hide gaps), or ``'max'``, or a number."""
+    from regframe.operators.reconcile import missing_numbers
+
+    merged = merge_batch_exports(spark, folder).select("kind", "_record_number")
+    return missing_numbers(merged, "kind", "_record_number", upper=upper)
+
+
+def backfill(merged: DataFrame, recovered_like: str, first_page: int, last_page: int,
+             out: str | None = None) -> DataFrame:
+    """Append the rows of recovered files (``file_name LIKE recovered_like``) to the other
+    batches, write the combined table sorted by record number, and report per kind the
+    duplicates, gaps and whether the page range is complete. The report never blocks the write."""
+    from regframe.operators.reconcile import backfill_stats
+    from regframe.session import fresh_path
+
+    recovered = F.col("file_name").like(recovered_like)
+    combined = merged.where(~recovered).unionByName(merged.where(recovered))
+    path = out or fresh_path(merged.sparkSession, "backfilled_exports")
+    combined.orderBy("kind", F.asc_nulls_last("_record_number"), "file_name", "row_no").write.parquet(path)
+    stored = merged.sparkSession.read.parquet(path)
+    return backfill_stats(stored, "kind", "_record_number", first_page, last_page)
+
+
+def backfill_report(spark: SparkSession, folder: str, recovered_like: str = "%_34_to_34_%",
+                    first_page: int = 34, last_page: int = 34) -> DataFrame:
+    """Backfill the recaptured page-34 batch into the merged exports and report per kind."""
+    return backfill(merge_batch_exports(spark, folder), recovered_like, first_page, last_page)
+
+
+def latest_rows(rows: DataFrame, file_name: str | None = None) -> DataFrame:
+    """Rows of the newest export of each batch (whole timestamps compared), or of the one
+    named file. The file list is a small aggregate; AQE broadcasts it when it is small."""
+    from regframe.operators.reconcile import latest_per_group
+
+    if file_name is not None:
+        chosen = rows.where(F.col("file_name") == file_name)
+    else:
+        files = rows.select("file_name", "snapshot_ts").distinct()
+        newest = latest_per_group(files, reshape.batch_from_file("file_name"), "snapshot_ts", "file_name")
+        chosen = rows.join(newest, "file_name", "left_semi")
+    return chosen.select("file_name", "row_no", "snapshot_ts", "cells")
+
+
+def latest_snapshot(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
+    """Rows of the newest export snapshot per batch, unless a snapshot file is named."""
+    return latest_rows(read_table(spark, folder, "export_rows"), file_name)
