@@ -86,10 +86,12 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
 
     A large input already arrives in many file splits and is left alone (no shuffle); a small
     one (one file, one row group) is hash-spread over the cluster's cores by ``key`` so that
-    retried tasks see the same rows.
+    retried tasks see the same rows. A micro-batch of a stream is always spread.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df.repartition(cores, key) if key else df.repartition(cores)
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, key) if key else df.repartition(cores)

@@ -154,5 +154,29 @@ def flatten_children(df: DataFrame, children: dict[str, list[str]], widths: dict
     return df.select(*cols)
 
 
+def wide_from_cells(df: DataFrame, labels: list[str], keep: list[str], cells: str = "cells") -> DataFrame:
+    """A cells map to one column per label, after the ``keep`` columns (a label absent from
+    a row is null). ``labels`` is schema-sized: the distinct labels of the table."""
+    return df.select(*[F.col(c) for c in keep], *[F.col(cells)[label].alias(label) for label in labels])
+
+
+def distinct_labels(df: DataFrame, cells: str = "cells") -> list[str]:
+    """The distinct keys of a map column, sorted as base columns, then families by slot and
+    field. Only the label list (schema-sized) reaches the driver."""
+    keys = df.select(F.explode(F.map_keys(F.col(cells))).alias("k")).distinct()
+    labels = [r["k"] for r in keys.collect()]
+    return sorted(labels, key=label_order)
+
+
+def label_order(label: str):
+    import re
+
+    for rank, prefix in enumerate(presets.FAMILY_PREFIXES.values(), start=1):
+        m = re.match("^" + re.escape(prefix) + r"_([0-9]+)_(.+)$", label)
+        if m:
+            return (rank, int(m.group(1)), m.group(2))
+    return (0, 0, label)
+
+
 def _quote(text: str) -> str:
     return "\\Q" + text + "\\E"
