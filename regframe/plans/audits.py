@@ -187,3 +187,85 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
         "last_at",
         F.try_divide(seconds, F.col("pages")).alias("seconds_per_page"),
     )
+
+
+# Reference SQL (DuckDB) over the captured tables, stating what the jobs above return.
+_READABLE = "html IS NOT NULL AND length(html) > 0"
+
+CAPTURE_MISSING_RECORDS_SQL = f"""
+WITH r AS (SELECT licence_kind, (_page_number - 1) * 15 + _row_on_page AS rn FROM detail_pages WHERE {_READABLE}),
+b AS (SELECT licence_kind, max(rn) AS n FROM r GROUP BY 1),
+e AS (SELECT licence_kind, unnest(generate_series(1, n)) AS record_number FROM b WHERE n >= 1)
+SELECT licence_kind, CAST(record_number AS BIGINT) AS record_number FROM e
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.licence_kind = e.licence_kind AND r.rn = e.record_number)
+"""
+
+CAPTURE_DUPLICATES_SQL = f"""
+SELECT licence_kind, _page_number, _row_on_page, CAST(count(*) - 1 AS BIGINT) AS extra,
+       CAST(count(*) FILTER (WHERE {_READABLE}) AS BIGINT) AS readable
+FROM detail_pages GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+RECORD_REFETCH_LATEST_SQL = f"""
+SELECT licence_kind, _page_number, _row_on_page,
+       arg_max(capture_id, (captured_at, capture_id)) FILTER (WHERE {_READABLE}) AS capture_id,
+       max(captured_at) FILTER (WHERE {_READABLE}) AS captured_at,
+       CAST(count(*) AS BIGINT) AS captures
+FROM detail_pages GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE {_READABLE}) > 0
+"""
+
+SELECT_PAGE_RANGE_SQL = """
+SELECT capture_id, licence_kind, _page_number, _row_on_page FROM detail_pages
+WHERE licence_kind = 'production' AND _page_number BETWEEN 34 AND 34
+"""
+
+_PLAN_PAGES = f"""
+planned AS (
+  SELECT batch_id, split_part(batch_id, '_', 1) AS licence_kind, first_page, last_page, expected_records,
+         last_page - first_page + 1 AS pages
+  FROM batch_plan
+  WHERE split_part(batch_id, '_', 1) IN ('production', 'distribution') AND last_page >= first_page
+),
+plan_pages AS (
+  SELECT *, unnest(generate_series(first_page, last_page)) AS page FROM planned
+),
+expect AS (
+  SELECT *, CASE WHEN page = last_page AND expected_records - 15 * (pages - 1) BETWEEN 1 AND 15
+                 THEN expected_records - 15 * (pages - 1) ELSE 15 END AS expected
+  FROM plan_pages
+),
+got AS (
+  SELECT licence_kind, _page_number AS page, count(DISTINCT _row_on_page) AS captured
+  FROM detail_pages WHERE {_READABLE} GROUP BY 1, 2
+)"""
+
+PAGES_TO_RECOVER_SQL = f"""
+WITH {_PLAN_PAGES}
+SELECT e.batch_id, e.licence_kind, CAST(e.page AS INTEGER) AS page,
+       CAST(coalesce(g.captured, 0) AS BIGINT) AS captured, CAST(e.expected AS BIGINT) AS expected
+FROM expect e LEFT JOIN got g ON g.licence_kind = e.licence_kind AND g.page = e.page
+WHERE coalesce(g.captured, 0) < e.expected
+"""
+
+COVERAGE_REPORT_SQL = f"""
+WITH {_PLAN_PAGES},
+j AS (SELECT e.batch_id, coalesce(g.captured, 0) AS present
+      FROM expect e LEFT JOIN got g ON g.licence_kind = e.licence_kind AND g.page = e.page)
+SELECT batch_id, CAST(count(*) AS BIGINT) AS pages,
+       CAST(count(*) FILTER (WHERE present >= 15) AS BIGINT) AS pages_full,
+       CAST(count(*) - count(*) FILTER (WHERE present >= 15) AS BIGINT) AS pages_short,
+       CAST(count(*) * 15 AS BIGINT) AS expected, CAST(sum(present) AS BIGINT) AS present,
+       CAST(count(*) * 15 - sum(present) AS BIGINT) AS missing,
+       100.0 * sum(present) / (count(*) * 15) AS percent
+FROM j GROUP BY ROLLUP (batch_id)
+"""
+
+RUN_SUMMARY_SQL = """
+SELECT CASE grouping(licence_kind, _worker_id, _page_number) WHEN 0 THEN 'page' WHEN 1 THEN 'worker'
+            WHEN 3 THEN 'kind' ELSE 'all' END AS level,
+       licence_kind, _worker_id, _page_number, CAST(count(*) AS BIGINT) AS captures,
+       CAST(count(DISTINCT (licence_kind, _page_number)) AS BIGINT) AS pages,
+       min(captured_at) AS first_at, max(captured_at) AS last_at,
+       (epoch_us(max(captured_at)) - epoch_us(min(captured_at))) / 1e6 / count(DISTINCT (licence_kind, _page_number)) AS seconds_per_page
+FROM detail_pages GROUP BY ROLLUP (licence_kind, _worker_id, _page_number)
+"""

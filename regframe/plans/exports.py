@@ -455,3 +455,232 @@ def latest_rows(rows: DataFrame, file_name: str | None = None) -> DataFrame:
 def latest_snapshot(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
     """Rows of the newest export snapshot per batch, unless a snapshot file is named."""
     return latest_rows(read_table(spark, folder, "export_rows"), file_name)
+
+
+# Reference SQL (DuckDB) over the captured tables, stating what the jobs above return.
+# Unicode white space for RE2: ASCII white space, vertical tab, NEL, the separators U+001C..F
+# and every Unicode space separator.
+_WS = r"[\s\x0b\x1c-\x1f\x85\p{Z}]"
+_EXPORTS = r"""
+rows AS (
+  SELECT file_name, row_no, snapshot_ts, cells,
+         nullif(regexp_extract(file_name, '(production|distribution)', 1), '') AS kind,
+         (SELECT CASE WHEN regexp_full_match(trim(c.value), '[+-]?[0-9]+') THEN TRY_CAST(trim(c.value) AS BIGINT) END
+            FROM (SELECT unnest(cells) AS c) WHERE c.name = '_record_number' LIMIT 1) AS _record_number
+  FROM export_rows
+),
+cells AS (SELECT file_name, row_no, kind, _record_number, unnest(cells) AS c FROM rows)"""
+
+
+def _slots(prefix: str, name: str) -> str:
+    return f"""{name} AS (
+  SELECT file_name, row_no, kind, _record_number,
+         CAST(regexp_extract(c.name, '^{prefix}_([0-9]+)_', 1) AS INTEGER) AS slot,
+         regexp_extract(c.name, '^{prefix}_[0-9]+_(.+)$', 1) AS field, c.value AS value
+  FROM cells WHERE regexp_matches(c.name, '^{prefix}_[0-9]+_.')
+)"""
+
+
+_USER_SLOTS = _slots(P["users"], "user_cells")
+_MACHINE_SLOTS = _slots(P["machines"], "machine_cells")
+_COST_SLOTS = _slots(P["costs"], "cost_cells")
+_CONTINUATION = r"[\p{Nd}]+\.[\p{Nd}]+([\s\x0b\x85\p{Z}]+[\p{Nd},]+\.[\p{Nd}]+)?"
+_USER_FIELDS = ", ".join("'" + label + "'" for label in presets.USERS.labels)
+
+_CONTRACTS = f"""
+WITH {_EXPORTS},
+{_USER_SLOTS},
+contracts AS (
+  SELECT file_name, row_no, slot, value AS contract FROM user_cells
+  WHERE field = '{USER_CONTRACT}' AND value IS NOT NULL AND value <> ''
+)"""
+
+CONTINUATION_AUDIT_SQL = _CONTRACTS + f"""
+SELECT CAST(count(*) AS BIGINT) AS contracts,
+       CAST(count(*) FILTER (WHERE regexp_full_match(contract, '{_CONTINUATION}')) AS BIGINT) AS offenders,
+       coalesce(list(contract ORDER BY file_name, row_no, slot)
+                FILTER (WHERE regexp_full_match(contract, '{_CONTINUATION}'))[1:5], []) AS examples
+FROM contracts
+"""
+
+NAMED_USER_COUNT_SQL = f"""
+WITH {_EXPORTS},
+{_USER_SLOTS}
+SELECT n.named_users, r.licences, n.named_users / nullif(r.licences, 0) AS per_licence
+FROM (SELECT CAST(count(*) AS BIGINT) AS named_users FROM user_cells
+      WHERE field = '{USER_NAME}' AND value IS NOT NULL AND value <> '') n,
+     (SELECT CAST(count(*) AS BIGINT) AS licences FROM rows) r
+"""
+
+QUALITY_VERDICT_SQL = _CONTRACTS + f""",
+o AS (SELECT CAST(count(*) FILTER (WHERE regexp_full_match(contract, '{_CONTINUATION}')) AS BIGINT) AS offenders FROM contracts),
+n AS (SELECT CAST(count(*) AS BIGINT) AS named_users FROM user_cells
+      WHERE field = '{USER_NAME}' AND value IS NOT NULL AND value <> '')
+SELECT offenders, named_users, (offenders = 0 AND named_users < 800) AS passed,
+       offenders > 0 AS failed, named_users >= 800 AS warned
+FROM o, n
+"""
+
+_MACHINES = f"""
+WITH {_EXPORTS},
+{_MACHINE_SLOTS},
+machines AS (
+  SELECT m.file_name, m.row_no, m.slot AS machine_no,
+         max(CASE WHEN m.field = '{MACHINE_CAPACITY}' THEN m.value END) AS rated_capacity
+  FROM machine_cells m
+  GROUP BY 1, 2, 3
+  HAVING count(*) FILTER (WHERE m.field = '{MACHINE_NAME}' AND m.value IS NOT NULL) > 0
+),
+split AS (
+  SELECT file_name, row_no, machine_no, rated_capacity,
+         TRY_CAST(nullif(replace(regexp_extract(s, '^([0-9,]+\\.?[0-9]*){_WS}*([A-Za-z/]+)?', 1), ',', ''), '') AS DOUBLE) AS capacity_number,
+         nullif(regexp_extract(s, '^([0-9,]+\\.?[0-9]*){_WS}*([A-Za-z/]+)?', 2), '') AS capacity_unit
+  FROM (SELECT *, regexp_replace(rated_capacity, '^{_WS}+|{_WS}+$', '', 'g') AS s FROM machines)
+)"""
+
+MACHINE_CAPACITY_SPLIT_SQL = _MACHINES + """
+SELECT file_name, row_no, CAST(machine_no AS INTEGER) AS machine_no, rated_capacity, capacity_number, capacity_unit
+FROM split
+"""
+
+CAPACITY_PARSE_COVERAGE_SQL = _MACHINES + """
+SELECT CAST(count(*) AS BIGINT) AS rows, CAST(count(capacity_number) AS BIGINT) AS with_number,
+       CAST(count(capacity_unit) AS BIGINT) AS with_unit,
+       100.0 * count(capacity_number) / nullif(count(*), 0) AS pct_number,
+       100.0 * count(capacity_unit) / nullif(count(*), 0) AS pct_unit
+FROM split
+"""
+
+CAPACITY_UNIT_DISTRIBUTION_SQL = _MACHINES + """
+, counts AS (SELECT capacity_unit, count(*) AS rows_with FROM split GROUP BY 1)
+SELECT capacity_unit, CAST(rows_with AS BIGINT) AS rows_with,
+       rows_with / (SELECT CAST(count(*) AS DOUBLE) FROM split) AS share,
+       CAST(row_number() OVER (ORDER BY rows_with DESC, capacity_unit) AS INTEGER) AS rank,
+       row_number() OVER (ORDER BY rows_with DESC, capacity_unit) <= 15 AS top,
+       CAST(count(*) OVER () AS BIGINT) AS distinct_units
+FROM counts WHERE capacity_unit IS NOT NULL
+"""
+
+PREVIEW_RECORDS_SQL = _MACHINES + """
+SELECT file_name, row_no, CAST(machine_no AS INTEGER) AS machine_no, rated_capacity, capacity_number, capacity_unit
+FROM split WHERE capacity_number IS NOT NULL
+ORDER BY file_name, row_no, machine_no LIMIT 10
+"""
+
+_USERS = f"""
+WITH {_EXPORTS},
+{_USER_SLOTS},
+users AS (
+  SELECT file_name, row_no, slot,
+         max(CASE WHEN field = '{USER_NAME}' THEN value END) AS user_name,
+         max(CASE WHEN field = '{USER_TYPE}' THEN value END) AS user_type
+  FROM user_cells WHERE kind = 'distribution'
+  GROUP BY 1, 2, 3
+  HAVING count(*) FILTER (WHERE field IN ({_USER_FIELDS}) AND value IS NOT NULL AND value <> '') > 0
+)"""
+
+TOP_USERS_SQL = _USERS + """
+SELECT CAST(row_number() OVER (ORDER BY rows_with DESC, user_name) AS INTEGER) AS rank, user_name, rows_with
+FROM (SELECT user_name, CAST(count(*) AS BIGINT) AS rows_with FROM users WHERE user_name IS NOT NULL GROUP BY 1)
+ORDER BY rows_with DESC, user_name LIMIT 10
+"""
+
+USER_TYPE_DISTRIBUTION_SQL = _USERS + """
+, counts AS (SELECT user_type AS value, count(*) AS rows_with FROM users GROUP BY 1)
+SELECT value, CAST(rows_with AS BIGINT) AS rows_with,
+       rows_with / (SELECT CAST(count(*) AS DOUBLE) FROM users) AS share,
+       CAST(row_number() OVER (ORDER BY rows_with DESC, value) AS INTEGER) AS rank,
+       row_number() OVER (ORDER BY rows_with DESC, value) <= 15 AS top
+FROM counts WHERE value IS NOT NULL
+"""
+
+EXPANSION_STATS_SQL = f"""
+WITH {_EXPORTS},
+{_USER_SLOTS},
+{_MACHINE_SLOTS},
+m AS (SELECT count(DISTINCT (file_name, row_no, slot)) AS n FROM machine_cells
+      WHERE field = '{MACHINE_NAME}' AND value IS NOT NULL),
+u AS (SELECT count(DISTINCT (file_name, row_no, slot)) AS n FROM user_cells
+      WHERE kind = 'distribution' AND field IN ({_USER_FIELDS}) AND value IS NOT NULL AND value <> '')
+SELECT 'machines' AS family, CAST((SELECT count(*) FROM rows) AS BIGINT) AS parents,
+       CAST((SELECT n FROM m) AS BIGINT) AS children,
+       (SELECT n FROM m) / nullif((SELECT CAST(count(*) AS DOUBLE) FROM rows), 0) AS per_parent
+UNION ALL
+SELECT 'users', CAST((SELECT count(*) FROM rows WHERE kind = 'distribution') AS BIGINT),
+       CAST((SELECT n FROM u) AS BIGINT),
+       (SELECT n FROM u) / nullif((SELECT CAST(count(*) AS DOUBLE) FROM rows WHERE kind = 'distribution'), 0)
+"""
+
+COSTS_LONG_SQL = f"""
+WITH {_EXPORTS},
+{_COST_SLOTS}
+SELECT file_name, row_no, CAST(slot AS INTEGER) AS cost_no, supplier, voltage_kv, avg_price_baht,
+       CASE WHEN regexp_full_match(p, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(p AS DOUBLE) END AS avg_price
+FROM (
+  SELECT file_name, row_no, slot,
+         max(CASE WHEN field = '{COST_SUPPLIER}' THEN value END) AS supplier,
+         max(CASE WHEN field = '{COST_VOLTAGE}' THEN value END) AS voltage_kv,
+         max(CASE WHEN field = '{COST_PRICE}' THEN value END) AS avg_price_baht,
+         replace(regexp_replace(max(CASE WHEN field = '{COST_PRICE}' THEN value END), '^{_WS}+|{_WS}+$', '', 'g'), ',', '') AS p
+  FROM cost_cells WHERE kind = 'distribution' GROUP BY 1, 2, 3
+) WHERE supplier IS NOT NULL AND supplier <> ''
+"""
+
+COLUMN_WIDTHS_SQL = """
+SELECT name AS column_name,
+       CAST(least(greatest(length(name), max(coalesce(length(value), 0))) + 2, 50) AS INTEGER) AS width
+FROM (SELECT unnest(cells, recursive := true) FROM export_rows)
+GROUP BY name
+"""
+
+FAMILY_WIDTHS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{P[fam]}' AS family, CAST(coalesce(max(CAST(regexp_extract(c.name, '^{P[fam]}_([0-9]+)_', 1) AS INTEGER)), 0) AS INTEGER) AS width
+FROM (SELECT unnest(cells) AS c FROM export_rows) WHERE regexp_matches(c.name, '^{P[fam]}_[0-9]+_')"""
+    for fam in ("plans", "machines", "users", "costs")
+)
+
+BATCH_PROFILE_SQL = """
+WITH c AS (SELECT file_name, unnest(cells) AS c FROM export_rows),
+sizes AS (SELECT file_name, count(*) AS rows, sum(len(cells)) AS cells FROM export_rows GROUP BY ROLLUP (file_name)),
+labels AS (SELECT file_name, count(DISTINCT c.name) AS columns FROM c GROUP BY ROLLUP (file_name))
+SELECT s.file_name, CAST(s.rows AS BIGINT) AS rows, CAST(coalesce(l.columns, 0) AS BIGINT) AS columns,
+       CAST(coalesce(s.cells, 0) AS BIGINT) AS cells
+FROM sizes s LEFT JOIN labels l ON s.file_name IS NOT DISTINCT FROM l.file_name
+"""
+
+DUPLICATE_RECORD_KEYS_SQL = f"""
+WITH {_EXPORTS}
+SELECT kind, _record_number, CAST(count(*) - 1 AS BIGINT) AS extra
+FROM rows GROUP BY kind, _record_number HAVING count(*) > 1
+"""
+
+MISSING_RECORD_NUMBERS_SQL = f"""
+WITH {_EXPORTS},
+bounds AS (SELECT kind, count(*) AS n FROM rows GROUP BY kind),
+expected AS (SELECT kind, unnest(generate_series(1, n)) AS record_number FROM bounds WHERE n >= 1)
+SELECT e.kind, CAST(e.record_number AS BIGINT) AS record_number FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM rows r WHERE r.kind = e.kind AND r._record_number = e.record_number)
+"""
+
+BACKFILL_REPORT_SQL = f"""
+WITH {_EXPORTS},
+per AS (SELECT kind, count(*) AS rows,
+               count(DISTINCT _record_number) + (count(*) FILTER (WHERE _record_number IS NULL) > 0)::INT AS distinct_n
+        FROM rows GROUP BY kind)
+SELECT p.kind, CAST(p.rows AS BIGINT) AS rows, CAST(p.rows - p.distinct_n AS BIGINT) AS duplicates,
+       CAST(p.rows - (SELECT count(DISTINCT r._record_number) FROM rows r
+                      WHERE r.kind = p.kind AND r._record_number BETWEEN 1 AND p.rows) AS BIGINT) AS gaps,
+       CAST((SELECT count(*) FROM rows r WHERE r.kind = p.kind AND r._record_number BETWEEN 496 AND 510) AS BIGINT) AS range_rows,
+       CAST((SELECT count(DISTINCT r._record_number) FROM rows r WHERE r.kind = p.kind AND r._record_number BETWEEN 496 AND 510) AS BIGINT) AS range_distinct,
+       CAST(15 AS BIGINT) AS range_expected,
+       (SELECT count(DISTINCT r._record_number) FROM rows r WHERE r.kind = p.kind AND r._record_number BETWEEN 496 AND 510) = 15 AS range_complete
+FROM per p
+"""
+
+LATEST_SNAPSHOT_SQL = """
+WITH files AS (SELECT DISTINCT file_name, snapshot_ts,
+                      regexp_replace(file_name, '_[0-9]{8}_[0-9]{6}\\.xlsx$', '') AS batch FROM export_rows),
+newest AS (SELECT file_name FROM files f
+           WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM files g WHERE g.batch = f.batch))
+SELECT file_name, row_no, snapshot_ts, cells FROM export_rows WHERE file_name IN (SELECT file_name FROM newest)
+"""

@@ -104,3 +104,42 @@ def stalls(logs: DataFrame, interval_seconds: int = 60) -> DataFrame:
 def stalled_polls(spark: SparkSession, folder: str, interval_seconds: int = 60) -> DataFrame:
     """Polls at which an unfinished batch made no progress since the previous poll."""
     return stalls(read_table(spark, folder, "batch_logs"), interval_seconds)
+
+
+# Reference SQL (DuckDB) over the captured tables, stating what the jobs above return.
+_MARKS = "((length(line) - length(replace(line, '[OK]', ''))) // 4)"
+_DONE = "(contains(line, 'COMPLETE') OR contains(line, 'SUCCESS'))"
+
+LOG_MARKERS_SQL = f"""
+SELECT batch_id, CAST(sum({_MARKS}) AS BIGINT) AS ok_count, bool_or({_DONE}) AS done,
+       CAST(count(*) AS BIGINT) AS lines, min(ts) AS first_ts, max(ts) AS last_ts
+FROM batch_logs GROUP BY batch_id
+"""
+
+BATCH_PROGRESS_SQL = f"""
+WITH m AS (SELECT batch_id, sum({_MARKS}) AS ok, bool_or({_DONE}) AS done FROM batch_logs GROUP BY 1),
+p AS (
+  SELECT b.batch_id, CAST(b.expected_records AS BIGINT) AS expected_records, CAST(coalesce(m.ok, 0) AS BIGINT) AS ok_count,
+         CASE WHEN b.expected_records = 0 THEN 0.0 ELSE 100.0 * coalesce(m.ok, 0) / b.expected_records END AS percent,
+         CAST(b.first_page + coalesce(m.ok, 0) // 15 AS INTEGER) AS page_estimate,
+         CASE WHEN m.batch_id IS NULL THEN 'not started' WHEN m.done THEN 'complete' ELSE 'running' END AS status
+  FROM batch_plan b LEFT JOIN m ON m.batch_id = b.batch_id
+)
+SELECT *, CAST(count(*) FILTER (WHERE status = 'complete') OVER () AS BIGINT) AS batches_done FROM p
+"""
+
+STALLED_POLLS_SQL = f"""
+WITH span AS (SELECT min(ts) AS t0, max(ts) AS t1 FROM batch_logs),
+polls AS (
+  SELECT k, t0 + k * INTERVAL 60 SECOND AS poll_ts
+  FROM span, range(1, CAST(floor((epoch_us(t1) - epoch_us(t0)) / 60000000) AS BIGINT) + 1) r(k)
+),
+at_poll AS (
+  SELECT l.batch_id, p.k, p.poll_ts, sum({_MARKS}) AS ok_count, bool_or({_DONE}) AS done
+  FROM polls p JOIN batch_logs l ON l.ts <= p.poll_ts
+  GROUP BY 1, 2, 3
+)
+SELECT s.batch_id, s.poll_ts, CAST(s.ok_count AS BIGINT) AS ok_count
+FROM at_poll s JOIN at_poll prev ON prev.batch_id = s.batch_id AND prev.k = s.k - 1
+WHERE NOT s.done AND s.ok_count = prev.ok_count
+"""
