@@ -19,8 +19,6 @@ NBSP_ENTITY = "&nbsp;"
 QUANTITY_PATTERN = r"(?U)^([0-9,]+\.?[0-9]*)[\s\x1c-\x1f]*([A-Za-z/]+)?"
 # A plain decimal number, as text that a double can be read from without guessing.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# A whole number.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def _col(c: Column | str) -> Column:
@@ -63,6 +61,7 @@ def to_number(c: Column | str) -> Column:
 
 
 def to_integer(c: Column | str) -> Column:
-    """Text holding a whole number to a long; anything else (``nan``, ``12.0``) gives null."""
-    t = strip_space(c)
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
+    """Text holding a whole number (outer white space allowed) to a long; anything else
+    (``nan``, ``12.0``) gives null. The input is evaluated once."""
+    digits = F.regexp_extract(_col(c), r"(?U)^[\s\x1c-\x1f]*([+-]?[0-9]+)[\s\x1c-\x1f]*$", 1)
+    return F.nullif(digits, F.lit("")).try_cast("bigint")

@@ -21,21 +21,28 @@ def _col(c: Column | str) -> Column:
 
 def unique_cells(cells: Column | str) -> Column:
     """The cells with each label kept once (its first occurrence), so a map can be built
-    even from a sheet whose header repeats a label."""
-    indexed = F.transform(_col(cells), lambda c, i: F.struct(c["name"].alias("name"), i.alias("i"), c["value"].alias("value")))
-    ordered = F.array_sort(indexed)
-    return F.transform(
-        F.filter(
-            ordered,
-            lambda c, i: (i == 0) | (F.try_element_at(ordered, i)["name"] != c["name"]),
-        ),
-        lambda c: F.struct(c["name"].alias("name"), c["value"].alias("value")),
+    even from a sheet whose header repeats a label.
+
+    Cells are sorted by (label, position) and compared with their predecessor, taken from a
+    copy shifted by one; nothing inside a lambda re-reads the sorted array.
+    """
+    indexed = F.transform(
+        _col(cells), lambda c, i: F.struct(c["name"].alias("name"), i.alias("i"), c["value"].alias("value"))
     )
+    ordered = F.array_sort(indexed)
+    shifted = F.slice(F.concat(F.array(F.lit(None).cast("struct<name:string,i:int,value:string>")), ordered),
+                      1, F.size(ordered))
+    pairs = F.arrays_zip(ordered.alias("cur"), shifted.alias("prev"))
+    kept = F.filter(pairs, lambda p: p["prev"].isNull() | (p["prev"]["name"] != p["cur"]["name"]))
+    return F.transform(kept, lambda p: F.struct(p["cur"]["name"].alias("name"), p["cur"]["value"].alias("value")))
 
 
 def cells_map(cells: Column | str) -> Column:
-    """``array<struct<name, value>>`` to ``map<name, value>``, first label wins."""
-    return F.map_from_entries(unique_cells(cells))
+    """``array<struct<name, value>>`` to ``map<name, value>``, first label wins. Rows whose
+    labels are already unique (the normal case) skip the de-duplication."""
+    c = _col(cells)
+    unique = F.size(F.array_distinct(c["name"])) == F.size(c)
+    return F.when(unique, F.map_from_entries(c)).otherwise(F.map_from_entries(unique_cells(c)))
 
 
 def kind_from_file(file_name: Column | str) -> Column:
@@ -48,17 +55,23 @@ def batch_from_file(file_name: Column | str) -> Column:
     return F.regexp_replace(_col(file_name), r"_[0-9]{8}_[0-9]{6}\.xlsx$", "")
 
 
+def first_value(cells: Column | str, label: str) -> Column:
+    """The value of the first cell carrying ``label`` (null when none does), read from the
+    cell array without building a map."""
+    hit = F.filter(_col(cells), lambda c: c["name"] == F.lit(label))
+    return F.try_element_at(hit, F.lit(1))["value"]
+
+
 def merged_exports(rows: DataFrame) -> DataFrame:
     """All workbook rows as one table by column label: the union of labels, with a label
     absent from a row simply missing from its ``cells`` map. Nothing is removed."""
-    cells = cells_map("cells")
     return rows.select(
         "file_name",
         "row_no",
         "snapshot_ts",
         kind_from_file("file_name").alias("kind"),
-        to_integer(cells[presets.RECORD_NUMBER_LABEL]).alias("_record_number"),
-        cells.alias("cells"),
+        to_integer(first_value("cells", presets.RECORD_NUMBER_LABEL)).alias("_record_number"),
+        cells_map("cells").alias("cells"),
     )
 
 

@@ -1,9 +1,9 @@
 """The rooftop-solar feed: JSON array payloads to one row per installation.
 
-Parsing is native. Variant (``try_parse_json``) tells arrays, objects, nulls and value types
-apart and never fails the job on a bad payload; each element's own compact JSON text (from
-``from_json`` as ``array<string>``) supplies values exactly as the feed wrote them, key order
-and number spelling included.
+Parsing is native and never fails the job on a bad payload. ``from_json`` as ``array<string>``
+splits an array payload into each element's compact JSON text, which supplies values exactly
+as the feed wrote them (key order and number spelling included); Variant
+(``try_parse_json``) of each element tells objects, nulls and value types apart.
 """
 
 from __future__ import annotations
@@ -44,18 +44,22 @@ def presence_flag(value: Column) -> Column:
 
 def feed_elements(payloads: DataFrame, payload: str = "payload", keys: list[str] | None = None) -> DataFrame:
     """One row per object element of each JSON array payload, ``no`` being its array position
-    from 1; other payloads and elements give nothing."""
+    from 1; other payloads and elements give nothing.
+
+    The payload is split into its elements' JSON texts once (``from_json`` as
+    ``array<string>``, null for anything that is not a JSON array); each element is then parsed
+    on its own, so the work stays linear in the payload size.
+    """
     keys = keys or ["payload_id"]
-    v = F.try_parse_json(F.col(payload))
-    arr = F.try_variant_get(v, "$", "array<variant>")
     texts = F.from_json(F.col(payload), "array<string>")
-    exploded = payloads.select(*keys, texts.alias("_texts"), F.posexplode(arr).alias("_pos", "_el"))
-    objects = exploded.where(F.schema_of_variant("_el").startswith("OBJECT"))
+    exploded = payloads.select(*keys, F.posexplode(texts).alias("_pos", "_text"))
+    parsed = exploded.select(*keys, "_pos", "_text", F.try_parse_json("_text").alias("_el"))
+    objects = parsed.where(F.schema_of_variant("_el").startswith("OBJECT"))
     return objects.select(
         *keys,
         (F.col("_pos") + 1).cast("int").alias("no"),
         "_el",
-        F.from_json(F.element_at("_texts", F.col("_pos") + 1), "map<string,string>").alias("_raw"),
+        F.from_json("_text", "map<string,string>").alias("_raw"),
     )
 
 
