@@ -81,7 +81,7 @@ def page_parser(spec: RecordSpec):
     return F.arrow_udf(parse, page_struct_type(spec)).asNondeterministic()
 
 
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+def spread(df: DataFrame, *keys: str | None) -> DataFrame:
     """Give a Python-heavy step enough tasks.
 
     A large input already arrives in many file splits and is left alone (no shuffle); a small
@@ -90,11 +90,10 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if df.isStreaming:
-        return df.repartition(cores, key) if key else df.repartition(cores)
-    if df.rdd.getNumPartitions() >= cores:
+    keys = [k for k in keys if k]
+    if not df.isStreaming and df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, key) if key else df.repartition(cores)
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
 def parse_pages(df: DataFrame, spec: RecordSpec, html: str = "html", key: str | None = None) -> DataFrame:

@@ -75,32 +75,50 @@ def merged_exports(rows: DataFrame) -> DataFrame:
     )
 
 
-def family_slots(cells: Column | str, prefix: str) -> Column:
-    """Child slots of one numbered family in a row's cells map:
-    ``array<struct<slot int, fields map<field, value>>>`` sorted by slot."""
-    pattern = "(?s)^" + _quote(prefix) + r"_([0-9]+)_(.+)$"
-    entries = F.filter(F.map_entries(_col(cells)), lambda e: e["key"].rlike(pattern))
-    tagged = F.transform(
-        entries,
-        lambda e: F.struct(
-            F.regexp_extract(e["key"], pattern, 1).cast("int").alias("slot"),
-            F.regexp_extract(e["key"], pattern, 2).alias("field"),
-            e["value"].alias("value"),
+_LONG = 1 << 20
+
+
+def with_family_slots(df: DataFrame, prefix: str, out: str, cells: str = "cells") -> DataFrame:
+    """Add column ``out``: the child slots of one numbered family in the row's cells map, as
+    ``array<struct<slot int, fields map<field, value>>>`` sorted by slot.
+
+    Labels are split with prefix and substring tests (no regex per cell). The family's
+    entries are materialised in a column first, so grouping them by slot reads that column
+    instead of re-filtering the whole row for every slot.
+    """
+    pref = prefix + "_"
+    entries = F.filter(F.map_entries(F.col(cells)), lambda e: e["key"].startswith(pref))
+    rest = F.transform(
+        entries, lambda e: F.struct(e["key"].substr(len(pref) + 1, _LONG).alias("rest"), e["value"].alias("value"))
+    )
+    split = F.transform(
+        rest,
+        lambda r: F.struct(
+            F.substring_index(r["rest"], "_", 1).alias("slot"),
+            r["rest"].substr(F.length(F.substring_index(r["rest"], "_", 1)) + 2, F.lit(_LONG)).alias("field"),
+            r["value"].alias("value"),
         ),
     )
-    slots = F.array_sort(F.array_distinct(F.transform(tagged, lambda t: t["slot"])))
-    return F.transform(
+    valid = F.filter(split, lambda t: t["slot"].rlike("^[0-9]+$") & (t["field"] != ""))
+    tmp = f"_{out}_entries"
+    tagged = F.transform(
+        valid, lambda t: F.struct(t["slot"].cast("int").alias("slot"), t["field"].alias("field"), t["value"].alias("value"))
+    )
+    staged = df.withColumn(tmp, tagged)
+    slots = F.array_sort(F.array_distinct(F.transform(F.col(tmp), lambda t: t["slot"])))
+    grouped = F.transform(
         slots,
-        lambda s: F.struct(
-            s.alias("slot"),
+        lambda n: F.struct(
+            n.alias("slot"),
             F.map_from_entries(
                 F.transform(
-                    F.filter(tagged, lambda t: t["slot"] == s),
+                    F.filter(F.col(tmp), lambda t: t["slot"] == n),
                     lambda t: F.struct(t["field"].alias("key"), t["value"].alias("value")),
                 )
             ).alias("fields"),
         ),
     )
+    return staged.withColumn(out, grouped).drop(tmp)
 
 
 def base_cells(cells: Column | str, drop_prefixes: tuple[str, ...]) -> Column:
@@ -120,8 +138,9 @@ def unpivot_family(
 ) -> DataFrame:
     """One row per child slot of a numbered family kept by ``keep(fields_map)``; the ordinal is
     the slot number from the label, so holes left by dropped slots stay visible."""
-    slots = F.filter(family_slots("cells", prefix), lambda s: keep(s["fields"]))
-    out = merged.select(*keys, "cells", F.inline(slots))
+    with_slots = with_family_slots(merged, prefix, "_slots")
+    kept = F.filter(F.col("_slots"), lambda s: keep(s["fields"]))
+    out = with_slots.select(*keys, "cells", F.inline(kept))
     fields = F.col("fields")
     if field_prefix:
         fields = F.transform_keys(fields, lambda k, v: F.concat(F.lit(field_prefix), k))

@@ -28,8 +28,14 @@ COST_PRICE = "ราคารับซื้อไฟฟ้าเฉลี่ย
 
 
 def merge_batch_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Every exported workbook row, merged by column label; duplicates and re-exports kept."""
-    return reshape.merged_exports(read_table(spark, folder, "export_rows"))
+    """Every exported workbook row, merged by column label; duplicates and re-exports kept.
+
+    Per-row work on the cells is heavy, so a small input is spread over the cores first,
+    hashed on the unique (file, row) pair so that no hot file lands in one task."""
+    from regframe.operators.extract import spread
+
+    rows = spread(read_table(spark, folder, "export_rows"), "file_name", "row_no")
+    return reshape.merged_exports(rows)
 
 
 def machines_from(merged: DataFrame) -> DataFrame:
@@ -212,8 +218,8 @@ def top_users(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 def user_slots(merged: DataFrame) -> DataFrame:
     """Every electricity-user slot of every merged row (no value filter)."""
-    slots = reshape.family_slots("cells", P["users"])
-    return merged.select("file_name", "row_no", F.inline(slots))
+    with_slots = reshape.with_family_slots(merged, P["users"], "_users")
+    return with_slots.select("file_name", "row_no", F.inline("_users"))
 
 
 def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -221,19 +227,26 @@ def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.withColumn("_k", F.lit(1)).join(right.withColumn("_k", F.lit(1)), "_k").drop("_k")
 
 
+def _contract(slot):
+    return slot["fields"][USER_CONTRACT]
+
+
+def _offending(slot):
+    return present(_contract(slot)) & is_continuation(_contract(slot))
+
+
 def continuation_counts(merged: DataFrame, examples: int = 5) -> DataFrame:
     """Contracts present in user slots, how many are spilled continuation numbers, and the first
-    few offenders by file, row and slot."""
-    slots = user_slots(merged).select(
-        "file_name", "row_no", "slot", F.col("fields")[USER_CONTRACT].alias("contract")
-    ).where(present(F.col("contract")))
-    offending = is_continuation(F.col("contract"))
-    counts = slots.agg(
-        F.count(F.lit(1)).alias("contracts"),
-        F.count_if(offending).alias("offenders"),
+    few offenders by file, row and slot. Counts are summed per row (no explode); only the
+    offending slots are exploded, and a top-k keeps the first few."""
+    with_slots = reshape.with_family_slots(merged, P["users"], "_users")
+    counts = with_slots.agg(
+        F.coalesce(F.sum(F.size(F.filter("_users", lambda s: present(_contract(s))))), F.lit(0)).alias("contracts"),
+        F.coalesce(F.sum(F.size(F.filter("_users", _offending))), F.lit(0)).alias("offenders"),
     )
     first = (
-        slots.where(offending)
+        with_slots.select("file_name", "row_no", F.inline(F.filter("_users", _offending)))
+        .select("file_name", "row_no", "slot", _contract(F.struct("fields")).alias("contract"))
         .orderBy("file_name", "row_no", "slot")
         .limit(examples)
         .agg(F.sort_array(F.collect_list(F.struct("file_name", "row_no", "slot", "contract"))).alias("_ex"))
@@ -251,10 +264,8 @@ def continuation_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def named_users(merged: DataFrame) -> DataFrame:
     """User slots that carry a user name, the merged row count, and slots per row."""
-    named = F.size(
-        F.filter(reshape.family_slots("cells", P["users"]), lambda s: present(s["fields"][USER_NAME]))
-    )
-    agg = merged.agg(
+    named = F.size(F.filter("_users", lambda s: present(s["fields"][USER_NAME])))
+    agg = reshape.with_family_slots(merged, P["users"], "_users").agg(
         F.coalesce(F.sum(named), F.lit(0)).cast("long").alias("named_users"),
         F.count(F.lit(1)).alias("licences"),
     )
@@ -271,11 +282,13 @@ def named_user_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdict(spark: SparkSession, folder: str, limit: int = 800) -> DataFrame:
-    """Pass when no continuation offenders exist and named users stay below ``limit``."""
-    merged = merge_batch_exports(spark, folder)
-    both = _one_row_join(
-        continuation_counts(merged).select("offenders"),
-        named_users(merged).select("named_users"),
+    """Pass when no continuation offenders exist and named users stay below ``limit``; both
+    counts come from one pass over the user slots."""
+    merged = reshape.with_family_slots(merge_batch_exports(spark, folder), P["users"], "_users")
+    both = merged.agg(
+        F.coalesce(F.sum(F.size(F.filter("_users", _offending))), F.lit(0)).cast("long").alias("offenders"),
+        F.coalesce(F.sum(F.size(F.filter("_users", lambda s: present(s["fields"][USER_NAME])))), F.lit(0))
+        .cast("long").alias("named_users"),
     )
     failed = F.col("offenders") > 0
     warned = F.col("named_users") >= limit
@@ -291,15 +304,10 @@ def quality_verdict(spark: SparkSession, folder: str, limit: int = 800) -> DataF
 def expansion_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Parents, children and children per parent of the machine and user unpivots, in one scan."""
     merged = merge_batch_exports(spark, folder)
-    machines = F.size(
-        F.filter(reshape.family_slots("cells", P["machines"]), lambda s: s["fields"][MACHINE_NAME].isNotNull())
-    )
-    users = F.size(
-        F.filter(
-            reshape.family_slots("cells", P["users"]),
-            lambda s: reshape.any_present(presets.USERS.labels)(s["fields"]),
-        )
-    )
+    merged = reshape.with_family_slots(merged, P["machines"], "_machines")
+    merged = reshape.with_family_slots(merged, P["users"], "_users")
+    machines = F.size(F.filter("_machines", lambda s: s["fields"][MACHINE_NAME].isNotNull()))
+    users = F.size(F.filter("_users", lambda s: reshape.any_present(presets.USERS.labels)(s["fields"])))
     is_dist = F.col("kind") == "distribution"
     agg = merged.agg(
         F.count(F.lit(1)).alias("m_parents"),
