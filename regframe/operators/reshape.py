@@ -210,5 +210,26 @@ def label_order(label: str):
     return (0, 0, label)
 
 
+def wide_by_pivot(df: DataFrame, keys: list[str], cells: str = "cells", labels: list[str] | None = None,
+                  first: list[str] | None = None) -> DataFrame:
+    """A cells map to one column per label by exploding the cells and pivoting them back, so
+    each cell costs O(1) however many labels the table has. ``first`` columns are carried
+    along (one value per key); labels default to the table's distinct labels, in published
+    order. A label that names a key or carried column is left to that column."""
+    labels = labels if labels is not None else distinct_labels(df, cells)
+    taken = set(keys) | set(first or [])
+    labels = [label for label in labels if label not in taken]
+    carried = [F.first(c).alias(c) for c in (first or [])]
+    exploded = df.select(*keys, *(first or []), F.explode_outer(F.col(cells)).alias("_label", "_value"))
+    grouped = exploded.groupBy(*keys)
+    if not labels:
+        return grouped.agg(*carried) if carried else grouped.agg(F.count(F.lit(1)).alias("_n")).drop("_n")
+    wide = grouped.pivot("_label", labels).agg(F.first("_value"))
+    if carried:
+        extra = exploded.groupBy(*keys).agg(*carried)
+        wide = extra.join(wide, keys)
+    return wide.select(*keys, *(first or []), *[F.col(f"`{label}`") for label in labels])
+
+
 def _quote(text: str) -> str:
     return "\\Q" + text + "\\E"

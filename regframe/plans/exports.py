@@ -14,6 +14,8 @@ from regframe import presets
 from regframe.functions.predicates import is_continuation, present
 from regframe.functions.text import quantity_number, quantity_unit, to_number
 from regframe.operators import reshape
+from regframe.session import fresh_path
+from regframe.sources.snapshot import stage, write_snapshot, write_wide_snapshot
 from regframe.sources.tables import read_table
 
 P = presets.FAMILY_PREFIXES
@@ -38,6 +40,17 @@ def merge_batch_exports(spark: SparkSession, folder: str) -> DataFrame:
     return reshape.merged_exports(rows)
 
 
+def publish_merged_exports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The merged export table, stored, and published as one wide CSV and workbook set (one
+    column per label, rows sorted by record number with nulls last)."""
+    stored = stage(merge_batch_exports(spark, folder), "merged_exports")
+    keys = ["file_name", "row_no", "kind", "snapshot_ts"]
+    order = ["kind", F.asc_nulls_last("_record_number"), "file_name", "row_no"]
+    write_wide_snapshot(stored, out or fresh_path(spark, "merged_snapshot"), "merged_batches", presets.SHEET_MERGED,
+                        keys, order=order, staged=True)
+    return stored
+
+
 def machines_from(merged: DataFrame) -> DataFrame:
     """Machine slots with a machine name, numbered by their slot in the wide table."""
     base = reshape.base_cells(
@@ -54,9 +67,15 @@ def machines_from(merged: DataFrame) -> DataFrame:
     ).select("file_name", "row_no", "_record_number", "machine_no", "base", "fields")
 
 
-def machines_long(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per machine slot that names a machine, with the row's base columns."""
-    return machines_from(merge_batch_exports(spark, folder))
+def machines_long(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One row per machine slot that names a machine, with the row's base columns; published
+    as a flat CSV and workbook of machines (base labels, then the machine fields)."""
+    stored = stage(machines_from(merge_batch_exports(spark, folder)), "machines_long")
+    keys = ["file_name", "row_no", "_record_number", "machine_no"]
+    both = stored.select(*keys, F.map_concat("base", "fields").alias("cells"))
+    write_wide_snapshot(both, out or fresh_path(spark, "machines_snapshot"), "machines", presets.SHEET_MACHINES,
+                        keys, order=["file_name", "row_no", "machine_no"], staged=True)
+    return stored
 
 
 def users_from(merged: DataFrame) -> DataFrame:
@@ -82,9 +101,26 @@ def users_from(merged: DataFrame) -> DataFrame:
     )
 
 
-def users_long(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per electricity-user slot with a value, licence columns copied alongside."""
-    return users_from(merge_batch_exports(spark, folder))
+def users_long(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One row per electricity-user slot with a value, licence columns copied alongside;
+    published as sheet 'Electricity Users' and CSV."""
+    stored = stage(users_from(merge_batch_exports(spark, folder)), "users_long")
+    write_snapshot(user_sheet(stored), out or fresh_path(spark, "users_snapshot"), "electricity_users",
+                   presets.SHEET_USERS, staged=True)
+    return stored
+
+
+def user_sheet(users: DataFrame) -> DataFrame:
+    """The user long table as a flat sheet: lineage, licence columns, the nine user fields by
+    their export labels, then the user number."""
+    fields = [F.col("fields")[label].alias(label) for label in presets.USERS.labels]
+    return users.select(
+        "file_name", "row_no", "_record_number",
+        F.col("licence_type").alias(presets.LICENCE_TYPE_LABEL),
+        F.col("licence_no").alias(presets.LICENCE_NO_LABEL),
+        F.col("licensee_name").alias(presets.LICENSEE_NAME_LABEL),
+        *fields, "_user_number",
+    )
 
 
 def plans_long(spark: SparkSession, folder: str) -> DataFrame:

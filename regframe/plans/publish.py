@@ -19,6 +19,7 @@ from regframe.operators.order import store_ranked
 from regframe.session import fresh_path
 from regframe.sources.csv import read_csv_export, write_csv
 from regframe.sources.tables import read_table
+from regframe.sources.snapshot import stamp_now, widths_by_rows, write_wide_snapshot
 from regframe.sources.workbooks import write_workbooks
 
 FAMILIES = ("plans", "processes", "machines", "users", "costs")
@@ -27,11 +28,6 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
-def stamp_now() -> str:
-    """The current UTC time as a snapshot stamp."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
-
-
 def _child_map(family: str, names: list[str]) -> F.Column:
     entries = F.flatten(
         F.transform(
@@ -100,28 +96,15 @@ def wide_columns(spec, widths: dict[str, int]) -> list[F.Column]:
     return cols
 
 
-def publish(wide: DataFrame, out: str, name: str, sheet: str, widths: dict[str, int] | None = None) -> DataFrame:
-    """CSV (with byte-order mark) and workbook shards of a table; returns the manifest."""
-    write_csv(wide, f"{out}/{name}_csv")
-    return write_workbooks(wide, f"{out}/{name}_xlsx", sheet, prefix=name, widths=widths or widths_by_rows(wide))
-
-
-def widths_by_rows(df: DataFrame, cap: int = 50, pad: int = 2) -> dict[str, int]:
-    """Display widths of many columns with one narrow aggregation: each row is unpivoted to
-    (column index, length) pairs and grouped by index, so the plan does not grow with the
-    column count. Only one number per column returns to the driver."""
-    cols = df.columns
-    lengths = F.array(
-        *[F.coalesce(F.length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in cols]
-    )
-    per = (
-        df.select(F.posexplode(lengths).alias("i", "n"))
-        .groupBy("i")
-        .agg(F.max("n").alias("n"))
-        .collect()
-    )
-    longest = {r["i"]: r["n"] for r in per}
-    return {c: min(max(len(c), int(longest.get(i, 0))) + pad, cap) for i, c in enumerate(cols)}
+def _wide_labels(spec, widths: dict[str, int]) -> list[str]:
+    labels = list(spec.scalars)
+    for family in FAMILIES:
+        if family not in spec.children:
+            continue
+        names = [n for n, _ in spec.grid(family).fields]
+        for i in range(1, widths.get(family, 0) + 1):
+            labels += [f"{family}_{i}_{n}" for n in names]
+    return labels
 
 
 def licence_wide_snapshot(spark: SparkSession, folder: str, stamp: str | None = None,
@@ -144,32 +127,22 @@ def licence_wide_snapshot(spark: SparkSession, folder: str, stamp: str | None =
     if stored.isEmpty():
         return result
     stats = stored.groupBy("licence_kind").agg(*[F.max(F.size(f)).alias(f) for f in FAMILIES]).collect()
-    snap = f"{base}/snapshot_ts={stamp}"
-    keep = [F.col(c) for c in ("_record_number", "_page_number", "_row_on_page", "_worker_id")]
+    keys = ["rank", "capture_id", "_record_number", "_page_number", "_row_on_page", "_worker_id"]
     for row in stats:
         kind = row["licence_kind"]
         widths = {f: max(int(row[f] or 0), 0) for f in FAMILIES}
         sheet = presets.SHEET_DISTRIBUTION if kind == "distribution" else presets.SHEET_PRODUCTION
-        part = stored.where(F.col("licence_kind") == kind).orderBy("rank")
-        wide = part.select(*keep, *wide_columns(spec, widths))
-        publish(wide, snap, f"licences_{kind}_{stamp}", sheet)
+        part = result.where(F.col("licence_kind") == kind)
+        write_wide_snapshot(part, base, f"licences_{kind}_{stamp}", sheet, keys, _wide_labels(spec, widths),
+                            stamp, order=["rank"], staged=True)
     return result
 
 
 def users_sheet(spark: SparkSession, folder: str) -> DataFrame:
-    """The electricity-user long table as a flat sheet: lineage, licence columns, the nine
-    user fields by their export labels, then the user number."""
-    from regframe.plans.exports import users_long
-
-    users = users_long(spark, folder)
-    fields = [F.col("fields")[label].alias(label) for label in presets.USERS.labels]
-    return users.select(
-        "file_name", "row_no", "_record_number",
-        F.col("licence_type").alias(presets.LICENCE_TYPE_LABEL),
-        F.col("licence_no").alias(presets.LICENCE_NO_LABEL),
-        F.col("licensee_name").alias(presets.LICENSEE_NAME_LABEL),
-        *fields, "_user_number",
-    )
+    """The electricity-user long table as a flat sheet (see ``exports.user_sheet``)."""
+    from regframe.plans.exports import merge_batch_exports, user_sheet, users_from
+
+    return user_sheet(users_from(merge_batch_exports(spark, folder)))
 
 
 def write_csv_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

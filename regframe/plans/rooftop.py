@@ -14,32 +14,26 @@ from pyspark.sql import functions as F
 from regframe import presets
 from regframe.sources.tables import read_table
 
-_NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
+# JSON texts of values that count as false.
+_FALSY_JSON = ("null", '""', "false", "[]", "{}")
 
 
 def _get(element: Column, key: str) -> Column:
     return F.variant_get(element, f"$.{key}", "variant")
 
 
-def truthy(value: Column) -> Column:
-    """Whether a JSON value counts as true: absent, null, ``""``, 0, false, ``[]`` and ``{}``
-    are false; everything else (``"0"`` and ``" "`` included) is true."""
-    kind = F.schema_of_variant(value)
-    falsy = (
-        value.isNull()
-        | F.is_variant_null(value)
-        | ((kind == "STRING") & (F.variant_get(value, "$", "string") == ""))
-        | ((kind == "BOOLEAN") & ~F.variant_get(value, "$", "boolean"))
-        | (kind.rlike(_NUMERIC) & (F.variant_get(value, "$", "double") == 0))
-        | (kind.startswith("ARRAY") & (F.array_size(F.variant_get(value, "$", "array<variant>")) == 0))
-        | (kind == "OBJECT<>")
-    )
-    return ~F.coalesce(falsy, F.lit(False))
+def truthy_json(text: Column) -> Column:
+    """Whether a JSON value, given as its compact JSON text, counts as true: absent (null text),
+    ``null``, ``""``, ``false``, ``[]``, ``{}`` and numeric zero are false; everything else
+    (``"0"`` and ``" "`` included) is true."""
+    zero = ~text.startswith('"') & (text.try_cast("double") == 0)
+    falsy = text.isNull() | text.isin(*_FALSY_JSON) | F.coalesce(zero, F.lit(False))
+    return ~falsy
 
 
-def presence_flag(value: Column) -> Column:
+def presence_flag(text: Column) -> Column:
     """The published flag: the check mark when the value is truthy, else the empty string."""
-    return F.when(truthy(value), F.lit(presets.FLAG_MARK)).otherwise(F.lit(""))
+    return F.when(truthy_json(text), F.lit(presets.FLAG_MARK)).otherwise(F.lit(""))
 
 
 def feed_elements(payloads: DataFrame, payload: str = "payload", keys: list[str] | None = None) -> DataFrame:
@@ -65,20 +59,35 @@ def feed_elements(payloads: DataFrame, payload: str = "payload", keys: list[str]
 
 def project_installations(elements: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """The 18 published columns: values keep absent as ``""`` and null as null; flags show
-    the check mark."""
+    the check mark. Each flag's JSON text is taken once, in its own projection."""
     keys = keys or ["payload_id"]
-    cols = []
     raw = F.col("_raw")
+    texts = elements.select(
+        *keys, "no", "_raw",
+        *[F.to_json(_get(F.col("_el"), key)).alias(f"_j_{key}") for key in presets.ROOFTOP_FLAGS],
+    )
+    cols = []
     for name, key in presets.ROOFTOP_COLUMNS:
         if key in presets.ROOFTOP_FLAGS:
-            cols.append(presence_flag(_get(F.col("_el"), key)).alias(name))
+            cols.append(presence_flag(F.col(f"_j_{key}")).alias(name))
         else:
             value = F.when(F.map_contains_key(raw, F.lit(key)), raw[key]).otherwise(F.lit(""))
             cols.append(value.alias(name))
-    return elements.select(*keys, "no", *cols)
+    return texts.select(*keys, "no", *cols)
+
 
+def rooftop_installations(spark: SparkSession, folder: str, out: str | None = None,
+                          stamp: str | None = None) -> DataFrame:
+    """Every downloaded rooftop-solar feed as one row per installation, published as CSV and
+    workbook under one stamp with the registry's column labels; returns the stored table."""
+    from regframe.session import fresh_path
+    from regframe.sources.snapshot import stage, write_snapshot
 
-def rooftop_installations(spark: SparkSession, folder: str) -> DataFrame:
-    """Every downloaded rooftop-solar feed as one row per installation."""
     payloads = read_table(spark, folder, "rooftop_payloads").select("payload_id", "payload")
-    return project_installations(feed_elements(payloads))
+    stored = stage(project_installations(feed_elements(payloads)), "rooftop")
+    labelled = stored.select(
+        "payload_id", *[F.col(c).alias(presets.ROOFTOP_LABELS[c]) for c in stored.columns if c != "payload_id"]
+    )
+    write_snapshot(labelled, out or fresh_path(spark, "rooftop_snapshot"), "rooftop_pv", presets.SHEET_ROOFTOP, stamp,
+                   staged=True)
+    return stored

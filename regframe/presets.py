@@ -221,6 +221,30 @@ ROOFTOP_COLUMNS = (
     ("last_update", "txtUpdateDate"),
 )
 ROOFTOP_FLAGS = ("FacDate", "ECDate", "AUDate")
+# Published column labels of the rooftop table, in output order.
+ROOFTOP_LABELS = {
+    "no": "No",
+    "licensee_name": "ชื่อผู้ประกอบกิจการ (Licensee Name)",
+    "plant_name": "ชื่อสถานประกอบกิจการ (Power Plant Name)",
+    "province": "จังหวัด (Province)",
+    "district": "อำเภอ (District)",
+    "subdistrict": "ตำบล (Sub-district)",
+    "region": "เขต (Region)",
+    "building_type": "ประเภทอาคาร (Building Type)",
+    "kwp": "kWp",
+    "sell_to": "จำหน่ายเข้าระบบของ (Sell To)",
+    "voltage": "ระดับแรงดันไฟฟ้า (Voltage)",
+    "contract_date": "วันที่ลงนามสัญญา (Contract Date)",
+    "cod": "COD",
+    "has_factory_licence": "รง.4 (Factory License)",
+    "has_ec_licence": "พค.2 (EC License)",
+    "has_au_licence": "อ.1 (AU License)",
+    "request_date": "ยื่นแบบแจ้งฯ เมื่อ (Request Date)",
+    "doc_date": "วันที่ออกหนังสือรับแจ้ง (Doc Date)",
+    "last_update": "ปรับปรุงล่าสุด เมื่อ (Last Update)",
+}
+SHEET_ROOFTOP = "Rooftop PV"
+SHEET_MERGED = "Merged Batches"
 # The mark a published table shows for a present licence flag.
 FLAG_MARK = "✓"
 

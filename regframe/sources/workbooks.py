@@ -111,45 +111,66 @@ def _cell(ref: str, value) -> str:
 
 
 class _SheetWriter:
+    """One workbook shard. Rows go to a side file first so that column widths measured over
+    the shard (header and values, ``min(longest + 2, 50)``) can precede them in the sheet."""
+
     def __init__(self, final_path: str, sheet: str, header: list[str], widths: list[int] | None,
-                 attempt: int = 0):
+                 attempt: int = 0, cap: int = 50, pad: int = 2):
         self.final_path = final_path
         self.tmp_path = f"{final_path}.partial-{attempt}"
-        self.zf = zipfile.ZipFile(self.tmp_path, "w", zipfile.ZIP_DEFLATED)
-        self.zf.writestr("[Content_Types].xml", _CONTENT_TYPES)
-        self.zf.writestr("_rels/.rels", _ROOT_RELS)
-        self.zf.writestr("xl/workbook.xml", _workbook_xml(sheet))
-        self.zf.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
-        self.raw = self.zf.open("xl/worksheets/sheet1.xml", "w")
-        self.out = io.TextIOWrapper(self.raw, encoding="utf-8")
+        self.rows_path = f"{final_path}.rows-{attempt}"
+        self.sheet = sheet
+        self.fixed = widths
+        self.cap, self.pad = cap, pad
+        self.longest = [len(h) for h in header]
         self.letters = [column_letter(i) for i in range(len(header))]
-        self.out.write(
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-            '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
-        )
-        if widths:
-            self.out.write("<cols>")
-            for i, w in enumerate(widths):
-                self.out.write(f'<col min="{i + 1}" max="{i + 1}" width="{w}" customWidth="1"/>')
-            self.out.write("</cols>")
-        self.out.write("<sheetData>")
+        self.out = open(self.rows_path, "w", encoding="utf-8")
         self.rows = 0
         self._row(header)
 
     def _row(self, values) -> None:
         n = self.rows + 1
-        cells = "".join(_cell(f"{self.letters[i]}{n}", v) for i, v in enumerate(values))
-        self.out.write(f'<row r="{n}">{cells}</row>')
+        cells = []
+        for i, v in enumerate(values):
+            if v is None:
+                continue
+            text_len = len(v) if isinstance(v, str) else len(str(v))
+            if text_len > self.longest[i]:
+                self.longest[i] = text_len
+            cells.append(_cell(f"{self.letters[i]}{n}", v))
+        self.out.write(f'<row r="{n}">{"".join(cells)}</row>')
         self.rows += 1
 
     def add(self, values) -> None:
         self._row(values)
 
     def close(self) -> int:
-        self.out.write("</sheetData></worksheet>")
-        self.out.flush()
         self.out.close()
-        self.zf.close()
+        widths = self.fixed or [min(w + self.pad, self.cap) for w in self.longest]
+        with zipfile.ZipFile(self.tmp_path, "w", zipfile.ZIP_DEFLATED) as zf:
+            zf.writestr("[Content_Types].xml", _CONTENT_TYPES)
+            zf.writestr("_rels/.rels", _ROOT_RELS)
+            zf.writestr("xl/workbook.xml", _workbook_xml(self.sheet))
+            zf.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
+            with zf.open("xl/worksheets/sheet1.xml", "w") as raw:
+                out = io.TextIOWrapper(raw, encoding="utf-8")
+                out.write(
+                    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+                    '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><cols>'
+                )
+                for i, w in enumerate(widths):
+                    out.write(f'<col min="{i + 1}" max="{i + 1}" width="{w}" customWidth="1"/>')
+                out.write("</cols><sheetData>")
+                with open(self.rows_path, encoding="utf-8") as rows:
+                    while True:
+                        chunk = rows.read(1 << 20)
+                        if not chunk:
+                            break
+                        out.write(chunk)
+                out.write("</sheetData></worksheet>")
+                out.flush()
+                out.detach()
+        os.remove(self.rows_path)
         os.replace(self.tmp_path, self.final_path)
         return self.rows - 1
 
@@ -207,12 +228,97 @@ def write_workbooks(df: DataFrame, path: str, sheet: str, prefix: str = "part",
 
     spark = df.sparkSession
     ship_package(spark)
-    manifest = df.mapInArrow(write_partition, MANIFEST)
+    # Positional names: labels may hold dots, which column references would read as nesting.
+    safe = df.toDF(*[f"c{i}" for i in range(len(header))])
+    manifest = safe.mapInArrow(write_partition, MANIFEST)
     where = manifest_path or f"{folder}/_manifest"
     manifest.write.mode("overwrite").parquet(where)
     return spark.read.parquet(where)
 
 
+WIDE_MANIFEST = T.StructType(
+    [
+        T.StructField("file", T.StringType()),
+        T.StructField("format", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("columns", T.IntegerType()),
+    ]
+)
+
+
+def write_wide_files(df: DataFrame, folder: str, name: str, sheet: str, keys: list[str], labels: list[str],
+                     cells: str = "cells", max_rows: int = SHEET_ROW_LIMIT - 1) -> DataFrame:
+    """Write a table whose values sit in a ``cells`` map as wide CSV parts (UTF-8 with
+    byte-order mark) and workbook shards, one pass per partition.
+
+    With hundreds of labels a column-per-label projection costs more to plan than to run;
+    here each row places its own cells by label index, so the work is linear in the cells.
+    ``keys`` are ordinary columns written first; ``labels`` (schema-sized) follow. Every file
+    is written under an attempt-specific name and renamed into place.
+    """
+    import csv
+
+    header = list(keys) + list(labels)
+    if len(header) > MAX_WIDTH_COLUMNS:
+        raise ValueError(f"a sheet holds at most {MAX_WIDTH_COLUMNS} columns, got {len(header)}")
+    index = {label: len(keys) + i for i, label in enumerate(labels)}
+    limit = max(1, min(int(max_rows), SHEET_ROW_LIMIT - 1))
+    base = folder.rstrip("/")
+    width = len(header)
+
+    def write_partition(batches):
+        from pyspark import TaskContext
+
+        ctx = TaskContext.get()
+        part, attempt = ctx.partitionId(), ctx.attemptNumber()
+        os.makedirs(f"{base}/{name}_csv", exist_ok=True)
+        os.makedirs(f"{base}/{name}_xlsx", exist_ok=True)
+        csv_final = f"{base}/{name}_csv/part-{part:05d}.csv"
+        csv_tmp = f"{csv_final}.partial-{attempt}"
+        fh = open(csv_tmp, "w", encoding="utf-8-sig", newline="")
+        writer = csv.writer(fh)
+        writer.writerow(header)
+        book, shard, done, n_csv = None, 0, [], 0
+        for batch in batches:
+            cols = [batch.column(i).to_pylist() for i in range(batch.num_columns)]
+            for r in range(batch.num_rows):
+                values = [cols[i][r] for i in range(len(keys))] + [None] * len(labels)
+                for k, v in cols[len(keys)][r] or []:
+                    j = index.get(k)
+                    if j is not None and values[j] is None:
+                        values[j] = v
+                writer.writerow(["" if v is None else v for v in values])
+                n_csv += 1
+                if book is None or book.rows - 1 >= limit:
+                    if book is not None:
+                        done.append((book.final_path, "xlsx", book.close()))
+                    path = f"{base}/{name}_xlsx/{name}-{part:05d}-{shard:03d}.xlsx"
+                    book = _SheetWriter(path, sheet, header, None, attempt)
+                    shard += 1
+                book.add(values)
+        fh.close()
+        os.replace(csv_tmp, csv_final)
+        done.append((csv_final, "csv", n_csv))
+        if book is not None:
+            done.append((book.final_path, "xlsx", book.close()))
+        yield pa.RecordBatch.from_pydict(
+            {"file": [d[0] for d in done], "format": [d[1] for d in done], "rows": [d[2] for d in done],
+             "columns": [width] * len(done)},
+            schema=pa.schema([("file", pa.string()), ("format", pa.string()), ("rows", pa.int64()),
+                              ("columns", pa.int32())]),
+        )
+
+    from regframe.session import ship_package
+
+    spark = df.sparkSession
+    ship_package(spark)
+    inputs = df.select(*[F.col(f"`{k}`").alias(f"k{i}") for i, k in enumerate(keys)], F.map_entries(cells).alias("c"))
+    manifest = inputs.mapInArrow(write_partition, WIDE_MANIFEST)
+    where = f"{base}/{name}_manifest"
+    manifest.write.mode("overwrite").parquet(where)
+    return spark.read.parquet(where)
+
+
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 
