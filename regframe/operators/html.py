@@ -1,4 +1,4 @@
-"""Executor-side page reading: one pass of the standard library's HTML tokenizer per page.
+"""Executor-side page reading: one tokenizer pass per page.
 
 This is the only Python that touches each page. It builds a light element tree and answers
 the layout's questions (first span by id fragment, grid rows, cell texts). It returns raw
@@ -12,6 +12,8 @@ scripts, styles and templates is not part of any element's text.
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
@@ -135,13 +137,135 @@ class _TreeBuilder(HTMLParser):
             self.stack[-1].children.append(data[6:])
 
 
+# A narrow grammar of well-formed markup: text, start tags whose attributes are all quoted or
+# bare names, end tags, comments and a doctype. On text it accepts, it yields the same events
+# as the standard tokenizer (same tag and attribute names, same unescaping, same comment and
+# script boundaries) in a single regular-expression pass; a page with anything else (unquoted
+# values, stray '<', a tag cut off by truncation, CDATA) is read by the standard tokenizer.
+_WS = "[ \t\n\r\f]"
+_TOKEN = re.compile(
+    r"([^<]+)"
+    rf"|<([a-zA-Z][a-zA-Z0-9]*)((?:{_WS}+[a-zA-Z_:][-a-zA-Z0-9_:.]*"
+    rf"(?:{_WS}*={_WS}*(?:\"[^\"]*\"|'[^']*'))?)*){_WS}*(/?)>"
+    rf"|</([a-zA-Z][a-zA-Z0-9]*){_WS}*>"
+    r"|(<!--)"
+    r"|<![dD][oO][cC][tT][yY][pP][eE][^>]*>"
+)
+_ATTR = re.compile(rf"([a-zA-Z_:][-a-zA-Z0-9_:.]*)(?:{_WS}*={_WS}*(?:\"([^\"]*)\"|'([^']*)'))?")
+# Where a comment ends, and where script or style content ends: the standard tokenizer's rules.
+_COMMENT_END = re.compile(r"--\s*>")
+_RAW_END = {tag: re.compile(r"</\s*%s\s*>" % tag, re.I) for tag in ("script", "style")}
+
+
+class _Tree:
+    """The element tree and per-tag element lists of one page."""
+
+    __slots__ = ("root", "spans", "tables", "inputs", "by_tag", "all")
+
+
+def _fast_tree(html: str) -> "_Tree | None":
+    """Build the tree with the narrow grammar in one loop; None when the page falls outside it.
+
+    Tree rules are those of ``_TreeBuilder``, inlined: void elements and self-closed tags are
+    not pushed, an end tag pops to the most recent open element of its name (ignored when none
+    is open), and text inside script, style, template, rt and rp is dropped.
+    """
+    root = Element("[document]", {})
+    stack = [root]
+    children = root.children
+    open_count: dict = {}
+    hidden = 0
+    spans: list = []
+    tables: list = []
+    inputs: list = []
+    by_tag: dict = {}
+    every: list = []
+    pos, n = 0, len(html)
+    match = _TOKEN.match
+    while pos < n:
+        m = match(html, pos)
+        if m is None:
+            return None
+        pos = m.end()
+        kind = m.lastindex
+        if kind == 1:
+            if not hidden:
+                text = m.group(1)
+                children.append(unescape(text) if "&" in text else text)
+        elif kind == 4:
+            tag = m.group(2).lower()
+            attrs = m.group(3)
+            el = Element(tag, _attr_dict(attrs) if attrs else {})
+            children.append(el)
+            every.append(el)
+            if tag == "span":
+                spans.append(el)
+            elif tag == "table":
+                tables.append(el)
+            elif tag == "input":
+                inputs.append(el)
+            else:
+                by_tag.setdefault(tag, []).append(el)
+            if m.group(4) or tag in VOID_TAGS:
+                continue
+            stack.append(el)
+            children = el.children
+            open_count[tag] = open_count.get(tag, 0) + 1
+            if tag in HIDDEN_TEXT_TAGS:
+                hidden += 1
+            raw_end = _RAW_END.get(tag)
+            if raw_end is not None:
+                close = raw_end.search(html, pos)
+                if close is None:
+                    return None
+                # Script and style text is hidden; only the closing tag matters.
+                pos = close.end()
+                stack.pop()
+                open_count[tag] -= 1
+                hidden -= 1
+                children = stack[-1].children
+        elif kind == 5:
+            tag = m.group(5).lower()
+            if not open_count.get(tag):
+                continue
+            while len(stack) > 1:
+                el = stack.pop()
+                open_count[el.tag] -= 1
+                if el.tag in HIDDEN_TEXT_TAGS:
+                    hidden -= 1
+                if el.tag == tag:
+                    break
+            children = stack[-1].children
+        elif kind == 6:
+            close = _COMMENT_END.search(html, pos)
+            if close is None:
+                return None
+            pos = close.end()
+    tree = _Tree()
+    tree.root, tree.spans, tree.tables, tree.inputs = root, spans, tables, inputs
+    tree.by_tag, tree.all = by_tag, every
+    return tree
+
+
+def _attr_dict(attrs: str) -> dict:
+    """Attributes as the tree keeps them: lower-case names, the last of a repeated name wins,
+    a bare name holds "", a quoted value loses its quotes and is unescaped."""
+    out = {}
+    for name, dq, sq in _ATTR.findall(attrs):
+        value = dq or sq
+        out[name.lower()] = unescape(value) if "&" in value else value
+    return out
+
+
 class Page:
     """A parsed page and the lookups the layouts need."""
 
     def __init__(self, html: str):
-        builder = _TreeBuilder()
-        builder.feed(html)
-        builder.close()
+        builder = _fast_tree(html)
+        if builder is None:
+            builder = _TreeBuilder()
+            builder.feed(html)
+            builder.close()
         self.root = builder.root
         self.spans = builder.spans
         self.tables = builder.tables
