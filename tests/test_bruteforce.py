@@ -279,3 +279,93 @@ def test_fill_rate(spark, folder, pages):
         filled = sum(1 for tree in readable if _clean(_first_span_text(tree.spans, f)) is not None)
         expected.append((f, filled, len(readable), filled / len(readable) if readable else None))
     _assert_same(detail.fill_rate(spark, folder), expected)
+
+
+def test_parse_failures(spark, folder, pages):
+    expected = [
+        (r["capture_id"], r["licence_kind"], r["_page_number"], r["_row_on_page"],
+         "null" if r["html"] is None else "empty")
+        for r, tree in pages[folder] if tree is None
+    ]
+    _assert_same(detail.parse_failures(spark, folder), expected)
+
+
+def test_extract_compact_records(spark, folder, pages):
+    expected = []
+    for r, tree in pages[folder]:
+        if r["licence_kind"] != "production":
+            continue
+        number = (r["_page_number"] - 1) * 15 + r["_row_on_page"]
+        fields = None if tree is None else {
+            f: _clean(_first_span_text(tree.spans, f)) for f in presets.COMPACT_SCALARS
+        }
+        expected.append((r["capture_id"], number, tree is None, fields))
+    _assert_same(detail.extract_compact_records(spark, folder), expected)
+
+
+# --- listing pages --------------------------------------------------------------------------
+
+LISTING_GRID = "ctl00_MasterContentPlaceHolder_RadGrid_ctl00"
+
+
+def _is_view_button(el):
+    return el.attrs.get("type") == "image" and "icon_view" in (el.attrs.get("src") or "")
+
+
+def _listing(folder):
+    return [(r, _tree(r["html"])) for r in _rows(folder, "listing_pages")]
+
+
+def _total_pages(r, tree):
+    if tree is None:
+        return 1
+    info = next((d for d in tree.by_tag.get("div", [])
+                 if {"rgWrap", "rgInfoPart"} <= set(d.classes())), None)
+    if info is not None:
+        m = re.search(r"of\s+(\d+),", info.text())
+        if m:
+            return int(m.group(1))
+    panel = next((e for e in tree.all if "RadGridPagingTemplate2_PagerPanel" in (e.attrs.get("id") or "")), None)
+    if panel is not None:
+        m = re.search(r"of\s+(\d+)", panel.text())
+        if m:
+            return int(m.group(1))
+    m = re.search(r"of\s+(\d+)\s*,\s*items", r["html"])
+    return int(m.group(1)) if m else 1
+
+
+def test_listing_page_count(spark, folder):
+    expected = [(r["listing_id"], r["licence_kind"], r["_page_number"], _total_pages(r, tree))
+                for r, tree in _listing(folder)]
+    from regframe.plans import listing
+
+    _assert_same(listing.listing_page_count(spark, folder), expected)
+
+
+def _entries(folder):
+    out = []
+    for r, tree in _listing(folder):
+        grid = None if tree is None else next((t for t in tree.tables if t.attrs.get("id") == LISTING_GRID), None)
+        if grid is None:
+            continue
+        buttons = [el for el in grid.descendants("input") if _is_view_button(el)]
+        for row in range(1, len(buttons) + 1):
+            out.append((r["listing_id"], r["licence_kind"], r["_page_number"], row,
+                        (r["_page_number"] - 1) * 15 + row))
+    return out
+
+
+def test_listing_entries(spark, folder):
+    from regframe.plans import listing
+
+    _assert_same(listing.listing_entries(spark, folder), _entries(folder))
+
+
+def test_listing_detail_reconcile(spark, folder):
+    from regframe.plans import listing
+
+    listed = {(e[1], e[2], e[3]) for e in _entries(folder)}
+    captured = {(r["licence_kind"], r["_page_number"], r["_row_on_page"])
+                for r in _rows(folder, "detail_pages") if r["html"]}
+    expected = [(*k, "not_captured") for k in listed - captured] + [(*k, "not_listed") for k in captured - listed]
+    _assert_same(listing.listing_detail_reconcile(spark, folder), expected)
