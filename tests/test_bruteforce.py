@@ -369,3 +369,23 @@ def test_listing_detail_reconcile(spark, folder):
                 for r in _rows(folder, "detail_pages") if r["html"]}
     expected = [(*k, "not_captured") for k in listed - captured] + [(*k, "not_listed") for k in captured - listed]
     _assert_same(listing.listing_detail_reconcile(spark, folder), expected)
+
+
+def test_licence_wide_snapshot(spark, folder, pages):
+    from regframe.plans import publish
+
+    readable = []
+    for r, tree in pages[folder]:
+        if tree is None:
+            continue
+        cells = {f: _clean(_first_span_text(tree.spans, f)) for f in presets.FULL_SCALARS}
+        for family, rows in _children(tree, r["licence_kind"]).items():
+            names = [n for n, _ in presets.DISTRIBUTION.grid(family).fields]
+            for i, row in enumerate(rows, start=1):
+                cells.update({f"{family}_{i}_{n}": v for n, v in zip(names, row)})
+        number = (r["_page_number"] - 1) * 15 + r["_row_on_page"]
+        readable.append((r["capture_id"], r["licence_kind"], number, r["_page_number"], r["_row_on_page"],
+                         r["_worker_id"], cells))
+    readable.sort(key=lambda x: (x[2], x[0]))
+    expected = [(*x[:6], rank, x[6]) for rank, x in enumerate(readable, start=1)]
+    _assert_same(publish.licence_wide_snapshot(spark, folder), expected)
