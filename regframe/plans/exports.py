@@ -163,8 +163,9 @@ def capacity_split(machines: DataFrame) -> DataFrame:
 
 
 def machine_capacity_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Machine rows with their rated capacity split into number and unit."""
-    return capacity_split(machines_long(spark, folder))
+    """Machine rows with their rated capacity split into number and unit. Reads the machine
+    slots directly, without publishing the machine files again."""
+    return capacity_split(machines_from(merge_batch_exports(spark, folder)))
 
 
 def capacity_parse_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +225,7 @@ def capacity_unit_distribution(spark: SparkSession, folder: str, top_k: int = 15
 
 def user_type_distribution(spark: SparkSession, folder: str, top_k: int = 15) -> DataFrame:
     """Each electricity-user type's row count, share of all user rows, rank and top-15 flag."""
-    users = users_long(spark, folder).select(F.col("fields")[USER_TYPE].alias("user_type"))
+    users = users_from(merge_batch_exports(spark, folder)).select(F.col("fields")[USER_TYPE].alias("user_type"))
     dist = value_distribution(users, "user_type", top_k)
     return dist.select("value", "rows_with", "share", "rank", "top")
 
@@ -248,7 +249,7 @@ def top_values(df: DataFrame, value: str, k: int) -> DataFrame:
 
 def top_users(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ten electricity users named in the most user rows."""
-    users = users_long(spark, folder).select(F.col("fields")[USER_NAME].alias("user_name"))
+    users = users_from(merge_batch_exports(spark, folder)).select(F.col("fields")[USER_NAME].alias("user_name"))
     return top_values(users, "user_name", k)
 
 
