@@ -32,3 +32,12 @@ def store_ranked(df: DataFrame, order: list[Column], path: str, rank: str = "ran
     return ranked.withColumn(rank, (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast("long")).drop(
         "_part", "_off", "_mid"
     )
+
+
+def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of ``one_row``, a global aggregate, to every row of ``df``.
+
+    An aggregate without grouping keys has exactly one row whatever its input size, which is
+    the bound that makes broadcasting it safe: ``df`` is neither shuffled nor moved to one task.
+    """
+    return df.crossJoin(F.broadcast(one_row))

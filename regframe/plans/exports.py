@@ -14,6 +14,7 @@ from regframe import presets
 from regframe.functions.predicates import is_continuation, present
 from regframe.functions.text import quantity_number, quantity_unit, to_number
 from regframe.operators import reshape
+from regframe.operators.order import store_ranked, with_one_row
 from regframe.session import fresh_path
 from regframe.sources.snapshot import stage, write_snapshot, write_wide_snapshot
 from regframe.sources.tables import read_table
@@ -189,23 +190,22 @@ def value_distribution(df: DataFrame, value: str, top_k: int = 15) -> DataFrame:
     """Count per non-null value with its share of all rows (nulls included in the total), a
     rank by count (ties by value) and a top-k flag.
 
-    Rows are grouped first (partial aggregation); only the per-value counts, one row per
-    distinct value, meet in the final ranking window.
+    Rows are grouped first (partial aggregation, so a value holding a third of all rows is
+    combined within each task), and the per-value counts are stored. Ranks come from a range
+    sort of the stored counts with per-partition offsets, and the totals from a one-row
+    aggregate: no step gathers all distinct values into one task.
     """
-    counts = df.groupBy(F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("rows_with"))
-    everything = Window.partitionBy()
-    ranked = counts.select(
-        "value",
-        "rows_with",
-        F.sum("rows_with").over(everything).alias("_total"),
-        F.count("value").over(everything).alias("distinct_values"),
-    ).where(F.col("value").isNotNull())
-    order = Window.orderBy(F.desc("rows_with"), F.asc("value"))
-    return ranked.select(
+    spark = df.sparkSession
+    counts = stage(df.groupBy(F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("rows_with")),
+                   "value_counts")
+    totals = counts.agg(F.sum("rows_with").alias("_total"), F.count("value").alias("distinct_values"))
+    ranked = store_ranked(counts.where(F.col("value").isNotNull()), [F.desc("rows_with"), F.asc("value")],
+                          fresh_path(spark, "value_ranks"))
+    return with_one_row(ranked, totals).select(
         "value",
         "rows_with",
         F.try_divide(F.col("rows_with").cast("double"), F.col("_total")).alias("share"),
-        F.row_number().over(order).cast("int").alias("rank"),
+        F.col("rank").cast("int").alias("rank"),
         "distinct_values",
     ).withColumn("top", F.col("rank") <= top_k)
 
@@ -260,8 +260,8 @@ def user_slots(merged: DataFrame) -> DataFrame:
 
 
 def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    # Both sides are single-row aggregates; joining on a constant key pairs them.
-    return left.withColumn("_k", F.lit(1)).join(right.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    # Both sides are single-row aggregates.
+    return with_one_row(left, right)
 
 
 def _contract(slot):

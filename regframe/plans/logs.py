@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regframe.functions.logs import is_done_line, marker_count
+from regframe.operators.order import with_one_row
 from regframe.sources.tables import read_table
 
 
@@ -29,7 +30,7 @@ def log_markers(spark: SparkSession, folder: str) -> DataFrame:
 def progress(plan: DataFrame, markers: DataFrame) -> DataFrame:
     """Per planned batch: markers logged, percent of expected, estimated page and status.
     Unplanned batches are ignored; ``batches_done`` counts complete batches in every row (a
-    window over the plan, which has one row per batch)."""
+    one-row count broadcast to the plan's rows)."""
     joined = plan.join(markers.select("batch_id", "ok_count", "done"), "batch_id", "left")
     ok = F.coalesce(F.col("ok_count"), F.lit(0)).cast("long")
     status = (
@@ -46,9 +47,8 @@ def progress(plan: DataFrame, markers: DataFrame) -> DataFrame:
         (F.col("first_page") + F.floor(ok / 15)).cast("int").alias("page_estimate"),
         status.alias("status"),
     )
-    return out.withColumn(
-        "batches_done", F.count_if(F.col("status") == "complete").over(Window.partitionBy()).cast("long")
-    )
+    done = out.agg(F.count_if(F.col("status") == "complete").cast("long").alias("batches_done"))
+    return with_one_row(out, done)
 
 
 def batch_progress(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +68,7 @@ def stalls(logs: DataFrame, interval_seconds: int = 60) -> DataFrame:
     """
     step = int(interval_seconds) * 1_000_000
     span = logs.agg(F.min(F.unix_micros("ts")).alias("_t0"), F.max(F.unix_micros("ts")).alias("_t1"))
-    lines = logs.select("batch_id", F.unix_micros("ts").alias("_us"), "line").withColumn("_k", F.lit(1))
-    lines = lines.join(span.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    lines = with_one_row(logs.select("batch_id", F.unix_micros("ts").alias("_us"), "line"), span)
     bucket = F.greatest(F.ceil((F.col("_us") - F.col("_t0")) / step), F.lit(1)).cast("long")
     per_bucket = lines.groupBy("batch_id", bucket.alias("k")).agg(
         F.sum(marker_count(F.col("line"))).alias("ok"),
