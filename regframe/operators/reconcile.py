@@ -62,7 +62,9 @@ def backfill_stats(merged: DataFrame, group: str, number: str, first_page: int,
     totals = per_number.groupBy(group).agg(
         F.sum("_cnt").alias("rows"), F.count(F.lit(1)).alias("_distinct")
     )
-    joined = per_number.join(totals, group)
+    # One totals row per group; groups here are licence kinds, a handful of rows. Joining
+    # them by a shuffle on the group would send a whole kind to one task, so they are broadcast.
+    joined = per_number.join(F.broadcast(totals), group)
     r = F.col(number)
     in_range = r.between(lo, hi)
     stats = joined.groupBy(group).agg(
