@@ -64,9 +64,17 @@ def stall_detector(limit_seconds: int = 60):
                         last = max(last, us)
                     if finished:
                         done = True
-        state.update((ok, last, done, alerted))
         if not done and last is not None:
-            state.setTimeoutTimestamp(last + limit // 1000)
+            # Event-time timeouts are in milliseconds; state times are in microseconds. A
+            # deadline the watermark has already passed is due now; an alerted one is not
+            # re-armed until a new record moves the last progress on.
+            deadline_ms = (last + limit) // 1000
+            if deadline_ms > state.getCurrentWatermarkMs():
+                state.setTimeoutTimestamp(deadline_ms)
+            elif alerted != last:
+                alerts.append((last, last + limit, ok))
+                alerted = last
+        state.update((ok, last, done, alerted))
         yield _alert_rows(batch_id, alerts)
 
     return detect
@@ -86,16 +94,14 @@ def alert_stream(lines: DataFrame, limit_seconds: int = 60, delay: str = "10 min
     )
 
 
-def stream_stall_alerts(spark: SparkSession, folder: str, sink: str | None = None,
-                        checkpoint: str | None = None, limit_seconds: int = 60) -> DataFrame:
-    """Run the stall detector over the log stream and return the alerts it appended."""
+def run_alerts(spark: SparkSession, source: str, sink: str, checkpoint: str, limit_seconds: int = 60,
+               files_per_trigger: int | None = None, delay: str = "10 minutes") -> None:
+    """Consume every log file available now and append its alerts to ``sink``; rerunning
+    with the same checkpoint resumes with the batches' state where the last run stopped."""
     from regframe.session import ship_package
 
     ship_package(spark)
-    base = fresh_path(spark, "stall_stream")
-    sink = sink or f"{base}/alerts"
-    checkpoint = checkpoint or f"{base}/checkpoint"
-    alerts = alert_stream(log_stream(spark, table_path(folder, "batch_logs")), limit_seconds)
+    alerts = alert_stream(log_stream(spark, source, files_per_trigger), limit_seconds, delay)
     query = (
         alerts.writeStream.format("parquet")
         .option("path", sink)
@@ -105,4 +111,13 @@ def stream_stall_alerts(spark: SparkSession, folder: str, sink: str | None = Non
         .start()
     )
     query.awaitTermination()
+
+
+def stream_stall_alerts(spark: SparkSession, folder: str, sink: str | None = None,
+                        checkpoint: str | None = None, limit_seconds: int = 60) -> DataFrame:
+    """Run the stall detector over the log stream and return the alerts it appended."""
+    base = fresh_path(spark, "stall_stream")
+    sink = sink or f"{base}/alerts"
+    checkpoint = checkpoint or f"{base}/checkpoint"
+    run_alerts(spark, table_path(folder, "batch_logs"), sink, checkpoint, limit_seconds)
     return spark.read.schema(ALERTS).parquet(sink)

@@ -99,3 +99,44 @@ def test_progress_stream_matches_batch(spark):
     batch = progress(plan, batch_markers(spark.read.schema(BATCH_LOGS).parquet(src)))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     assert {r["batch_id"]: r["status"] for r in streamed.collect()} == {"a": "complete", "b": "running", "c": "not started"}
+
+
+def _log_parts():
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+
+    def at(seconds, batch, line):
+        return dict(batch_id=batch, ts=t0 + dt.timedelta(seconds=seconds), line=line)
+
+    parts = [
+        # "a" pauses 140 s between records, then finishes; "b" logs one record and goes quiet.
+        [at(0, "a", "Starting batch: a"), at(30, "a", "  [OK] Record 1: x"), at(60, "a", "  [OK] Record 2: y"),
+         at(0, "b", "Starting batch: b"), at(10, "b", "  [OK] Record 1: z")],
+        [at(200, "a", "  [OK] Record 3: w"), at(210, "a", "SCRAPING COMPLETE")],
+        # Later lines of "c" move event time on, so the watermark passes b's deadline.
+        [at(1200, "c", "  [OK] Record 1: v"), at(1230, "c", "  [OK] Record 2: u"),
+         at(1240, "c", "Batch finished: SUCCESS")],
+        [at(1500, "d", "Starting batch: d")],
+    ]
+    return t0, parts
+
+
+def test_stall_alerts_by_event_time_survive_a_restart(spark):
+    from regframe.streaming.stalls import ALERTS, run_alerts
+
+    schema = pa.schema([("batch_id", pa.string()), ("ts", pa.timestamp("us", tz="UTC")), ("line", pa.string())])
+    t0, parts = _log_parts()
+    base = fresh_path(spark, "stall-test")
+    src, sink, ckpt = f"{base}/logs", f"{base}/alerts", f"{base}/ckpt"
+    _write_parts(src, "batch_logs", parts[:2], schema)
+    run_alerts(spark, src, sink, ckpt, files_per_trigger=1)
+    _write_parts(src, "batch_logs", parts, schema)
+    run_alerts(spark, src, sink, ckpt, files_per_trigger=1)
+    got = sorted(
+        (r["batch_id"], r["stalled_since"], r["alert_at"], r["ok_count"])
+        for r in spark.read.schema(ALERTS).parquet(sink).collect()
+    )
+
+    def ts(seconds):
+        return (t0 + dt.timedelta(seconds=seconds)).replace(tzinfo=None)
+
+    assert got == [("a", ts(60), ts(120), 2), ("b", ts(10), ts(70), 1)], got
