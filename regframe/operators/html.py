@@ -59,20 +59,32 @@ class Element:
         return None
 
 
+# Both walks keep their own stack of child iterators instead of recursing, so a page with
+# thousands of unclosed, nested tags is still read rather than hitting the recursion limit.
 def _strings(el: Element, out: list) -> None:
-    for c in el.children:
-        if c.__class__ is str:
-            out.append(c)
+    stack = [iter(el.children)]
+    while stack:
+        for c in stack[-1]:
+            if c.__class__ is str:
+                out.append(c)
+            else:
+                stack.append(iter(c.children))
+                break
         else:
-            _strings(c, out)
+            stack.pop()
 
 
 def _find_all(el: Element, tag: str, out: list) -> None:
-    for c in el.children:
-        if c.__class__ is Element:
-            if c.tag == tag:
-                out.append(c)
-            _find_all(c, tag, out)
+    stack = [iter(el.children)]
+    while stack:
+        for c in stack[-1]:
+            if c.__class__ is Element:
+                if c.tag == tag:
+                    out.append(c)
+                stack.append(iter(c.children))
+                break
+        else:
+            stack.pop()
 
 
 class _TreeBuilder(HTMLParser):

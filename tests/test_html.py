@@ -79,3 +79,11 @@ def test_page_lookups_agree_between_tokenizers():
     slow.close()
     assert fast.span_texts(["TaxID", "LicenseeName", "Missing"]) == ["12\xa034 & 5", "live", None]
     assert [t.attrs.get("id") for t in fast.tables] == [t.attrs.get("id") for t in slow.tables]
+
+
+def test_deeply_nested_page_is_read():
+    # Made-up markup: 5,000 unclosed bold tags inside one span, past Python's recursion limit.
+    html = '<span id="x_TaxID">' + "<b>1" * 5000 + "</span><table id=\"t\"><tbody><tr id=\"r\"><td>c</td></tr></tbody></table>"
+    page = H.Page(html)
+    assert page.span_texts(["TaxID"]) == ["1" * 5000]
+    assert len(page.root.descendants("b")) == 5000
