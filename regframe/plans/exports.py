@@ -671,6 +671,68 @@ FROM (
 ) WHERE supplier IS NOT NULL AND supplier <> ''
 """
 
+_PLAN_SLOTS = _slots(P["plans"], "plan_cells")
+_FAMILY_LABEL = "^(" + "|".join(P[f] for f in ("plans", "processes", "machines", "users", "costs")) + ")_[0-9]+_"
+
+MERGE_BATCH_EXPORTS_SQL = f"""
+WITH {_EXPORTS}
+SELECT file_name, row_no, snapshot_ts, kind, _record_number,
+       map_from_entries(list_transform(cells, lambda c: struct_pack(k := c.name, v := c.value))) AS cells
+FROM rows
+"""
+
+PLANS_LONG_SQL = f"""
+WITH {_EXPORTS},
+{_PLAN_SLOTS}
+SELECT file_name, row_no, _record_number, CAST(slot AS INTEGER) AS plan_no,
+       map_from_entries(list(struct_pack(k := field, v := value))) AS fields
+FROM plan_cells
+GROUP BY file_name, row_no, _record_number, slot
+HAVING count(*) FILTER (WHERE value IS NOT NULL AND value <> '') > 0
+"""
+
+MACHINES_LONG_SQL = f"""
+WITH {_EXPORTS},
+{_MACHINE_SLOTS},
+base AS (
+  SELECT file_name, row_no, map_from_entries(list(struct_pack(k := c.name, v := c.value))) AS base
+  FROM cells WHERE NOT regexp_matches(c.name, '{_FAMILY_LABEL}')
+  GROUP BY 1, 2
+),
+m AS (
+  SELECT file_name, row_no, _record_number, slot,
+         map_from_entries(list(struct_pack(k := '{P["machines"]}_' || field, v := value))) AS fields
+  FROM machine_cells
+  GROUP BY 1, 2, 3, 4
+  HAVING count(*) FILTER (WHERE field = '{MACHINE_NAME}' AND value IS NOT NULL) > 0
+)
+SELECT m.file_name, m.row_no, m._record_number, CAST(m.slot AS INTEGER) AS machine_no,
+       coalesce(b.base, MAP()) AS base, m.fields
+FROM m LEFT JOIN base b USING (file_name, row_no)
+"""
+
+USERS_LONG_SQL = f"""
+WITH {_EXPORTS},
+{_USER_SLOTS},
+licence AS (
+  SELECT file_name, row_no,
+         max(CASE WHEN c.name = '{presets.LICENCE_TYPE_LABEL}' THEN c.value END) AS licence_type,
+         max(CASE WHEN c.name = '{presets.LICENCE_NO_LABEL}' THEN c.value END) AS licence_no,
+         max(CASE WHEN c.name = '{presets.LICENSEE_NAME_LABEL}' THEN c.value END) AS licensee_name
+  FROM cells GROUP BY 1, 2
+),
+u AS (
+  SELECT file_name, row_no, _record_number, slot,
+         map_from_entries(list(struct_pack(k := field, v := value))) AS fields
+  FROM user_cells WHERE kind = 'distribution'
+  GROUP BY 1, 2, 3, 4
+  HAVING count(*) FILTER (WHERE field IN ({_USER_FIELDS}) AND value IS NOT NULL AND value <> '') > 0
+)
+SELECT u.file_name, u.row_no, u._record_number, CAST(u.slot AS INTEGER) AS _user_number,
+       l.licence_type, l.licence_no, l.licensee_name, u.fields
+FROM u JOIN licence l USING (file_name, row_no)
+"""
+
 COLUMN_WIDTHS_SQL = """
 SELECT name AS column_name,
        CAST(least(greatest(length(name), max(coalesce(length(value), 0))) + 2, 50) AS INTEGER) AS width

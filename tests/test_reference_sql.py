@@ -25,6 +25,10 @@ CASES = [
     (exports.user_type_distribution, exports.USER_TYPE_DISTRIBUTION_SQL),
     (exports.batch_profile, exports.BATCH_PROFILE_SQL),
     (exports.costs_long, exports.COSTS_LONG_SQL),
+    (exports.merge_batch_exports, exports.MERGE_BATCH_EXPORTS_SQL),
+    (exports.plans_long, exports.PLANS_LONG_SQL),
+    (exports.machines_long, exports.MACHINES_LONG_SQL),
+    (exports.users_long, exports.USERS_LONG_SQL),
     (exports.preview_records, exports.PREVIEW_RECORDS_SQL),
     (exports.latest_snapshot, exports.LATEST_SNAPSHOT_SQL),
     (audits.pages_to_recover, audits.PAGES_TO_RECOVER_SQL),
