@@ -389,3 +389,20 @@ def test_licence_wide_snapshot(spark, folder, pages):
     readable.sort(key=lambda x: (x[2], x[0]))
     expected = [(*x[:6], rank, x[6]) for rank, x in enumerate(readable, start=1)]
     _assert_same(publish.licence_wide_snapshot(spark, folder), expected)
+
+
+@pytest.mark.parametrize("max_pages,max_records", [(3, 5), (0, None), (None, 2), (1000, 0)])
+def test_limit_pages(spark, folder, max_pages, max_records):
+    from regframe.plans import audits
+
+    detected = {}
+    for r, tree in _listing(folder):
+        detected[r["licence_kind"]] = max(detected.get(r["licence_kind"], 0), _total_pages(r, tree))
+    expected = []
+    for r in _rows(folder, "detail_pages", ["capture_id", "licence_kind", "_page_number", "_row_on_page"]):
+        pages = detected.get(r["licence_kind"], 1)
+        if max_pages:
+            pages = min(pages, max_pages)
+        if r["_page_number"] <= pages and (not max_records or r["_row_on_page"] <= max_records):
+            expected.append((r["capture_id"], r["licence_kind"], r["_page_number"], r["_row_on_page"]))
+    _assert_same(audits.limit_pages(spark, folder, max_pages, max_records), expected)
