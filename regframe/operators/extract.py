@@ -81,27 +81,32 @@ def page_parser(spec: RecordSpec):
     return F.arrow_udf(parse, page_struct_type(spec)).asNondeterministic()
 
 
-def spread(df: DataFrame, *keys: str | None) -> DataFrame:
+def spread(df: DataFrame, *keys: str | None, force: bool | None = None) -> DataFrame:
     """Give a Python-heavy step enough tasks.
 
     A large input already arrives in many file splits and is left alone (no shuffle); a small
     one (one file, one row group) is hash-spread over the cluster's cores by ``key`` so that
-    retried tasks see the same rows. A micro-batch of a stream is always spread.
+    retried tasks see the same rows. A stream cannot report its splits, so its caller decides
+    with ``force`` (see ``streaming.extract``); without that, a micro-batch is spread.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     keys = [k for k in keys if k]
-    if not df.isStreaming and df.rdd.getNumPartitions() >= cores:
+    if force is False:
+        return df
+    if force is None and not df.isStreaming and df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
-def parse_pages(df: DataFrame, spec: RecordSpec, html: str = "html", key: str | None = None) -> DataFrame:
-    """Add the parser's raw output as column ``_page``."""
+def parse_pages(df: DataFrame, spec: RecordSpec, html: str = "html", key: str | None = None,
+                spread_input: bool | None = None) -> DataFrame:
+    """Add the parser's raw output as column ``_page``. ``spread_input`` overrides the choice
+    of ``spread`` (None: spread only an input with fewer splits than cores)."""
     from regframe.session import ship_package
 
     ship_package(df.sparkSession)
-    return spread(df, key).withColumn(PARSED, page_parser(spec)(F.col(html)))
+    return spread(df, key, force=spread_input).withColumn(PARSED, page_parser(spec)(F.col(html)))
 
 
 def _keyed_rows(raw: Column, grid: KeyedGrid) -> Column:

@@ -52,6 +52,16 @@ def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return str(hpath.getParent()), hpath.getName()
 
 
+def source_file_count(spark: SparkSession, path: str) -> int:
+    """How many files a stream over ``path`` starts with (a listing; no data is read)."""
+    folder, name = stream_source(spark, path)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.listStatus(hpath)
+    return sum(1 for st in statuses if st.isFile() and (name is None or st.getPath().getName() == name))
+
+
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over a table's Parquet files, with a declared schema."""
     folder, name = stream_source(spark, path)

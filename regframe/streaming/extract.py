@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regframe.plans.detail import licence_records
 from regframe.session import fresh_path
-from regframe.sources.tables import read_stream, DETAIL_PAGES, table_path
+from regframe.sources.tables import read_stream, DETAIL_PAGES, source_file_count, table_path
 
 
 def page_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -23,8 +23,13 @@ def page_stream(spark: SparkSession, source: str, files_per_trigger: int | None
 def run_extraction(spark: SparkSession, source: str, sink: str, checkpoint: str,
                    files_per_trigger: int | None = None) -> None:
     """Process every page file available now into the record table at ``sink``; rerunning
-    with the same checkpoint resumes where the last run stopped."""
-    records = licence_records(page_stream(spark, source, files_per_trigger))
+    with the same checkpoint resumes where the last run stopped.
+
+    Whether micro-batches are spread over the cores is decided once, from the files the
+    source holds at start: many files already give many splits per trigger, so only a source
+    with fewer files than cores pays a shuffle of the raw pages before the parse."""
+    few_files = source_file_count(spark, source) < spark.sparkContext.defaultParallelism
+    records = licence_records(page_stream(spark, source, files_per_trigger), spread_input=few_files)
     query = (
         records.writeStream.format("parquet")
         .option("path", sink)

@@ -140,3 +140,18 @@ def test_stall_alerts_by_event_time_survive_a_restart(spark):
         return (t0 + dt.timedelta(seconds=seconds)).replace(tzinfo=None)
 
     assert got == [("a", ts(60), ts(120), 2), ("b", ts(10), ts(70), 1)], got
+
+
+def test_stream_spreads_pages_only_when_its_source_has_few_files(spark):
+    from regframe.operators.extract import spread
+    from regframe.sources.tables import read_stream, source_file_count
+
+    base = fresh_path(spark, "spread-test")
+    src = f"{base}/pages"
+    schema = pa.schema([("capture_id", pa.int64()), ("html", pa.string())])
+    _write_parts(src, "detail_pages", [[dict(capture_id=i, html="<p>x</p>")] for i in range(3)], schema)
+    assert source_file_count(spark, src) == 3
+    assert source_file_count(spark, f"{src}/part-001.parquet") == 1
+    stream = read_stream(spark, src, "capture_id bigint, html string")
+    assert "Repartition" in spread(stream, "capture_id", force=True)._jdf.queryExecution().logical().toString()
+    assert "Repartition" not in spread(stream, "capture_id", force=False)._jdf.queryExecution().logical().toString()
