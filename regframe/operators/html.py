@@ -13,6 +13,7 @@ scripts, styles and templates is not part of any element's text.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from html import unescape
 from html.parser import HTMLParser
 
@@ -286,16 +287,28 @@ class Page:
         self.all = builder.all
 
     def span_texts(self, fragments) -> list:
-        """Per fragment, the text of the first span whose id contains it; None when none does."""
-        ids = [(s.attrs.get("id") or "", s) for s in self.spans]
+        """Per fragment, the text of the first span whose id contains it; None when none does.
+
+        The span ids are joined once with a separator no fragment holds, so each fragment is
+        one substring search; the match position gives the span by bisecting the id offsets.
+        """
+        spans = self.spans
+        ids = [s.attrs.get("id") or "" for s in spans]
+        joined = "\0".join(ids)
+        starts = []
+        at = 0
+        for sid in ids:
+            starts.append(at)
+            at += len(sid) + 1
         out = []
         for frag in fragments:
-            found = None
-            for sid, span in ids:
-                if sid and frag in sid:
-                    found = span.text()
-                    break
-            out.append(found)
+            if not frag or "\0" in frag:
+                # Outside the joined search: scan the ids one by one.
+                hit = next((sp for sid, sp in zip(ids, spans) if sid and frag in sid), None)
+                out.append(hit.text() if hit is not None else None)
+                continue
+            pos = joined.find(frag)
+            out.append(spans[bisect_right(starts, pos) - 1].text() if pos >= 0 else None)
         return out
 
     def keyed_grid(self, table_fragment: str, field_fragments) -> list:

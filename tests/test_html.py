@@ -87,3 +87,14 @@ def test_deeply_nested_page_is_read():
     page = H.Page(html)
     assert page.span_texts(["TaxID"]) == ["1" * 5000]
     assert len(page.root.descendants("b")) == 5000
+
+
+def test_span_lookup_takes_the_first_span_whose_id_holds_the_fragment():
+    # Made-up ids: a longer fragment first, an id-less span, an empty id and a repeated id.
+    # Spans without an id never match; an empty fragment is held by the first id there is.
+    html = ('<span>none</span><span id="">empty</span><span id="a_TaxID2">second tax</span>'
+            '<span id="a_TaxID">tax</span><span id="b_TaxID">again</span><span id="x_SCODDate">s</span>')
+    page = H.Page(html)
+    assert page.span_texts(["TaxID", "TaxID2", "CODDate", "Nope", "", "a\0b"]) == [
+        "second tax", "second tax", "s", None, "second tax", None
+    ]
