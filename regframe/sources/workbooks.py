@@ -357,7 +357,8 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> tuple[str, str]:
 
 
 def sheet_rows(content: bytes):
-    """(sheet name, [(row number, {column index: text})]) of a workbook's first sheet."""
+    """(sheet name, rows) of a workbook's first sheet, where rows is an iterator of
+    ``(row number, {column index: text})`` read as the sheet XML streams in."""
     import xml.etree.ElementTree as ET
 
     zf = zipfile.ZipFile(io.BytesIO(content))
@@ -366,36 +367,46 @@ def sheet_rows(content: bytes):
         sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
         shared = [_text_of(si) for si in sst.iter(_NS + "si")]
     name, target = _first_sheet_path(zf)
-    rows = []
-    with zf.open(target) as fh:
-        for _, el in ET.iterparse(fh):
-            if el.tag != _NS + "row":
-                continue
-            values = {}
-            for pos, c in enumerate(el.iter(_NS + "c")):
-                ref = c.get("r")
-                idx = _col_index(ref) if ref else pos
-                kind = c.get("t")
-                if kind == "inlineStr":
-                    text = _text_of(c)
-                else:
-                    v = c.find(_NS + "v")
-                    text = v.text if v is not None else None
-                    if kind == "s" and text is not None:
-                        text = shared[int(text)]
-                    elif kind == "b" and text is not None:
-                        text = "TRUE" if text == "1" else "FALSE"
-                if text is not None and text != "":
-                    values[idx] = text
-            rows.append((int(el.get("r") or len(rows) + 1), values))
-            el.clear()
-    return name, rows
+
+    def rows():
+        count = 0
+        with zf.open(target) as fh:
+            for _, el in ET.iterparse(fh):
+                if el.tag != _NS + "row":
+                    continue
+                values = {}
+                for pos, c in enumerate(el.iter(_NS + "c")):
+                    ref = c.get("r")
+                    idx = _col_index(ref) if ref else pos
+                    kind = c.get("t")
+                    if kind == "inlineStr":
+                        text = _text_of(c)
+                    else:
+                        v = c.find(_NS + "v")
+                        text = v.text if v is not None else None
+                        if kind == "s" and text is not None:
+                            text = shared[int(text)]
+                        elif kind == "b" and text is not None:
+                            text = "TRUE" if text == "1" else "FALSE"
+                    if text is not None and text != "":
+                        values[idx] = text
+                count += 1
+                yield int(el.get("r") or count), values
+                el.clear()
+
+    return name, rows()
+
+
+# Rows per Arrow batch handed back to Spark by the workbook reader, so a task holds at most
+# this many parsed rows however large its workbooks are.
+READ_CHUNK_ROWS = 20_000
 
 
 def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
     """Many workbook files to one table: per data row of each first sheet, its non-empty
     cells labelled by the header row, as text. Duplicate header labels keep pandas-style
-    ``label.1`` suffixes so every cell keeps its own label."""
+    ``label.1`` suffixes so every cell keeps its own label. Sheets are read as a stream of
+    rows and handed back in batches of ``READ_CHUNK_ROWS``."""
     from regframe.session import ship_package
 
     ship_package(spark)
@@ -408,14 +419,18 @@ def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> Data
         [("file", pa.string()), ("sheet", pa.string()), ("row_no", pa.int32()), ("cells", pa.list_(cell))]
     )
 
+    def empty():
+        return {"file": [], "sheet": [], "row_no": [], "cells": []}
+
     def parse(batches):
+        out = empty()
         for batch in batches:
-            out = {"file": [], "sheet": [], "row_no": [], "cells": []}
             for p, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 sheet, rows = sheet_rows(content)
-                if not rows:
+                first = next(rows, None)
+                if first is None:
                     continue
-                header_row = rows[0][1]
+                header_row = first[1]
                 labels: dict[int, str] = {}
                 seen: dict[str, int] = {}
                 for idx in sorted(header_row):
@@ -423,14 +438,18 @@ def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> Data
                     k = seen.get(label, 0)
                     seen[label] = k + 1
                     labels[idx] = label if k == 0 else f"{label}.{k}"
-                for row_no, values in rows[1:]:
-                    cells = [
-                        {"name": labels.get(i, column_letter(i)), "value": values[i]} for i in sorted(values)
-                    ]
-                    out["file"].append(os.path.basename(p))
+                base = os.path.basename(p)
+                for row_no, values in rows:
+                    out["file"].append(base)
                     out["sheet"].append(sheet)
                     out["row_no"].append(row_no)
-                    out["cells"].append(cells)
+                    out["cells"].append(
+                        [{"name": labels.get(i, column_letter(i)), "value": values[i]} for i in sorted(values)]
+                    )
+                    if len(out["file"]) >= READ_CHUNK_ROWS:
+                        yield pa.RecordBatch.from_pydict(out, schema=schema)
+                        out = empty()
+        if out["file"]:
             yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     return files.mapInArrow(parse, ROWS)
