@@ -91,3 +91,39 @@ def rooftop_installations(spark: SparkSession, folder: str, out: str | None = No
     write_snapshot(labelled, out or fresh_path(spark, "rooftop_snapshot"), "rooftop_pv", presets.SHEET_ROOFTOP, stamp,
                    staged=True)
     return stored
+
+
+# Reference SQL (DuckDB) over the captured tables, stating what ``rooftop_installations``
+# returns. A JSON value's text is DuckDB's compact serialisation; flags follow the same
+# truthiness as ``truthy_json``.
+def _value_sql(key: str, name: str) -> str:
+    v = f"json_extract(el, '$.\"{key}\"')"
+    return f"""CASE WHEN {v} IS NULL THEN ''
+            WHEN json_type({v}) = 'NULL' THEN NULL
+            WHEN json_type({v}) = 'VARCHAR' THEN {v} ->> '$'
+            ELSE CAST({v} AS VARCHAR) END AS {name}"""
+
+
+def _flag_sql(key: str, name: str) -> str:
+    v = f"json_extract(el, '$.\"{key}\"')"
+    return f"""CASE WHEN {v} IS NULL OR json_type({v}) = 'NULL' THEN ''
+            WHEN json_type({v}) = 'VARCHAR' THEN CASE WHEN ({v} ->> '$') = '' THEN '' ELSE '{presets.FLAG_MARK}' END
+            WHEN json_type({v}) = 'BOOLEAN' THEN CASE WHEN CAST({v} AS VARCHAR) = 'true' THEN '{presets.FLAG_MARK}' ELSE '' END
+            WHEN json_type({v}) IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+                 THEN CASE WHEN CAST({v} AS DOUBLE) = 0 THEN '' ELSE '{presets.FLAG_MARK}' END
+            WHEN json_type({v}) = 'ARRAY' THEN CASE WHEN json_array_length({v}) = 0 THEN '' ELSE '{presets.FLAG_MARK}' END
+            WHEN json_type({v}) = 'OBJECT' THEN CASE WHEN CAST({v} AS VARCHAR) = '{{}}' THEN '' ELSE '{presets.FLAG_MARK}' END
+            ELSE '{presets.FLAG_MARK}' END AS {name}"""
+
+
+ROOFTOP_INSTALLATIONS_SQL = f"""
+WITH p AS (
+  SELECT payload_id, CAST(payload AS JSON) AS j FROM rooftop_payloads
+  WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(CAST(payload AS JSON)) = 'ARRAY'
+),
+n AS (SELECT payload_id, j, unnest(range(1, CAST(json_array_length(j) AS BIGINT) + 1)) AS i FROM p),
+e AS (SELECT payload_id, i, json_extract(j, '$[' || (i - 1) || ']') AS el FROM n)
+SELECT payload_id, CAST(i AS INTEGER) AS no,
+       {", ".join(_flag_sql(k, c) if k in presets.ROOFTOP_FLAGS else _value_sql(k, c) for c, k in presets.ROOFTOP_COLUMNS)}
+FROM e WHERE json_type(el) = 'OBJECT'
+"""

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from regframe.plans import audits, exports, logs
+from regframe.plans import audits, exports, logs, rooftop
 from tests.compare import same
 
 CASES = [
@@ -41,6 +41,7 @@ CASES = [
     (logs.batch_progress, logs.BATCH_PROGRESS_SQL),
     (logs.stalled_polls, logs.STALLED_POLLS_SQL),
     (logs.log_markers, logs.LOG_MARKERS_SQL),
+    (rooftop.rooftop_installations, rooftop.ROOFTOP_INSTALLATIONS_SQL),
 ]
 
 
