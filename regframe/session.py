@@ -20,15 +20,20 @@ _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 def build_session(
     master: str = "local[*]",
     app_name: str = "regframe",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
-    """A session with the settings these jobs assume: UTC clock, AQE, Arrow, no web UI."""
+    """A session with the settings these jobs assume: UTC clock, AQE, Arrow, no web UI.
+
+    ``shuffle_partitions`` is left to Spark unless given: AQE coalesces small shuffle
+    partitions at run time, so the default stays large enough for a cluster. Local tests
+    pass a small number.
+    """
+    builder = SparkSession.builder.master(master).appName(app_name)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
