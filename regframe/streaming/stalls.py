@@ -3,7 +3,9 @@
 Per batch the state holds the marker count, the time of the last progress (a record marker,
 or the first line), whether the batch finished, and the last progress time already alerted.
 Within a trigger a batch's lines are taken in time order; a gap of more than the limit before
-a new record raises an alert. An event-time timeout at ``last progress + limit`` raises it
+a new record raises an alert. Across triggers lines are taken as they arrive, and a finished
+batch is no longer watched, so earlier lines that arrive after its completion line are not
+examined. An event-time timeout at ``last progress + limit`` raises it
 when no line comes at all, once the watermark passes that time.
 """
 

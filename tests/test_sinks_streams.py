@@ -3,6 +3,7 @@ after a stop and restart. Rows are made up for the test."""
 
 import datetime as dt
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -127,9 +128,21 @@ def test_stall_alerts_by_event_time_survive_a_restart(spark):
     t0, parts = _log_parts()
     base = fresh_path(spark, "stall-test")
     src, sink, ckpt = f"{base}/logs", f"{base}/alerts", f"{base}/ckpt"
-    _write_parts(src, "batch_logs", parts[:2], schema)
+    # A file stream takes files in modification-time order; files written in quick succession
+    # can share a time, so each part gets its own, in the order the lines were logged.
+    first_time = time.time() - 3600
+
+    def write_new(upto):
+        os.makedirs(src, exist_ok=True)
+        for i, rows in enumerate(parts[:upto]):
+            path = os.path.join(src, f"part-{i:03d}.parquet")
+            if not os.path.exists(path):
+                pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
+                os.utime(path, (first_time + 10 * i, first_time + 10 * i))
+
+    write_new(2)
     run_alerts(spark, src, sink, ckpt, files_per_trigger=1)
-    _write_parts(src, "batch_logs", parts, schema)
+    write_new(4)
     run_alerts(spark, src, sink, ckpt, files_per_trigger=1)
     got = sorted(
         (r["batch_id"], r["stalled_since"], r["alert_at"], r["ok_count"])
