@@ -12,8 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
 
@@ -35,16 +33,6 @@ SPACES[[0x20, *range(0x09, 0x0E)]] = True
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The table ``documents`` of ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
-
-
-def held_out(doc_id: str = "doc_id"):
-    """True for the third of all documents that no model learns from."""
-    return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
-
-
 @dataclass
 class Block:
     """Whole texts: ``data[offsets[i]:offsets[i + 1]]`` are the bytes of text ``i``, which is row

@@ -26,7 +26,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from regframe.llm.blocks import read_documents
+from regframe.llm.tables import read_corpus
 from regframe.session import ship_package
 
 #: The split into words of byte-level vocabularies.
@@ -262,4 +262,4 @@ def bpe_round_trip(spark: SparkSession, folder: str, vocabulary_path: str | None
     path is given.
     """
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return round_trip_digests(read_documents(spark, folder), path)
+    return round_trip_digests(read_corpus(spark, folder, "documents"), path)
