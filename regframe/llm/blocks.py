@@ -46,8 +46,8 @@ class Block:
         return len(self.offsets) - 1
 
 
-def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Blocks over a string column; a null is an empty text."""
+def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES, rows: int = 10_000) -> Iterator[Block]:
+    """Blocks of at most ``rows`` texts over a string column; a null is an empty text."""
     texts = texts.fill_null("").cast(pa.large_string())
     _, where, data = texts.buffers()
     offsets = np.frombuffer(where, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -55,7 +55,7 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1)
-        last = min(last, len(texts))
+        last = min(last, first + rows, len(texts))
         yield Block(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 

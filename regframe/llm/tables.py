@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regframe.session import fresh_path
@@ -27,3 +27,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the third of all documents that no model learns from."""
     return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
+
+
+def bounded_sample(labelled: DataFrame, label_col: str, most: int) -> DataFrame:
+    """``doc_id`` and label of at most ``most`` documents of each label, those with the least hash."""
+    order = Window.partitionBy(label_col).orderBy(F.xxhash64("doc_id"), "doc_id")
+    ranked = labelled.select("doc_id", label_col).withColumn("_rank", F.row_number().over(order))
+    return ranked.filter(F.col("_rank") <= most).drop("_rank")
