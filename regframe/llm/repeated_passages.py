@@ -33,7 +33,8 @@ from regframe.llm.tables import read_corpus, stored
 from regframe.session import ship_package
 
 LENGTH, GRAM = 100, 24
-MANY = 1000
+#: Pieces of one anchor that a task compares at most; their windows take about 150 MB.
+MANY = 20_000
 PIECES_IN_TASK = 4000
 
 

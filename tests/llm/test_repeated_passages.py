@@ -41,7 +41,7 @@ def made_up_documents():
     return list(zip(ids, rows, strict=True))
 
 
-@pytest.mark.parametrize("many", [1000, 3])
+@pytest.mark.parametrize("many", [20_000, 3])
 def test_matches_a_plain_search(spark, monkeypatch, many):
     monkeypatch.setattr(repeated_passages, "MANY", many)
     rows = made_up_documents()
