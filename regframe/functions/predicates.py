@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 NO_DATA_MARKER = "ไม่มีข้อมูล"
 # A bare number, optionally followed by a second one: what a spilled continuation line holds
 # where a contract should be. Digits are Unicode digits, so Thai numerals match too.
-CONTINUATION_PATTERN = r"(?U)^\d+\.\d+(\s+[\d,]+\.\d+)?$"
+CONTINUATION_PATTERN = r"(?U)^\d+\.\d+(\s+[\d,]+\.\d+)?\z"
 
 
 def present(c: Column) -> Column:

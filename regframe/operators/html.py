@@ -311,6 +311,12 @@ class Page:
             out.append(spans[bisect_right(starts, pos) - 1].text() if pos >= 0 else None)
         return out
 
+    def matching_texts(self, patterns) -> list:
+        """Per regular expression, the text of the first span whose id matches; None when none does."""
+        ids = [(s.attrs["id"], s) for s in self.spans if s.attrs.get("id")]
+        hits = (next((s for sid, s in ids if re.search(pattern, sid)), None) for pattern in patterns)
+        return [hit.text() if hit is not None else None for hit in hits]
+
     def keyed_grid(self, table_fragment: str, field_fragments) -> list:
         """Rows of the first table whose id contains the fragment: its first direct ``tbody``,
         every descendant ``tr`` with an id, and per field the first span whose id contains it."""

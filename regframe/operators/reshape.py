@@ -75,9 +75,6 @@ def merged_exports(rows: DataFrame) -> DataFrame:
     )
 
 
-_LONG = 1 << 20
-
-
 def with_family_slots(df: DataFrame, prefix: str, out: str, cells: str = "cells") -> DataFrame:
     """Add column ``out``: the child slots of one numbered family in the row's cells map, as
     ``array<struct<slot int, fields map<field, value>>>`` sorted by slot.
@@ -89,13 +86,13 @@ def with_family_slots(df: DataFrame, prefix: str, out: str, cells: str = "cells"
     pref = prefix + "_"
     entries = F.filter(F.map_entries(F.col(cells)), lambda e: e["key"].startswith(pref))
     rest = F.transform(
-        entries, lambda e: F.struct(e["key"].substr(len(pref) + 1, _LONG).alias("rest"), e["value"].alias("value"))
+        entries, lambda e: F.struct(F.substr(e["key"], F.lit(len(pref) + 1)).alias("rest"), e["value"].alias("value"))
     )
     split = F.transform(
         rest,
         lambda r: F.struct(
             F.substring_index(r["rest"], "_", 1).alias("slot"),
-            r["rest"].substr(F.length(F.substring_index(r["rest"], "_", 1)) + 2, F.lit(_LONG)).alias("field"),
+            F.substr(r["rest"], F.length(F.substring_index(r["rest"], "_", 1)) + 2).alias("field"),
             r["value"].alias("value"),
         ),
     )
@@ -174,18 +171,6 @@ def label_not_null(label: str):
     return keep
 
 
-def flatten_children(df: DataFrame, children: dict[str, list[str]], widths: dict[str, int],
-                     keep: list[str]) -> DataFrame:
-    """Nested child arrays to wide ``family_i_field`` columns (i from 1; short lists pad with
-    null). ``widths`` comes from a first pass (``family_widths``) or the caller."""
-    cols = [F.col(c) for c in keep]
-    for family, fields in children.items():
-        for i in range(1, widths.get(family, 0) + 1):
-            for f in fields:
-                cols.append(F.try_element_at(F.col(family), F.lit(i))[f].alias(f"{family}_{i}_{f}"))
-    return df.select(*cols)
-
-
 def wide_from_cells(df: DataFrame, labels: list[str], keep: list[str], cells: str = "cells") -> DataFrame:
     """A cells map to one column per label, after the ``keep`` columns (a label absent from
     a row is null). ``labels`` is schema-sized: the distinct labels of the table."""
@@ -210,26 +195,5 @@ def label_order(label: str):
     return (0, 0, label)
 
 
-def wide_by_pivot(df: DataFrame, keys: list[str], cells: str = "cells", labels: list[str] | None = None,
-                  first: list[str] | None = None) -> DataFrame:
-    """A cells map to one column per label by exploding the cells and pivoting them back, so
-    each cell costs O(1) however many labels the table has. ``first`` columns are carried
-    along (one value per key); labels default to the table's distinct labels, in published
-    order. A label that names a key or carried column is left to that column."""
-    labels = labels if labels is not None else distinct_labels(df, cells)
-    taken = set(keys) | set(first or [])
-    labels = [label for label in labels if label not in taken]
-    carried = [F.first(c).alias(c) for c in (first or [])]
-    exploded = df.select(*keys, *(first or []), F.explode_outer(F.col(cells)).alias("_label", "_value"))
-    grouped = exploded.groupBy(*keys)
-    if not labels:
-        return grouped.agg(*carried) if carried else grouped.agg(F.count(F.lit(1)).alias("_n")).drop("_n")
-    wide = grouped.pivot("_label", labels).agg(F.first("_value"))
-    if carried:
-        extra = exploded.groupBy(*keys).agg(*carried)
-        wide = extra.join(wide, keys)
-    return wide.select(*keys, *(first or []), *[F.col(f"`{label}`") for label in labels])
-
-
 def _quote(text: str) -> str:
     return "\\Q" + text + "\\E"

@@ -253,12 +253,6 @@ def top_users(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return top_values(users, "user_name", k)
 
 
-def user_slots(merged: DataFrame) -> DataFrame:
-    """Every electricity-user slot of every merged row (no value filter)."""
-    with_slots = reshape.with_family_slots(merged, P["users"], "_users")
-    return with_slots.select("file_name", "row_no", F.inline("_users"))
-
-
 def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
     # Both sides are single-row aggregates.
     return with_one_row(left, right)

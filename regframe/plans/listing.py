@@ -134,18 +134,25 @@ def listing_entries(spark: SparkSession, folder: str) -> DataFrame:
     return entries_of(read_table(spark, folder, "listing_pages"))
 
 
-def listing_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The 12-column summary grid of listing pages as typed rows (full rows only)."""
-    parsed = parse_listing(read_table(spark, folder, "listing_pages").select("listing_id", "html"))
+def summary_rows(pages: DataFrame, lineage: list[str] | None = None) -> DataFrame:
+    """The 12-column summary grid of listing pages as typed rows (full rows only), after
+    ``listing_id``, the ``lineage`` columns and the row's ``position``."""
+    keys = ["listing_id", *(lineage or [])]
+    parsed = parse_listing(pages.select(*keys, "html"))
     full = F.filter(F.col("_listing")["rows"], lambda r: F.size(r) == presets.LISTING_CELLS)
-    out = parsed.select("listing_id", F.posexplode(full).alias("_pos", "_cells"))
+    out = parsed.select(*keys, F.posexplode(full).alias("_pos", "_cells"))
     cols = []
     for i, name in enumerate(presets.LISTING_COLUMNS):
         value = clean_text(F.try_element_at(F.col("_cells"), F.lit(i + 2)))
         if name in presets.LISTING_NUMERIC:
             value = to_number(value)
         cols.append(value.alias(name))
-    return out.select("listing_id", (F.col("_pos") + 1).cast("int").alias("position"), *cols)
+    return out.select(*keys, (F.col("_pos") + 1).cast("int").alias("position"), *cols)
+
+
+def listing_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary grid of every captured listing page."""
+    return summary_rows(read_table(spark, folder, "listing_pages"))
 
 
 def listing_detail_reconcile(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,28 +74,6 @@ def cells_of(spec=presets.DISTRIBUTION) -> F.Column:
     return F.map_concat(*maps)
 
 
-def licence_wide(pages: DataFrame, spec=presets.DISTRIBUTION) -> DataFrame:
-    """One row per readable capture: lineage and a ``cells`` map holding every scalar fragment
-    and every child value as ``family_i_field`` (no key for slots a capture does not have)."""
-    arrays = licence_arrays(pages, spec)
-    return arrays.select(
-        "capture_id", "licence_kind", "_page_number", "_row_on_page", "_worker_id", "_record_number",
-        cells_of(spec).alias("cells"),
-    )
-
-
-def wide_columns(spec, widths: dict[str, int]) -> list[F.Column]:
-    """Scalars by position, then ``family_i_field`` columns up to each family's width."""
-    cols = [F.col("scalars")[i].alias(name) for i, name in enumerate(spec.scalars)]
-    for family in FAMILIES:
-        if family not in spec.children:
-            continue
-        names = [n for n, _ in spec.grid(family).fields]
-        for i in range(1, widths.get(family, 0) + 1):
-            cols += [F.try_element_at(F.col(family), F.lit(i))[n].alias(f"{family}_{i}_{n}") for n in names]
-    return cols
-
-
 def _wide_labels(spec, widths: dict[str, int]) -> list[str]:
     labels = list(spec.scalars)
     for family in FAMILIES:
@@ -163,4 +141,3 @@ def write_workbooks_export(spark: SparkSession, folder: str, out: str | None = N
     stored = spark.read.parquet(stored_path)
     return write_workbooks(stored, f"{path}/shards", presets.SHEET_USERS, prefix="electricity_users",
                            widths=widths_by_rows(stored))
-

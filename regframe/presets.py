@@ -247,8 +247,3 @@ SHEET_ROOFTOP = "Rooftop PV"
 SHEET_MERGED = "Merged Batches"
 # The mark a published table shows for a present licence flag.
 FLAG_MARK = "✓"
-
-
-def spec_for(kind: str) -> RecordSpec:
-    """The full layout of a licence kind's detail pages."""
-    return {"distribution": DISTRIBUTION, "production": PRODUCTION}[kind]

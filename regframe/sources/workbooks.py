@@ -10,7 +10,7 @@ Spark has no XLSX source, so both directions run inside tasks with the standard
 * ``read_workbooks``: ``binaryFile`` lists and reads the files, and a ``mapInArrow`` step
   turns each first sheet into rows of ``(name, value)`` cells by header label, all as text.
 
-The output folder must be a shared file system that every executor can write to.
+The output folder may be any path or URI that ``open_store`` reaches from every executor.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 import io
 import os
 import re
+import tempfile
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -26,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regframe.sources.stores import open_store
+
 SHEET_ROW_LIMIT = 1_048_576
 MAX_WIDTH_COLUMNS = 16_384
 
@@ -117,14 +120,14 @@ class _SheetWriter:
     def __init__(self, final_path: str, sheet: str, header: list[str], widths: list[int] | None,
                  attempt: int = 0, cap: int = 50, pad: int = 2):
         self.final_path = final_path
-        self.tmp_path = f"{final_path}.partial-{attempt}"
-        self.rows_path = f"{final_path}.rows-{attempt}"
+        self.store, self.target = open_store(final_path)
+        self.partial = f"{self.target}.partial-{attempt}"
         self.sheet = sheet
         self.fixed = widths
         self.cap, self.pad = cap, pad
         self.longest = [len(h) for h in header]
         self.letters = [column_letter(i) for i in range(len(header))]
-        self.out = open(self.rows_path, "w", encoding="utf-8")
+        self.out = tempfile.TemporaryFile("w+", encoding="utf-8")
         self.rows = 0
         self._row(header)
 
@@ -145,9 +148,8 @@ class _SheetWriter:
         self._row(values)
 
     def close(self) -> int:
-        self.out.close()
         widths = self.fixed or [min(w + self.pad, self.cap) for w in self.longest]
-        with zipfile.ZipFile(self.tmp_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        with self.store.open_output_stream(self.partial) as file, zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as zf:
             zf.writestr("[Content_Types].xml", _CONTENT_TYPES)
             zf.writestr("_rels/.rels", _ROOT_RELS)
             zf.writestr("xl/workbook.xml", _workbook_xml(self.sheet))
@@ -161,17 +163,14 @@ class _SheetWriter:
                 for i, w in enumerate(widths):
                     out.write(f'<col min="{i + 1}" max="{i + 1}" width="{w}" customWidth="1"/>')
                 out.write("</cols><sheetData>")
-                with open(self.rows_path, encoding="utf-8") as rows:
-                    while True:
-                        chunk = rows.read(1 << 20)
-                        if not chunk:
-                            break
-                        out.write(chunk)
+                self.out.seek(0)
+                while chunk := self.out.read(1 << 20):
+                    out.write(chunk)
                 out.write("</sheetData></worksheet>")
                 out.flush()
                 out.detach()
-        os.remove(self.rows_path)
-        os.replace(self.tmp_path, self.final_path)
+        self.out.close()
+        self.store.move(self.partial, self.target)
         return self.rows - 1
 
 
@@ -196,7 +195,8 @@ def write_workbooks(df: DataFrame, path: str, sheet: str, prefix: str = "part",
         ctx = TaskContext.get()
         part = ctx.partitionId()
         attempt = ctx.attemptNumber()
-        os.makedirs(folder, exist_ok=True)
+        store, inside = open_store(folder)
+        store.create_dir(inside)
         writer = None
         shard = 0
         done = []
@@ -259,8 +259,9 @@ def write_wide_files(df: DataFrame, folder: str, name: str, sheet: str, keys: li
     import csv
 
     header = list(keys) + list(labels)
-    if len(header) > MAX_WIDTH_COLUMNS:
-        raise ValueError(f"a sheet holds at most {MAX_WIDTH_COLUMNS} columns, got {len(header)}")
+    # A sheet has a limited number of columns: further labels go to further workbooks with the same keys.
+    room = max(1, MAX_WIDTH_COLUMNS - len(keys))
+    spans = [slice(at, min(at + room, len(header))) for at in range(len(keys), max(len(header), len(keys) + 1), room)]
     index = {label: len(keys) + i for i, label in enumerate(labels)}
     limit = max(1, min(int(max_rows), SHEET_ROW_LIMIT - 1))
     base = folder.rstrip("/")
@@ -271,39 +272,44 @@ def write_wide_files(df: DataFrame, folder: str, name: str, sheet: str, keys: li
 
         ctx = TaskContext.get()
         part, attempt = ctx.partitionId(), ctx.attemptNumber()
-        os.makedirs(f"{base}/{name}_csv", exist_ok=True)
-        os.makedirs(f"{base}/{name}_xlsx", exist_ok=True)
-        csv_final = f"{base}/{name}_csv/part-{part:05d}.csv"
-        csv_tmp = f"{csv_final}.partial-{attempt}"
-        fh = open(csv_tmp, "w", encoding="utf-8-sig", newline="")
+        store, inside = open_store(base)
+        store.create_dir(f"{inside}/{name}_csv")
+        store.create_dir(f"{inside}/{name}_xlsx")
+        csv_final = f"{name}_csv/part-{part:05d}.csv"
+        csv_partial = f"{inside}/{csv_final}.partial-{attempt}"
+        fh = io.TextIOWrapper(store.open_output_stream(csv_partial), encoding="utf-8-sig", newline="")
         writer = csv.writer(fh)
         writer.writerow(header)
-        book, shard, done, n_csv = None, 0, [], 0
+        books, shard, done, n_csv = [], 0, [], 0
+
+        def close_books():
+            done.extend((book.final_path, "xlsx", book.close(), len(book.letters)) for book in books)
+
         for batch in batches:
             cols = [batch.column(i).to_pylist() for i in range(batch.num_columns)]
             for r in range(batch.num_rows):
                 values = [cols[i][r] for i in range(len(keys))] + [None] * len(labels)
-                for k, v in cols[len(keys)][r] or []:
-                    j = index.get(k)
+                for cell in cols[len(keys)][r] or []:
+                    j = index.get(cell["key"])
                     if j is not None and values[j] is None:
-                        values[j] = v
+                        values[j] = cell["value"]
                 writer.writerow(["" if v is None else v for v in values])
                 n_csv += 1
-                if book is None or book.rows - 1 >= limit:
-                    if book is not None:
-                        done.append((book.final_path, "xlsx", book.close()))
-                    path = f"{base}/{name}_xlsx/{name}-{part:05d}-{shard:03d}.xlsx"
-                    book = _SheetWriter(path, sheet, header, None, attempt)
+                if not books or books[0].rows - 1 >= limit:
+                    close_books()
+                    path = f"{base}/{name}_xlsx/{name}-{part:05d}-{shard:03d}"
+                    names = [f"{path}{f'-{k:03d}' * (len(spans) > 1)}.xlsx" for k in range(len(spans))]
+                    books = [_SheetWriter(n, sheet, header[: len(keys)] + header[s], None, attempt) for n, s in zip(names, spans)]
                     shard += 1
-                book.add(values)
+                for book, span in zip(books, spans):
+                    book.add(values[: len(keys)] + values[span])
         fh.close()
-        os.replace(csv_tmp, csv_final)
-        done.append((csv_final, "csv", n_csv))
-        if book is not None:
-            done.append((book.final_path, "xlsx", book.close()))
+        store.move(csv_partial, f"{inside}/{csv_final}")
+        done.append((f"{base}/{csv_final}", "csv", n_csv, width))
+        close_books()
         yield pa.RecordBatch.from_pydict(
             {"file": [d[0] for d in done], "format": [d[1] for d in done], "rows": [d[2] for d in done],
-             "columns": [width] * len(done)},
+             "columns": [d[3] for d in done]},
             schema=pa.schema([("file", pa.string()), ("format", pa.string()), ("rows", pa.int64()),
                               ("columns", pa.int32())]),
         )
@@ -453,17 +459,3 @@ def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> Data
             yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     return files.mapInArrow(parse, ROWS)
-
-
-def widths_for(df: DataFrame, cap: int = 50, pad: int = 2) -> dict[str, int]:
-    """Display width per column: ``min(max(header, longest text) + pad, cap)``; one aggregate,
-    whose single row of numbers comes back to the driver."""
-    cols = df.columns
-    if not cols:
-        return {}
-    aggs = [
-        F.max(F.coalesce(F.length(F.col(f"`{c}`").cast("string")), F.lit(0))).alias(f"w{i}")
-        for i, c in enumerate(cols)
-    ]
-    row = df.agg(*aggs).first()
-    return {c: min(max(len(c), int(row[f"w{i}"] or 0)) + pad, cap) for i, c in enumerate(cols)}

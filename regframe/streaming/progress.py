@@ -2,8 +2,8 @@
 
 Markers per batch are a streaming aggregation (state in the checkpoint, so a restart neither
 loses nor double-counts a line). Each trigger joins the current totals to the static plan in
-``foreachBatch``, so batches without any line still show as not started, and rewrites the
-progress table. Completion is an OR over every line seen, so it never reverts.
+``foreachBatch``, so batches without any line still show as not started, and publishes a new
+version of the progress table; readers keep the last whole one. Completion is an OR over every line seen, so it never reverts.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regframe.plans.logs import batch_markers, progress
 from regframe.session import fresh_path
+from regframe.sources.stores import read_version, write_version
 from regframe.sources.tables import read_stream, BATCH_LOGS, read_table, table_path
 
 
@@ -25,7 +26,9 @@ def run_progress(spark: SparkSession, plan: DataFrame, source: str, table: str,
     markers = batch_markers(log_stream(spark, source, files_per_trigger))
 
     def publish(totals: DataFrame, epoch: int) -> None:
-        progress(plan, totals).write.mode("overwrite").parquet(table)
+        totals.persist()
+        write_version(progress(plan, totals), table, epoch)
+        totals.unpersist()
 
     query = (
         markers.writeStream.outputMode("complete")
@@ -45,4 +48,4 @@ def stream_batch_progress(spark: SparkSession, folder: str, table: str | None =
     checkpoint = checkpoint or f"{base}/checkpoint"
     plan = read_table(spark, folder, "batch_plan")
     run_progress(spark, plan, table_path(folder, "batch_logs"), table, checkpoint)
-    return spark.read.parquet(table)
+    return read_version(spark, table)

@@ -1,125 +1,88 @@
 """Stall alerts from the log stream, by event time.
 
-Per batch the state holds the marker count, the time of the last progress (a record marker,
-or the first line), whether the batch finished, and the last progress time already alerted.
-Within a trigger a batch's lines are taken in time order; a gap of more than the limit before
-a new record raises an alert. Across triggers lines are taken as they arrive, and a finished
-batch is no longer watched, so earlier lines that arrive after its completion line are not
-examined. An event-time timeout at ``last progress + limit`` raises it
-when no line comes at all, once the watermark passes that time.
+The stream keeps one row per batch and ten seconds of event time: the first and last record
+marker, their number, and the first completion line. Late lines change their own row, however
+late they are. Alerts follow from these rows alone, in the order of event time, so they don't
+depend on how the lines are cut into files or triggers. Each trigger publishes all alerts
+anew, which corrects those that a late line has disproved.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from regframe.functions.logs import is_done_line, marker_count
+from regframe.operators.order import with_one_row
 from regframe.session import fresh_path
+from regframe.sources.stores import read_version, write_version
 from regframe.sources.tables import table_path
 from regframe.streaming.progress import log_stream
 
-ALERTS = "batch_id string, stalled_since timestamp, alert_at timestamp, ok_count long"
-STATE = "ok_count long, last_progress_us long, done boolean, alerted_us long"
+BUCKET_SECONDS = 10
 
 
-def _alert_rows(batch_id, alerts):
-    return pd.DataFrame(
-        {
-            "batch_id": [batch_id] * len(alerts),
-            "stalled_since": pd.to_datetime([a[0] for a in alerts], unit="us", utc=True),
-            "alert_at": pd.to_datetime([a[1] for a in alerts], unit="us", utc=True),
-            "ok_count": pd.Series([a[2] for a in alerts], dtype="int64"),
-        }
+def log_buckets(lines: DataFrame) -> DataFrame:
+    """What the lines of each batch and ``BUCKET_SECONDS`` of event time say about its progress."""
+    marks = marker_count(F.col("line"))
+    return lines.groupBy("batch_id", F.floor(F.unix_seconds("ts") / BUCKET_SECONDS).alias("bucket")).agg(
+        F.min("ts").alias("first_line"),
+        F.max("ts").alias("last_line"),
+        F.min(F.when(marks > 0, F.col("ts"))).alias("first_record"),
+        F.max(F.when(marks > 0, F.col("ts"))).alias("last_record"),
+        F.coalesce(F.sum(marks), F.lit(0)).cast("long").alias("records"),
+        F.min(F.when(is_done_line(F.col("line")), F.col("ts"))).alias("done"),
     )
 
 
-def stall_detector(limit_seconds: int = 60):
-    limit = int(limit_seconds) * 1_000_000
-
-    def detect(key, frames, state):
-        batch_id = key[0]
-        if state.exists:
-            ok, last, done, alerted = state.get
-        else:
-            ok, last, done, alerted = 0, None, False, None
-        alerts = []
-        if state.hasTimedOut:
-            if not done and last is not None and alerted != last:
-                alerts.append((last, last + limit, ok))
-                alerted = last
-        else:
-            for pdf in frames:
-                for us, marks, finished in sorted(zip(pdf["us"], pdf["marks"], pdf["finished"])):
-                    us, marks = int(us), int(marks)
-                    if done:
-                        break
-                    if last is None:
-                        last = us
-                    if marks > 0:
-                        if us - last > limit and alerted != last:
-                            alerts.append((last, last + limit, ok))
-                            alerted = last
-                        ok += marks
-                        last = max(last, us)
-                    if finished:
-                        done = True
-        if not done and last is not None:
-            # Event-time timeouts are in milliseconds; state times are in microseconds. A
-            # deadline the watermark has already passed is due now; an alerted one is not
-            # re-armed until a new record moves the last progress on.
-            deadline_ms = (last + limit) // 1000
-            if deadline_ms > state.getCurrentWatermarkMs():
-                state.setTimeoutTimestamp(deadline_ms)
-            elif alerted != last:
-                alerts.append((last, last + limit, ok))
-                alerted = last
-        state.update((ok, last, done, alerted))
-        yield _alert_rows(batch_id, alerts)
-
-    return detect
-
-
-def alert_stream(lines: DataFrame, limit_seconds: int = 60, delay: str = "10 minutes") -> DataFrame:
-    """Stall alerts of a stream of log lines (late lines older than ``delay`` are dropped)."""
-    prepared = lines.withWatermark("ts", delay).select(
-        "batch_id",
-        "ts",
-        F.unix_micros("ts").alias("us"),
-        marker_count(F.col("line")).alias("marks"),
-        is_done_line(F.col("line")).alias("finished"),
-    )
-    return prepared.groupBy("batch_id").applyInPandasWithState(
-        stall_detector(limit_seconds), ALERTS, STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-def run_alerts(spark: SparkSession, source: str, sink: str, checkpoint: str, limit_seconds: int = 60,
-               files_per_trigger: int | None = None, delay: str = "10 minutes") -> None:
-    """Consume every log file available now and append its alerts to ``sink``; rerunning
-    with the same checkpoint resumes with the batches' state where the last run stopped."""
-    from regframe.session import ship_package
+def stall_alerts(buckets: DataFrame, limit_seconds: int = 60) -> DataFrame:
+    """Times at which a started, unfinished batch had gained no record for ``limit_seconds``.
+
+    A batch starts with its first line and ends with its first completion line, or goes on until
+    the last line of any batch. Returns ``batch_id``, ``stalled_since`` (its start or last record),
+    ``alert_at`` and ``ok_count``, the records until then. Records within one bucket are never
+    further apart than the limit, which must be at least ``BUCKET_SECONDS``.
+    """
+    if limit_seconds < BUCKET_SECONDS:
+        raise ValueError(f"the limit must be at least {BUCKET_SECONDS} seconds")
+    whole = Window.partitionBy("batch_id")
+    timed = with_one_row(buckets, buckets.agg(F.max("last_line").alias("now")))
+    timed = timed.withColumn("start", F.min("first_line").over(whole)).withColumn("end", F.coalesce(F.min("done").over(whole), "now"))
+    rows = timed.filter(F.col("first_record").isNotNull() & (F.col("first_record") <= F.col("end")))
+    own = ["batch_id", "end"]
+    steps = rows.select(*own, F.col("first_record").alias("first"), F.least("last_record", "end").alias("last"), "records")
+    starts = timed.groupBy(*own).agg(F.min("start").alias("first"), F.min("start").alias("last"), F.lit(0).cast("long").alias("records"))
+    order = Window.partitionBy("batch_id").orderBy("first", "last", "records")
+    seen = steps.unionByName(starts).withColumn("ok_count", F.sum("records").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    seen = seen.withColumn("next", F.coalesce(F.lead("first").over(order), "end"))
+    due = F.col("last") + F.make_dt_interval(secs=F.lit(limit_seconds))
+    return seen.filter(F.col("next") > due).select("batch_id", F.col("last").alias("stalled_since"), due.alias("alert_at"), "ok_count")
+
+
+def run_alerts(spark: SparkSession, source: str, table: str, checkpoint: str, limit_seconds: int = 60,
+               files_per_trigger: int | None = None) -> None:
+    """Consume every log file available now and publish the alerts at ``table``; rerunning with
+    the same checkpoint resumes where the last run stopped."""
+
+    def publish(buckets: DataFrame, epoch: int) -> None:
+        buckets.persist()
+        write_version(stall_alerts(buckets, limit_seconds), table, epoch)
+        buckets.unpersist()
 
-    ship_package(spark)
-    alerts = alert_stream(log_stream(spark, source, files_per_trigger), limit_seconds, delay)
     query = (
-        alerts.writeStream.format("parquet")
-        .option("path", sink)
+        log_buckets(log_stream(spark, source, files_per_trigger)).writeStream.outputMode("complete")
+        .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
-def stream_stall_alerts(spark: SparkSession, folder: str, sink: str | None = None,
+def stream_stall_alerts(spark: SparkSession, folder: str, table: str | None = None,
                         checkpoint: str | None = None, limit_seconds: int = 60) -> DataFrame:
-    """Run the stall detector over the log stream and return the alerts it appended."""
+    """Stall alerts of the log lines, read as a stream."""
     base = fresh_path(spark, "stall_stream")
-    sink = sink or f"{base}/alerts"
-    checkpoint = checkpoint or f"{base}/checkpoint"
-    run_alerts(spark, table_path(folder, "batch_logs"), sink, checkpoint, limit_seconds)
-    return spark.read.schema(ALERTS).parquet(sink)
+    table = table or f"{base}/alerts"
+    run_alerts(spark, table_path(folder, "batch_logs"), table, checkpoint or f"{base}/checkpoint", limit_seconds)
+    return read_version(spark, table)

@@ -67,6 +67,24 @@ def test_rooftop_projection(spark):
     assert (last["has_factory_licence"], last["has_ec_licence"], last["has_au_licence"]) == ("✓", "✓", "✓")
 
 
+def test_rooftop_feed_takes_only_valid_arrays_and_objects(spark):
+    # Made-up payloads, most of them damaged on purpose.
+    texts = {
+        1: '[{"kW": 1, "kW": 1.50, "LicenseeName": "twice"}]',
+        2: '[{"kW": 1}] <html>',
+        3: "[{'kW': 1}]",
+        4: '["{\\"kW\\": 1}", 5, null, [], {"kW": 1e2, "sellV": {"a": [1.0, true]}}]',
+        5: '[{"kW": NaN}]',
+        6: '[{"LicenseeName": "\\ud800"}]',
+        7: "[" * 100_000,
+    }
+    payloads = spark.createDataFrame(list(texts.items()), "payload_id bigint, payload string")
+    rows = {(r.payload_id, r.no): r for r in project_installations(feed_elements(payloads)).collect()}
+    assert set(rows) == {(1, 1), (4, 5), (6, 1)}
+    assert (rows[1, 1].kwp, rows[1, 1].licensee_name) == ("1.50", "twice")
+    assert (rows[4, 5].kwp, rows[4, 5].voltage) == ("1e2", '{"a":[1.0,true]}')
+
+
 def test_pager_fallbacks(spark):
     grid = '<table id="ctl00_MasterContentPlaceHolder_RadGrid_ctl00" class="rgMasterTable"><tbody></tbody></table>'
     pages = [

@@ -3,15 +3,18 @@ after a stop and restart. Rows are made up for the test."""
 
 import datetime as dt
 import os
-import time
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from regframe.plans.detail import licence_records
 from regframe.plans.logs import batch_markers, progress
 from regframe.session import fresh_path
 from regframe.sources.csv import read_csv_export, write_csv
+from regframe.sources.snapshot import write_snapshot, write_wide_snapshot
+from regframe.sources.stores import open_store, read_version
 from regframe.sources.tables import DETAIL_PAGES, BATCH_LOGS
 from regframe.sources.workbooks import read_workbooks, write_workbooks
 from regframe.streaming.extract import run_extraction
@@ -96,7 +99,7 @@ def test_progress_stream_matches_batch(spark):
     run_progress(spark, plan, src, table, ckpt, files_per_trigger=1)
     _write_parts(src, "batch_logs", parts, schema)
     run_progress(spark, plan, src, table, ckpt, files_per_trigger=1)
-    streamed = spark.read.parquet(table)
+    streamed = read_version(spark, table)
     batch = progress(plan, batch_markers(spark.read.schema(BATCH_LOGS).parquet(src)))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     assert {r["batch_id"]: r["status"] for r in streamed.collect()} == {"a": "complete", "b": "running", "c": "not started"}
@@ -121,38 +124,82 @@ def _log_parts():
     return t0, parts
 
 
-def test_stall_alerts_by_event_time_survive_a_restart(spark):
-    from regframe.streaming.stalls import ALERTS, run_alerts
+def _alerts_of(spark, parts):
+    """The alerts of log files that arrive one a trigger, with a stop and restart in between."""
+    from regframe.streaming.stalls import run_alerts
 
     schema = pa.schema([("batch_id", pa.string()), ("ts", pa.timestamp("us", tz="UTC")), ("line", pa.string())])
-    t0, parts = _log_parts()
-    base = fresh_path(spark, "stall-test")
-    src, sink, ckpt = f"{base}/logs", f"{base}/alerts", f"{base}/ckpt"
-    # A file stream takes files in modification-time order; files written in quick succession
-    # can share a time, so each part gets its own, in the order the lines were logged.
-    first_time = time.time() - 3600
-
-    def write_new(upto):
-        os.makedirs(src, exist_ok=True)
+    base = fresh_path(spark, "stall-test").removeprefix("file:")
+    for upto in sorted({max(1, len(parts) // 2), len(parts)}):
+        os.makedirs(f"{base}/logs", exist_ok=True)
         for i, rows in enumerate(parts[:upto]):
-            path = os.path.join(src, f"part-{i:03d}.parquet")
-            if not os.path.exists(path):
-                pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
-                os.utime(path, (first_time + 10 * i, first_time + 10 * i))
-
-    write_new(2)
-    run_alerts(spark, src, sink, ckpt, files_per_trigger=1)
-    write_new(4)
-    run_alerts(spark, src, sink, ckpt, files_per_trigger=1)
-    got = sorted(
-        (r["batch_id"], r["stalled_since"], r["alert_at"], r["ok_count"])
-        for r in spark.read.schema(ALERTS).parquet(sink).collect()
-    )
+            if not os.path.exists(f"{base}/logs/part-{i:03d}.parquet"):
+                pq.write_table(pa.Table.from_pylist(rows, schema=schema), f"{base}/logs/part-{i:03d}.parquet")
+        run_alerts(spark, f"{base}/logs", f"{base}/alerts", f"{base}/ckpt", files_per_trigger=1)
+    return sorted(map(tuple, read_version(spark, f"{base}/alerts").collect()))
+
+
+def test_stall_alerts_by_event_time_survive_a_restart(spark):
+    t0, parts = _log_parts()
 
     def ts(seconds):
         return (t0 + dt.timedelta(seconds=seconds)).replace(tzinfo=None)
 
-    assert got == [("a", ts(60), ts(120), 2), ("b", ts(10), ts(70), 1)], got
+    assert _alerts_of(spark, parts) == [("a", ts(60), ts(120), 2), ("b", ts(10), ts(70), 1)]
+
+
+def test_stall_alerts_do_not_depend_on_how_lines_are_cut(spark):
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    draw = random.Random(4)
+    lines, expected = [], []
+    for b in range(3):
+        at, ok, name = 0.0, 0, f"b{b}"
+        lines.append(dict(batch_id=name, ts=t0, line="Starting"))
+        for _ in range(4000):
+            step = draw.choice([1, 5, 30, 59.5, 60]) if draw.random() < 0.995 else 61 + draw.random()
+            if step > 60:
+                expected.append((name, at, at + 60, ok))
+            at, ok = at + step, ok + 1
+            lines.append(dict(batch_id=name, ts=t0 + dt.timedelta(seconds=at), line="  [OK] Record"))
+        lines.append(dict(batch_id=name, ts=t0 + dt.timedelta(seconds=at), line="SCRAPING COMPLETE"))
+        lines.append(dict(batch_id=name, ts=t0 + dt.timedelta(seconds=at + 900), line="  [OK] Saved to file"))
+    got = _alerts_of(spark, [lines])
+    naive = t0.replace(tzinfo=None)
+    assert got == sorted((n, naive + dt.timedelta(seconds=s), naive + dt.timedelta(seconds=e), ok) for n, s, e, ok in expected)
+    assert _alerts_of(spark, [lines[i::4] for i in range(4)]) == got
+    draw.shuffle(lines)
+    assert _alerts_of(spark, [lines[i : i + 4000] for i in range(0, len(lines), 4000)]) == got
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_published_files_land_where_the_path_says(spark, tmp_path, scheme):
+    rows = spark.createDataFrame([(i, f"00{i}") for i in range(7)], "n int, code string")
+    write_snapshot(rows, f"{scheme}{tmp_path}/flat", "flat", "Sheet", stamp="s")
+    cells = rows.selectExpr("n", "map('code', code, concat('only_', n), 'x') AS cells")
+    write_wide_snapshot(cells, f"{scheme}{tmp_path}/wide", "wide", "Sheet", ["n"], stamp="s")
+    for name in ("flat", "wide"):
+        folder = f"{tmp_path}/{name}/snapshot_ts=s"
+        books = read_workbooks(spark, f"{folder}/{name}_xlsx").collect()
+        found = sorted(next(c.value for c in r.cells if c.name == "code") for r in books)
+        assert found == [f"00{i}" for i in range(7)]
+        assert sorted(r.code for r in read_csv_export(spark, f"{folder}/{name}_csv").collect()) == found
+
+
+def test_more_labels_than_a_sheet_has_columns(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("regframe.sources.workbooks.MAX_WIDTH_COLUMNS", 4)
+    rows = spark.range(5).selectExpr("id", "map_from_arrays(transform(sequence(1, 8), i -> concat('l', i)), transform(sequence(1, 8), i -> string(i + id))) AS cells")
+    write_wide_snapshot(rows.coalesce(1), str(tmp_path), "wide", "Sheet", ["id"], stamp="s")
+    cells = {}
+    for r in read_workbooks(spark, f"{tmp_path}/snapshot_ts=s/wide_xlsx").collect():
+        own = {c.name: c.value for c in r.cells}
+        cells.setdefault(int(own.pop("id")), {}).update(own)
+    assert cells == {i: {f"l{k}": str(k + i) for k in range(1, 9)} for i in range(5)}
+    assert len(read_csv_export(spark, f"{tmp_path}/snapshot_ts=s/wide_csv").columns) == 9
+
+
+def test_unknown_stores_are_an_error():
+    with pytest.raises(Exception):
+        open_store("nowhere://host/folder")
 
 
 def test_stream_spreads_pages_only_when_its_source_has_few_files(spark):
