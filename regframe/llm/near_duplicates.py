@@ -5,9 +5,9 @@
 2. Bands of the signature put similar classes into common buckets. The number of bands follows
    from the wanted similarity, so that a pair at the limit is missed less than once in ten
    million.
-3. Only the low ``BITS`` bits of each minimum are kept beyond that. Counting equal ones in the
+3. Of ``KEPT`` minima only the low ``BITS`` bits are kept beyond that. Counting equal ones in the
    packed signatures and correcting for chance collisions estimates a pair's similarity, and
-   pairs far below the limit go.
+   pairs that lie five standard errors below the limit go.
 4. Every other pair is confirmed on the full sets.
 
 A bucket may hold thousands of classes, so its pairs are never listed. First each class is
@@ -34,6 +34,8 @@ from regframe.session import ship_package
 ROWS_IN_BAND = 4
 MISS = 1e-7
 BITS = 2
+#: Minima whose low bits are kept. The estimate's error falls with the root of this number.
+KEPT = 1024
 
 
 def text_shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,10 +50,11 @@ def bands_for(similarity: float) -> int:
 
 def minima(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The least value of each of the hash functions given by ``factors`` over a set."""
-    least = np.full(len(factors), np.iinfo(np.uint64).max, dtype=np.uint64)
-    for at in range(0, len(values), 4096):
-        np.minimum(least, (values[at : at + 4096, None] * factors).min(axis=0), out=least)
-    return least
+    values = (values >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(factors), np.iinfo(np.uint32).max, dtype=np.uint32)
+    for at in range(0, len(values), 256):
+        np.minimum(least, (values[at : at + 256, None] * factors).min(axis=0), out=least)
+    return least.astype(np.uint64)
 
 
 def pack(least: np.ndarray) -> np.ndarray:
@@ -62,7 +65,7 @@ def pack(least: np.ndarray) -> np.ndarray:
     return (low << (np.arange(each, dtype=np.uint64) * np.uint64(BITS))).sum(axis=1, dtype=np.uint64)
 
 
-def similarity_estimate(a: Column, b: Column, minima_kept: int) -> Column:
+def similarity_estimate(a: Column, b: Column) -> Column:
     """Jaccard similarity estimated from two packed signatures, corrected for chance collisions."""
     ones = F.lit(int("01" * 32, 2)).cast("long")
 
@@ -72,17 +75,19 @@ def similarity_estimate(a: Column, b: Column, minima_kept: int) -> Column:
 
     unequal = F.aggregate(F.zip_with(a, b, differing), F.lit(0), lambda s, n: s + n)
     chance = 2.0**-BITS
-    return ((1 - unequal / minima_kept) - chance) / (1 - chance)
+    return ((1 - unequal / KEPT) - chance) / (1 - chance)
 
 
 def sketches(docs: DataFrame, size: int, similarity: float) -> DataFrame:
     """Per document the number of its shingles, a digest of the set, its bands and packed signature."""
     bands = bands_for(similarity)
-    factors = np.random.default_rng(3).integers(1, 2**63, bands * ROWS_IN_BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    in_bands = bands * ROWS_IN_BAND
+    random = np.random.default_rng(3)
+    factors = random.integers(0, 2**31, max(KEPT, in_bands), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    spread = random.integers(0, 2**63, ROWS_IN_BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = np.arange(bands, dtype=np.uint64)
-        spread = factors[:ROWS_IN_BAND]
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 bounds, values = text_shingles(block, size)
@@ -95,8 +100,8 @@ def sketches(docs: DataFrame, size: int, similarity: float) -> DataFrame:
                         continue
                     least = minima(values[a:b], factors)
                     digests.append(hashlib.blake2b(values[a:b].tobytes(), digest_size=16).digest())
-                    keys.append(mix((mix(least).reshape(bands, -1) * spread).sum(axis=1, dtype=np.uint64) + number).view(np.int64))
-                    packed.append(pack(least).view(np.int64))
+                    keys.append(mix((mix(least[:in_bands]).reshape(bands, -1) * spread).sum(axis=1, dtype=np.uint64) + number).view(np.int64))
+                    packed.append(pack(least[:KEPT]).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(block.first, len(block)),
@@ -149,38 +154,37 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     ship_package(docs.sparkSession)
     similarity = percent / 100
-    kept_minima = bands_for(similarity) * ROWS_IN_BAND
     all_sketches = stored(sketches(docs, size, similarity), "sketches")
     with_set = all_sketches.filter(F.col("digest").isNotNull())
     classes = with_set.groupBy("digest").agg(F.min_by(F.struct("doc_id", "bands", "packed"), "doc_id").alias("own")).select("digest", "own.*")
     classes = stored(classes, "shingle-classes")
 
-    members = classes.select("doc_id", "packed", F.explode("bands").alias("band"))
-    centres = members.groupBy("band").agg(
-        F.count(F.lit(1)).alias("n"), F.min_by(F.struct("doc_id", "packed"), F.xxhash64("band", "doc_id")).alias("centre")
-    )
-    shared = stored(members.join(centres.filter("n > 1").drop("n"), "band"), "shared-buckets")
+    members = classes.select("doc_id", F.explode("bands").alias("band"))
+    signatures = classes.select("doc_id", "packed")
+    centres = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min_by("doc_id", F.xxhash64("band", "doc_id")).alias("centre_id"))
+    centres = centres.filter("n > 1").join(signatures.toDF("centre_id", "centre"), "centre_id")
+    near = similarity_estimate(F.col("packed"), F.col("centre")).alias("near")
+    shared = members.join(centres, "band").join(signatures, "doc_id").select("band", "doc_id", "packed", "centre_id", near)
+    shared = stored(shared, "shared-buckets")
 
     chance = 2.0**-BITS
     match = similarity + (1 - similarity) * chance
-    least = similarity - 5 * math.sqrt(match * (1 - match) / kept_minima) / (1 - chance)
-    estimate = similarity_estimate(F.col("packed"), F.col("centre.packed"), kept_minima)
-    first = shared.filter(F.col("doc_id") != F.col("centre.doc_id")).select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"), estimate.alias("near"))
-    first = stored(first.filter(F.col("near") >= least).groupBy("a").agg(F.max_by("b", F.struct("near", "b")).alias("b")), "first-pairs")
+    least = similarity - 5 * math.sqrt(match * (1 - match) / KEPT) / (1 - chance)
+    first = shared.filter((F.col("doc_id") != F.col("centre_id")) & (F.col("near") >= least)).groupBy(F.col("doc_id").alias("a"))
+    first = stored(first.agg(F.max_by("centre_id", F.struct("near", "centre_id")).alias("b")), "first-pairs")
     found = connected_components(confirm(first, docs, size, percent))
 
     component = found.select(F.col("node").alias("doc_id"), "component")
     of_centre = found.select(F.col("node").alias("centre_id"), F.col("component").alias("centre_component"))
     labelled = (
-        shared.select("band", "doc_id", "packed", F.col("centre.doc_id").alias("centre_id"))
-        .join(component, "doc_id", "left")
+        shared.join(component, "doc_id", "left")
         .join(of_centre, "centre_id", "left")
         .select("band", "doc_id", "packed", F.coalesce("component", "doc_id").alias("component"), F.coalesce("centre_component", "centre_id").alias("main"))
     )
     apart = labelled.filter(F.col("component") != F.col("main"))
     apart = apart.select("band", F.col("doc_id").alias("a"), F.col("packed").alias("packed_a"), F.col("component").alias("component_a"))
     rest = apart.join(labelled, "band").filter(
-        (F.col("component") != F.col("component_a")) & (similarity_estimate(F.col("packed"), F.col("packed_a"), kept_minima) >= least)
+        (F.col("component") != F.col("component_a")) & (similarity_estimate(F.col("packed"), F.col("packed_a")) >= least)
     )
     rest = stored(rest.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct(), "other-pairs")
     links = confirm(rest, docs, size, percent).unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
