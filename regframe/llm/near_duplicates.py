@@ -160,11 +160,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     classes = stored(classes, "shingle-classes")
 
     members = classes.select("doc_id", F.explode("bands").alias("band"))
-    signatures = classes.select("doc_id", "packed")
+    signatures = classes.select("doc_id", "bands", "packed")
     centres = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min_by("doc_id", F.xxhash64("band", "doc_id")).alias("centre_id"))
-    centres = centres.filter("n > 1").join(signatures.toDF("centre_id", "centre"), "centre_id")
+    centres = centres.filter("n > 1").join(signatures.select(F.col("doc_id").alias("centre_id"), F.col("packed").alias("centre")), "centre_id")
     near = similarity_estimate(F.col("packed"), F.col("centre")).alias("near")
-    shared = members.join(centres, "band").join(signatures, "doc_id").select("band", "doc_id", "packed", "centre_id", near)
+    shared = members.join(centres, "band").join(signatures, "doc_id").select("band", "doc_id", "bands", "packed", "centre_id", near)
     shared = stored(shared, "shared-buckets")
 
     chance = 2.0**-BITS
@@ -179,14 +179,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     labelled = (
         shared.join(component, "doc_id", "left")
         .join(of_centre, "centre_id", "left")
-        .select("band", "doc_id", "packed", F.coalesce("component", "doc_id").alias("component"), F.coalesce("centre_component", "centre_id").alias("main"))
+        .withColumns({"component": F.coalesce("component", "doc_id"), "main": F.coalesce("centre_component", "centre_id")})
     )
     apart = labelled.filter(F.col("component") != F.col("main"))
-    apart = apart.select("band", F.col("doc_id").alias("a"), F.col("packed").alias("packed_a"), F.col("component").alias("component_a"))
+    apart = apart.select("band", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "bands", "packed", "component")))
+    # A pair counts in the first band that both have, so it is made once however many they share.
     rest = apart.join(labelled, "band").filter(
-        (F.col("component") != F.col("component_a")) & (similarity_estimate(F.col("packed"), F.col("packed_a")) >= least)
+        (F.col("component") != F.col("component_a"))
+        & (similarity_estimate(F.col("packed"), F.col("packed_a")) >= least)
+        & (F.get(F.array_intersect("bands", "bands_a"), F.lit(0)) == F.col("band"))
     )
-    rest = stored(rest.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct(), "other-pairs")
+    rest = stored(rest.select(F.least("doc_id_a", "doc_id").alias("a"), F.greatest("doc_id_a", "doc_id").alias("b")).distinct(), "other-pairs")
     links = confirm(rest, docs, size, percent).unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
     found = connected_components(links)
 
