@@ -1,6 +1,6 @@
 """Capture audits over detail pages and batch plans: gaps, repeats, re-fetches, page ranges,
-coverage and run timing. None of these parse html; they read lineage columns only, so the
-Parquet scan skips the page bodies."""
+coverage and run timing. None of these parse html. Those that count readable captures read it
+to see whether it is empty; the others leave it out of the scan."""
 
 from __future__ import annotations
 

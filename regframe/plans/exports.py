@@ -455,26 +455,24 @@ def missing_record_numbers(spark: SparkSession, folder: str, upper: str | int =
     return missing_numbers(merged, "kind", "_record_number", upper=upper)
 
 
-def backfill(merged: DataFrame, recovered_like: str, first_page: int, last_page: int,
+def backfill(merged: DataFrame, first_page: int, last_page: int,
              out: str | None = None) -> DataFrame:
-    """Append the rows of recovered files (``file_name LIKE recovered_like``) to the other
-    batches, write the combined table sorted by record number, and report per kind the
-    duplicates, gaps and whether the page range is complete. The report never blocks the write."""
+    """Write the merged batches, recovered files among them, sorted by record number, and report
+    per kind the duplicates, gaps and whether the recovered page range is complete. The report
+    never blocks the write. The merged table is stored first, since a range sort reads its input twice."""
     from regframe.operators.reconcile import backfill_stats
     from regframe.session import fresh_path
+    from regframe.sources.snapshot import stage
 
-    recovered = F.col("file_name").like(recovered_like)
-    combined = merged.where(~recovered).unionByName(merged.where(recovered))
     path = out or fresh_path(merged.sparkSession, "backfilled_exports")
-    combined.orderBy("kind", F.asc_nulls_last("_record_number"), "file_name", "row_no").write.parquet(path)
+    stage(merged, "merged-exports").orderBy("kind", F.asc_nulls_last("_record_number"), "file_name", "row_no").write.parquet(path)
     stored = merged.sparkSession.read.parquet(path)
     return backfill_stats(stored, "kind", "_record_number", first_page, last_page)
 
 
-def backfill_report(spark: SparkSession, folder: str, recovered_like: str = "%_34_to_34_%",
-                    first_page: int = 34, last_page: int = 34) -> DataFrame:
+def backfill_report(spark: SparkSession, folder: str, first_page: int = 34, last_page: int = 34) -> DataFrame:
     """Backfill the recaptured page-34 batch into the merged exports and report per kind."""
-    return backfill(merge_batch_exports(spark, folder), recovered_like, first_page, last_page)
+    return backfill(merge_batch_exports(spark, folder), first_page, last_page)
 
 
 def latest_rows(rows: DataFrame, file_name: str | None = None) -> DataFrame:

@@ -31,6 +31,9 @@ SCHEMAS = {
 }
 
 
+BYTES_PER_TRIGGER = 64 * 2**30
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` inside ``folder`` (a Parquet file or folder of files)."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -63,11 +66,17 @@ def source_file_count(spark: SparkSession, path: str) -> int:
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over a table's Parquet files, with a declared schema."""
+    """A file stream over a table's Parquet files, with a declared schema.
+
+    A trigger takes ``files_per_trigger`` files, or else files of about ``BYTES_PER_TRIGGER``, so a
+    stop in a long backlog costs one such part and not the whole.
+    """
     folder, name = stream_source(spark, path)
     reader = spark.readStream.schema(schema)
     if name:
         reader = reader.option("pathGlobFilter", name)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     return reader.parquet(folder)

@@ -85,3 +85,12 @@ class RecordSpec:
             extra=self.extra,
             patterns=self.patterns,
         )
+
+    def for_counting(self) -> "RecordSpec":
+        """The same layout with only those grid columns that decide whether a row is kept."""
+
+        def deciding(grid):
+            names = {*grid.keep_any, getattr(grid, "drop_continuation", None)}
+            return replace(grid, fields=tuple(f for f in grid.fields if f[0] in names))
+
+        return replace(self, keyed=tuple(map(deciding, self.keyed)), positional=tuple(map(deciding, self.positional)))
