@@ -120,9 +120,7 @@ def with_family_slots(df: DataFrame, prefix: str, out: str, cells: str = "cells"
 
 def base_cells(cells: Column | str, drop_prefixes: tuple[str, ...]) -> Column:
     """The row's cells whose labels belong to none of the given child families."""
-    alt = "|".join(_quote(p) for p in drop_prefixes)
-    pattern = f"^({alt})_[0-9]+_"
-    return F.map_filter(_col(cells), lambda k, v: ~k.rlike(pattern))
+    return F.map_filter(_col(cells), lambda k, v: ~F.greatest(*(k.startswith(p + "_") for p in drop_prefixes), F.lit(False)))
 
 
 def unpivot_family(
@@ -195,5 +193,7 @@ def label_order(label: str):
     return (0, 0, label)
 
 
-def _quote(text: str) -> str:
-    return "\\Q" + text + "\\E"
+def placed_after(labels: list[str], anchor: str, new: list[str]) -> list[str]:
+    """``labels`` with the ``new`` ones right after ``anchor``, or at the end where it is missing."""
+    at = labels.index(anchor) + 1 if anchor in labels else len(labels)
+    return labels[:at] + new + labels[at:]

@@ -1,41 +1,59 @@
 """Capture audits over detail pages and batch plans: gaps, repeats, re-fetches, page ranges,
-coverage and run timing. None of these parse html. Those that count readable captures read it
-to see whether it is empty; the others leave it out of the scan."""
+coverage and run timing. None of these parse html. Those that count readable captures read the
+capture index, which the first of them stores."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regframe import presets
 from regframe.operators.extract import record_number
 from regframe.operators.reconcile import missing_numbers
-from regframe.sources.tables import read_table
+from regframe.session import work_dir
+from regframe.sources.stores import read_version, write_version
+from regframe.sources.tables import read_table, table_path
 
 POSITION = ["licence_kind", "_page_number", "_row_on_page"]
 KINDS = ("production", "distribution")
 
 
-def readable(html: str = "html"):
-    """A capture with html that is neither null nor empty."""
-    return F.col(html).isNotNull() & (F.length(html) > 0)
+def capture_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every detail capture without its page: position, time and whether it is ``readable``, that is,
+    has html that is neither null nor empty.
+
+    Finding that out reads all pages, so the index is stored in the work folder, under a name made
+    from the path, size and time of each file of the table. A changed table gets a new index.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(folder, "detail_pages"))
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    index = f"{work_dir(spark)}/capture-index-{files.agg(F.sum(each)).first()[0]}"
+    try:
+        return read_version(spark, index)
+    except FileNotFoundError:
+        readable = F.coalesce(F.length("html") > 0, F.lit(False)).alias("readable")
+        pages = read_table(spark, folder, "detail_pages").select("capture_id", *POSITION, "captured_at", readable)
+        write_version(pages, index, time.time_ns())
+        return read_version(spark, index)
 
 
 def capture_missing_records(spark: SparkSession, folder: str) -> DataFrame:
     """Record numbers in 1..N (N the largest of the kind) that no readable capture holds."""
-    pages = read_table(spark, folder, "detail_pages").where(readable())
+    pages = capture_index(spark, folder).where("readable")
     records = pages.select("licence_kind", record_number())
     return missing_numbers(records, "licence_kind", "_record_number", upper="max")
 
 
 def capture_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Listing positions captured more than once, with how many of the captures are readable."""
-    pages = read_table(spark, folder, "detail_pages")
+    pages = capture_index(spark, folder)
     return (
         pages.groupBy(*POSITION)
         .agg(
             (F.count(F.lit(1)) - 1).alias("extra"),
-            F.count_if(readable()).alias("readable"),
+            F.count_if("readable").alias("readable"),
         )
         .where(F.col("extra") > 0)
         .select(*POSITION, F.col("extra").cast("long"), F.col("readable").cast("long"))
@@ -45,7 +63,7 @@ def capture_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def latest_captures(pages: DataFrame) -> DataFrame:
     """Per listing position, the newest readable capture (ties by greatest id), and the number
     of captures of the position. One aggregation: the newest is a ``max`` over a struct."""
-    newest = F.max(F.when(readable(), F.struct("captured_at", "capture_id")))
+    newest = F.max(F.when(F.col("readable"), F.struct("captured_at", "capture_id")))
     out = pages.groupBy(*POSITION).agg(newest.alias("_n"), F.count(F.lit(1)).alias("captures"))
     return out.where(F.col("_n").isNotNull()).select(
         *POSITION,
@@ -57,8 +75,7 @@ def latest_captures(pages: DataFrame) -> DataFrame:
 
 def record_refetch_latest(spark: SparkSession, folder: str) -> DataFrame:
     """One capture per listing position: the latest readable one."""
-    pages = read_table(spark, folder, "detail_pages").select(*POSITION, "capture_id", "captured_at", "html")
-    return latest_captures(pages)
+    return latest_captures(capture_index(spark, folder))
 
 
 def page_range(pages: DataFrame, kind: str, first: int, last: int | None = None) -> DataFrame:
@@ -69,9 +86,9 @@ def page_range(pages: DataFrame, kind: str, first: int, last: int | None = None)
 
 def select_page_range(spark: SparkSession, folder: str, kind: str = "production", first: int = 34,
                       last: int | None = None) -> DataFrame:
-    """Detail captures of a page range, here the stuck production page 34 by default."""
-    pages = read_table(spark, folder, "detail_pages")
-    return page_range(pages, kind, first, last).select("capture_id", *POSITION)
+    """Detail captures of a page range with all their columns, for a batch run or a re-scrape; by
+    default the stuck production page 34."""
+    return page_range(read_table(spark, folder, "detail_pages"), kind, first, last)
 
 
 def limit_pages(spark: SparkSession, folder: str, max_pages: int | None = 3,
@@ -114,7 +131,7 @@ def plan_pages(plan: DataFrame) -> DataFrame:
 def captured_per_page(pages: DataFrame) -> DataFrame:
     """Distinct readable rows per (kind, page)."""
     return (
-        pages.where(readable())
+        pages.where("readable")
         .groupBy("licence_kind", F.col("_page_number").alias("page"))
         .agg(F.count_distinct("_row_on_page").alias("captured"))
     )
@@ -123,7 +140,7 @@ def captured_per_page(pages: DataFrame) -> DataFrame:
 def pages_to_recover(spark: SparkSession, folder: str) -> DataFrame:
     """Planned pages whose readable captures hold fewer distinct rows than expected."""
     planned = plan_pages(read_table(spark, folder, "batch_plan"))
-    got = captured_per_page(read_table(spark, folder, "detail_pages"))
+    got = captured_per_page(capture_index(spark, folder))
     joined = planned.join(got, ["licence_kind", "page"], "left")
     captured = F.coalesce(F.col("captured"), F.lit(0)).cast("long")
     return joined.where(captured < F.col("expected")).select(
@@ -134,7 +151,7 @@ def pages_to_recover(spark: SparkSession, folder: str) -> DataFrame:
 def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per planned batch and overall: pages full and short, records present and missing."""
     planned = plan_pages(read_table(spark, folder, "batch_plan"))
-    got = captured_per_page(read_table(spark, folder, "detail_pages"))
+    got = captured_per_page(capture_index(spark, folder))
     joined = planned.join(got, ["licence_kind", "page"], "left").withColumn(
         "present", F.coalesce(F.col("captured"), F.lit(0))
     )
@@ -215,7 +232,7 @@ FROM detail_pages GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE {_READABLE}) >
 """
 
 SELECT_PAGE_RANGE_SQL = """
-SELECT capture_id, licence_kind, _page_number, _row_on_page FROM detail_pages
+SELECT capture_id, licence_kind, _page_number, _row_on_page, _worker_id, captured_at, html FROM detail_pages
 WHERE licence_kind = 'production' AND _page_number BETWEEN 34 AND 34
 """
 

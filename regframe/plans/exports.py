@@ -18,6 +18,7 @@ from regframe.operators.order import store_ranked, with_one_row
 from regframe.session import fresh_path
 from regframe.sources.snapshot import stage, write_snapshot, write_wide_snapshot
 from regframe.sources.tables import read_table
+from regframe.sources.workbooks import read_workbooks
 
 P = presets.FAMILY_PREFIXES
 MACHINE_NAME = "รายการเครื่องจักร"
@@ -25,6 +26,8 @@ MACHINE_CAPACITY = "ขนาดพิกัด_Rated_Capacity"
 USER_CONTRACT = "ชื่อ_เลขที่สัญญา"
 USER_NAME = "ชื่อคู่สัญญาผู้ใช้ไฟฟ้า"
 USER_TYPE = "ประเภทผู้ใช้ไฟฟ้า"
+CAPACITY_NUMBER_LABEL = "เครื่องจักร_ขนาดพิกัด_ตัวเลข"
+CAPACITY_UNIT_LABEL = "เครื่องจักร_ขนาดพิกัด_หน่วย"
 COST_SUPPLIER = "รับซื้อไฟฟ้าจาก"
 COST_VOLTAGE = "ที่แรงดัน_kV"
 COST_PRICE = "ราคารับซื้อไฟฟ้าเฉลี่ย_บาท_หน่วย"
@@ -53,10 +56,9 @@ def publish_merged_exports(spark: SparkSession, folder: str, out: str | None = N
 
 
 def machines_from(merged: DataFrame) -> DataFrame:
-    """Machine slots with a machine name, numbered by their slot in the wide table."""
-    base = reshape.base_cells(
-        "cells", (P["plans"], P["processes"], P["machines"], P["users"], P["costs"])
-    )
+    """Machine slots with a machine name, numbered by their slot in the wide table. ``base`` has the
+    row's other columns, those of users and costs included, but no plans and processes."""
+    base = reshape.base_cells("cells", (P["plans"], P["processes"], P["machines"]))
     with_base = merged.withColumn("base", base)
     return reshape.unpivot_family(
         with_base,
@@ -79,6 +81,36 @@ def machines_long(spark: SparkSession, folder: str, out: str | None = None) -> D
     return stored
 
 
+def exports_in_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all workbook files under ``path``, merged by column label. A file's snapshot time
+    is the stamp in its name, null where the name has none."""
+    stamp = F.nullif(F.regexp_extract("file", r"_([0-9]{8}_[0-9]{6})\.xlsx$", 1), F.lit(""))
+    rows = read_workbooks(spark, path).select(
+        F.col("file").alias("file_name"), "row_no", F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmss")).alias("snapshot_ts"), "cells"
+    )
+    return reshape.merged_exports(rows)
+
+
+def machine_table(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """One row per named machine in the exported workbook files under ``path``, its rated capacity
+    also as number and unit. Published as CSV and workbook, where those two columns stand right
+    after the capacity."""
+    machines = machines_from(exports_in_workbooks(spark, path))
+    capacity_label = f"{P['machines']}_{MACHINE_CAPACITY}"
+    capacity = F.col("fields")[capacity_label]
+    both = machines.select("*", quantity_number(capacity).alias("capacity_number"), quantity_unit(capacity).alias("capacity_unit"))
+    stored = stage(both, "machine_table")
+    keys = ["file_name", "row_no", "_record_number", "machine_no"]
+    given = stored.select(F.map_concat("base", "fields").alias("cells"))
+    labels = [x for x in reshape.distinct_labels(given) if x not in keys]
+    labels = reshape.placed_after(labels, capacity_label, [CAPACITY_NUMBER_LABEL, CAPACITY_UNIT_LABEL])
+    split = F.create_map(F.lit(CAPACITY_NUMBER_LABEL), F.col("capacity_number").cast("string"), F.lit(CAPACITY_UNIT_LABEL), "capacity_unit")
+    wide = stored.select(*keys, F.map_concat("base", "fields", split).alias("cells"))
+    write_wide_snapshot(wide, out or fresh_path(spark, "machine_table_snapshot"), "machines", presets.SHEET_MACHINES, keys, labels,
+                        order=["file_name", "row_no", "machine_no"], staged=True)
+    return stored
+
+
 def users_from(merged: DataFrame) -> DataFrame:
     """Electricity-user slots of distribution rows with any of the nine user values present."""
     dist = merged.where(F.col("kind") == "distribution")
@@ -664,7 +696,7 @@ FROM (
 """
 
 _PLAN_SLOTS = _slots(P["plans"], "plan_cells")
-_FAMILY_LABEL = "^(" + "|".join(P[f] for f in ("plans", "processes", "machines", "users", "costs")) + ")_[0-9]+_"
+_PRODUCTION_LABEL = "^(" + "|".join(P[f] for f in ("plans", "processes", "machines")) + ")_"
 
 MERGE_BATCH_EXPORTS_SQL = f"""
 WITH {_EXPORTS}
@@ -688,7 +720,7 @@ WITH {_EXPORTS},
 {_MACHINE_SLOTS},
 base AS (
   SELECT file_name, row_no, map_from_entries(list(struct_pack(k := c.name, v := c.value))) AS base
-  FROM cells WHERE NOT regexp_matches(c.name, '{_FAMILY_LABEL}')
+  FROM cells WHERE NOT regexp_matches(c.name, '{_PRODUCTION_LABEL}')
   GROUP BY 1, 2
 ),
 m AS (

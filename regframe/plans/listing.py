@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from regframe import presets
 from regframe.functions.text import clean_text, to_number
 from regframe.operators.extract import record_number, spread
+from regframe.plans.audits import capture_index
 from regframe.sources.tables import read_table
 
 LISTING_TYPE = T.StructType(
@@ -159,10 +160,7 @@ def listing_detail_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Listed positions never captured, and captured positions never listed."""
     key = ["licence_kind", "_page_number", "_row_on_page"]
     listed = entries_of(read_table(spark, folder, "listing_pages")).select(*key).distinct()
-    pages = read_table(spark, folder, "detail_pages")
-    captured = (
-        pages.where(F.col("html").isNotNull() & (F.length("html") > 0)).select(*key).distinct()
-    )
+    captured = capture_index(spark, folder).where("readable").select(*key).distinct()
     both = listed.withColumn("_l", F.lit(True)).join(captured.withColumn("_c", F.lit(True)), key, "full")
     side = F.when(F.col("_c").isNull(), "not_captured").when(F.col("_l").isNull(), "not_listed")
     return both.where(side.isNotNull()).select(*key, side.alias("side"))

@@ -193,6 +193,27 @@ LICENCE_TYPE_LABEL = "ประเภทใบอนุญาต"
 LICENCE_NO_LABEL = "เลขทะเบียนใบอนุญาต"
 LICENSEE_NAME_LABEL = "ชื่อผู้รับใบอนุญาต"
 
+# Export labels of the scalar fields that have one; the others keep their fragment.
+SCALAR_LABELS = {
+    "LicenseTypeName": LICENCE_TYPE_LABEL,
+    "lblLicensesNo_1": LICENCE_NO_LABEL,
+    "lblLicensing_Age_1": "อายุใบอนุญาต_ปี",
+    "lblLicensing_Start_DT_1": "วันที่ออกใบอนุญาต",
+    "Licensing_Exp_DT_1": "วันที่สิ้นสุดใบอนุญาต",
+    "LicenseeName": LICENSEE_NAME_LABEL,
+    "RowID_EL_M_LicenseeType": "สถานภาพทางกฎหมาย",
+    "TaxID": "เลขทะเบียนนิติบุคคล",
+    "Licensee_Address": "ที่อยู่ผู้รับใบอนุญาต",
+    "L_TelNo": "โทรศัพท์",
+    "PowerPlantName": "ชื่อสถานประกอบกิจการ",
+    "Licensee_Address_PowerPlant": "ที่ตั้งสถานประกอบกิจการ",
+    "GenPower_MW": "กำลังผลิต_MW",
+    "GenPower_kVA": "กำลังผลิต_kVA",
+    "PeakGen_KW": "กำลังผลิตสูงสุด_kW",
+    "SCODDate": "SCOD",
+    "CODDate": "COD",
+}
+
 # Sheet names of published workbooks.
 SHEET_PRODUCTION = "Production Licenses"
 SHEET_DISTRIBUTION = "Distribution Licenses"

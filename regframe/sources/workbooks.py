@@ -110,10 +110,10 @@ def _cell(ref: str, value) -> str:
     if isinstance(value, (int, float)) and value == value and value not in (float("inf"), float("-inf")):
         return f'<c r="{ref}"><v>{value!r}</v></c>'
     text = _ILLEGAL_XML.sub("", str(value))
-    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(text)}</t></is></c>'
+    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(text, {chr(13): "&#13;"})}</t></is></c>'
 
 
-class _SheetWriter:
+class SheetWriter:
     """One workbook shard. Rows go to a side file first so that column widths measured over
     the shard (header and values, ``min(longest + 2, 50)``) can precede them in the sheet."""
 
@@ -131,8 +131,8 @@ class _SheetWriter:
         self.rows = 0
         self._row(header)
 
-    def _row(self, values) -> None:
-        n = self.rows + 1
+    def _row(self, values, number: int | None = None) -> None:
+        n = number or self.rows + 1
         cells = []
         for i, v in enumerate(values):
             if v is None:
@@ -144,8 +144,9 @@ class _SheetWriter:
         self.out.write(f'<row r="{n}">{"".join(cells)}</row>')
         self.rows += 1
 
-    def add(self, values) -> None:
-        self._row(values)
+    def add(self, values, number: int | None = None) -> None:
+        """Append a row, at sheet row ``number`` or else right below the one before."""
+        self._row(values, number)
 
     def close(self) -> int:
         widths = self.fixed or [min(w + self.pad, self.cap) for w in self.longest]
@@ -207,7 +208,7 @@ def write_workbooks(df: DataFrame, path: str, sheet: str, prefix: str = "part",
                     if writer is not None:
                         done.append((writer.final_path, writer.close()))
                     name = f"{prefix}-{part:05d}-{shard:03d}.xlsx"
-                    writer = _SheetWriter(os.path.join(folder, name), sheet, header, width_list, attempt)
+                    writer = SheetWriter(os.path.join(folder, name), sheet, header, width_list, attempt)
                     shard += 1
                 writer.add([col[r] for col in columns])
         if writer is not None:
@@ -299,7 +300,7 @@ def write_wide_files(df: DataFrame, folder: str, name: str, sheet: str, keys: li
                     close_books()
                     path = f"{base}/{name}_xlsx/{name}-{part:05d}-{shard:03d}"
                     names = [f"{path}{f'-{k:03d}' * (len(spans) > 1)}.xlsx" for k in range(len(spans))]
-                    books = [_SheetWriter(n, sheet, header[: len(keys)] + header[s], None, attempt) for n, s in zip(names, spans)]
+                    books = [SheetWriter(n, sheet, header[: len(keys)] + header[s], None, attempt) for n, s in zip(names, spans)]
                     shard += 1
                 for book, span in zip(books, spans):
                     book.add(values[: len(keys)] + values[span])

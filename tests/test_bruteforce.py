@@ -109,8 +109,8 @@ def _slots(cells, prefix):
     return slots
 
 
-def _in_family(label):
-    return any(re.match(re.escape(p) + r"_[0-9]+_", label) for p in P.values())
+def _of_production(label):
+    return label.startswith(tuple(P[f] + "_" for f in ("plans", "processes", "machines")))
 
 
 def _present(v):
@@ -136,7 +136,7 @@ def test_plans_long(spark, folder):
 def test_machines_long(spark, folder):
     expected = []
     for r in _merged(folder):
-        base = {k: v for k, v in r["cells"].items() if not _in_family(k)}
+        base = {k: v for k, v in r["cells"].items() if not _of_production(k)}
         for i, f in _slots(r["cells"], P["machines"]).items():
             if f.get("รายการเครื่องจักร") is not None:
                 named = {P["machines"] + "_" + k: v for k, v in f.items()}
