@@ -18,8 +18,8 @@ def _key(line: Column) -> Column:
     return F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("length"))
 
 
-def boilerplate_lines(docs: DataFrame, host: Column, ratio: float, min_pages: int) -> DataFrame:
-    """Per ``host``, the keys of lines that more than ``ratio`` of its pages hold.
+def boilerplate_lines(docs: DataFrame, host: Column, ratio: float) -> DataFrame:
+    """Per ``host``, the keys of lines that two pages and more than ``ratio`` of its pages hold.
 
     A line counts once a page. A host has at most its mean number of lines a page divided by
     ``ratio`` such lines, so the list of each stays short however many pages there are.
@@ -27,23 +27,21 @@ def boilerplate_lines(docs: DataFrame, host: Column, ratio: float, min_pages: in
     lines = F.filter(F.array_distinct(F.transform(F.split("text", "\n"), _key)), lambda k: k["length"] > 0)
     pages = docs.groupBy(host.alias("host")).agg(F.count(F.lit(1)).alias("host_pages"))
     counts = docs.select(host.alias("host"), F.explode(lines).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("pages"))
-    frequent = counts.filter(F.col("pages") >= min_pages).join(pages, "host").filter(F.col("pages") > ratio * F.col("host_pages"))
+    frequent = counts.filter(F.col("pages") > 1).join(pages, "host").filter(F.col("pages") > ratio * F.col("host_pages"))
     return frequent.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_boilerplate(
-    docs: DataFrame, host_col: str = "source", ratio: float = 0.02, min_pages: int = 10, most_lost: float = 0.5
-) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, host_col: str = "source", ratio: float = 0.02, most_lost: float = 0.5) -> DataFrame:
     """All columns of ``docs`` with boilerplate lines taken out of ``text``, and ``n_removed``, the
     number of lines taken out.
 
-    A line goes if at least ``min_pages`` pages and more than ``ratio`` of all pages of the
-    host hold it. A page that would lose over ``most_lost`` of its characters is a copy of other
+    A line goes if more than ``ratio`` of all pages of the host hold it. On a host so small that
+    one page is more than that, it takes two. A page that would lose over ``most_lost`` of its characters is a copy of other
     pages rather than a page with boilerplate, and stays whole. A null host is the host with
     the empty name. A null text stays null.
     """
     host = F.coalesce(F.col(host_col), F.lit(""))
-    found = stored(boilerplate_lines(docs.select(host_col, "text"), host, ratio, min_pages), "boilerplate")
+    found = stored(boilerplate_lines(docs.select(host_col, "text"), host, ratio), "boilerplate")
     found = found.select(F.col("host").alias("_host"), F.col("lines").alias("_lines"))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains(F.col("_lines"), _key(line)))

@@ -5,7 +5,7 @@ from regframe.llm.boilerplate import drop_boilerplate
 SCHEMA = "doc_id bigint, text string, source string, n_removed string, host string"
 
 
-def plain(rows, ratio, least, most_lost):
+def plain(rows, ratio, most_lost):
     pages, counts = {}, {}
     for _, text, source in rows:
         host = source or ""
@@ -15,7 +15,7 @@ def plain(rows, ratio, least, most_lost):
     out = {}
     for doc, text, source in rows:
         host, lines = source or "", (text or "").split("\n")
-        kept = [x for x in lines if not (counts.get((host, x.strip(" ")), 0) >= least and counts[host, x.strip(" ")] > ratio * pages[host])]
+        kept = [x for x in lines if not (counts.get((host, x.strip(" ")), 0) > 1 and counts[host, x.strip(" ")] > ratio * pages[host])]
         new = "\n".join(kept)
         out[doc] = (new, len(lines) - len(kept)) if text is not None and len(new) >= (1 - most_lost) * len(text) else (text, 0)
     return out
@@ -30,7 +30,18 @@ def test_matches_a_plain_count(spark):
         rows.append((i, text, source))
     rows += [(60, None, "a"), (61, "", "a"), (62, "Menu | Home\nAll rights", "a"), (63, "x" * 50_000, "b"), (64, "x" * 50_000, "b")]
     docs = spark.createDataFrame([(*r, "clash", "clash") for r in rows], SCHEMA)
-    got = drop_boilerplate(docs, ratio=0.3, min_pages=3)
+    got = drop_boilerplate(docs, ratio=0.3)
     assert got.columns == ["doc_id", "text", "source", "host", "n_removed"]
-    assert {r.doc_id: (r.text, r.n_removed) for r in got.collect()} == plain(rows, 0.3, 3, 0.5)
+    assert {r.doc_id: (r.text, r.n_removed) for r in got.collect()} == plain(rows, 0.3, 0.5)
     assert drop_boilerplate(docs.limit(0)).collect() == []
+
+
+def test_the_share_of_pages_decides_on_hosts_of_any_size(spark):
+    rows = []
+    for pages in (1, 4, 50, 600):  # made-up hosts with a menu on every page and a notice on one of 25
+        for i in range(pages):
+            notice = "Closed on Monday\n" if i % 25 == 1 else ""
+            rows.append((len(rows), f"Menu\n{notice}page {i} tells a story of its own, and at some length", str(pages)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = {r.doc_id: r.text.split("\n") for r in drop_boilerplate(docs).collect()}
+    assert {i: len(lines) for i, lines in got.items() if len(lines) > 1} == {0: 2, 2: 2}
