@@ -21,24 +21,26 @@ def _key(line: Column) -> Column:
 def boilerplate_lines(docs: DataFrame, host: Column, ratio: float) -> DataFrame:
     """Per ``host``, the keys of lines that two pages and more than ``ratio`` of its pages hold.
 
-    A line counts once a page. A host has at most its mean number of lines a page divided by
+    Pages with the same text count as one, so that copies don't make content look frequent, and
+    a line counts once a page. A host has at most its mean number of lines a page divided by
     ``ratio`` such lines, so the list of each stays short however many pages there are.
     """
+    page = F.struct(F.xxhash64("text").alias("hash"), F.length("text").alias("length")).alias("page")
     lines = F.filter(F.array_distinct(F.transform(F.split("text", "\n"), _key)), lambda k: k["length"] > 0)
-    pages = docs.groupBy(host.alias("host")).agg(F.count(F.lit(1)).alias("host_pages"))
-    counts = docs.select(host.alias("host"), F.explode(lines).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("pages"))
+    own = docs.filter(F.col("text").isNotNull()).select(host.alias("host"), page, lines.alias("lines"))
+    pages = own.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
+    counts = own.select("host", "page", F.explode("lines").alias("line")).distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("pages"))
     frequent = counts.filter(F.col("pages") > 1).join(pages, "host").filter(F.col("pages") > ratio * F.col("host_pages"))
     return frequent.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_boilerplate(docs: DataFrame, host_col: str = "source", ratio: float = 0.02, most_lost: float = 0.5) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, host_col: str = "source", ratio: float = 0.02) -> DataFrame:
     """All columns of ``docs`` with boilerplate lines taken out of ``text``, and ``n_removed``, the
     number of lines taken out.
 
-    A line goes if more than ``ratio`` of all pages of the host hold it. On a host so small that
-    one page is more than that, it takes two. A page that would lose over ``most_lost`` of its characters is a copy of other
-    pages rather than a page with boilerplate, and stays whole. A null host is the host with
-    the empty name. A null text stays null.
+    A line goes from every page if more than ``ratio`` of the host's different pages hold it. On a
+    host so small that one page is more than that, it takes two. A page of nothing else is left
+    empty. A null host is the host with the empty name. A null text stays null and is no page.
     """
     host = F.coalesce(F.col(host_col), F.lit(""))
     found = stored(boilerplate_lines(docs.select(host_col, "text"), host, ratio), "boilerplate")
@@ -47,12 +49,9 @@ def drop_boilerplate(docs: DataFrame, host_col: str = "source", ratio: float = 0
     kept = F.filter(lines, lambda line: ~F.array_contains(F.col("_lines"), _key(line)))
     joined = docs.join(found, host == F.col("_host"), "left")
     joined = joined.withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept))
-    text = F.array_join("_kept", "\n")
-    fits = F.length(text) >= (1 - most_lost) * F.length("text")
-    joined = joined.withColumn("_text", F.when(fits, text))
     return joined.select(
-        *(F.coalesce("_text", "text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_removed"),
-        F.when(F.col("_text").isNotNull(), F.size(lines) - F.size("_kept")).otherwise(0).alias("n_removed"),
+        *(F.coalesce(F.array_join("_kept", "\n"), "text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_removed"),
+        F.when(F.col("_kept").isNotNull(), F.size(lines) - F.size("_kept")).otherwise(0).alias("n_removed"),
     )
 
 

@@ -5,19 +5,17 @@ from regframe.llm.boilerplate import drop_boilerplate
 SCHEMA = "doc_id bigint, text string, source string, n_removed string, host string"
 
 
-def plain(rows, ratio, most_lost):
+def plain(rows, ratio):
     pages, counts = {}, {}
-    for _, text, source in rows:
-        host = source or ""
+    for text, host in {(text, source or "") for _, text, source in rows if text is not None}:
         pages[host] = pages.get(host, 0) + 1
-        for line in {x.strip(" ") for x in (text or "").split("\n")} - {""}:
+        for line in {x.strip(" ") for x in text.split("\n")} - {""}:
             counts[host, line] = counts.get((host, line), 0) + 1
     out = {}
     for doc, text, source in rows:
         host, lines = source or "", (text or "").split("\n")
         kept = [x for x in lines if not (counts.get((host, x.strip(" ")), 0) > 1 and counts[host, x.strip(" ")] > ratio * pages[host])]
-        new = "\n".join(kept)
-        out[doc] = (new, len(lines) - len(kept)) if text is not None and len(new) >= (1 - most_lost) * len(text) else (text, 0)
+        out[doc] = (text, 0) if text is None else ("\n".join(kept), len(lines) - len(kept))
     return out
 
 
@@ -32,7 +30,7 @@ def test_matches_a_plain_count(spark):
     docs = spark.createDataFrame([(*r, "clash", "clash") for r in rows], SCHEMA)
     got = drop_boilerplate(docs, ratio=0.3)
     assert got.columns == ["doc_id", "text", "source", "host", "n_removed"]
-    assert {r.doc_id: (r.text, r.n_removed) for r in got.collect()} == plain(rows, 0.3, 0.5)
+    assert {r.doc_id: (r.text, r.n_removed) for r in got.collect()} == plain(rows, 0.3)
     assert drop_boilerplate(docs.limit(0)).collect() == []
 
 
@@ -45,3 +43,11 @@ def test_the_share_of_pages_decides_on_hosts_of_any_size(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
     got = {r.doc_id: r.text.split("\n") for r in drop_boilerplate(docs).collect()}
     assert {i: len(lines) for i, lines in got.items() if len(lines) > 1} == {0: 2, 2: 2}
+
+
+def test_short_pages_lose_their_menu_and_copies_keep_their_content(spark):
+    menu = "Home | News | Contact | Imprint | Privacy"
+    rows = [(i, f"{menu}\nstory {i}", "a") for i in range(20)] + [(i, f"{menu}\nthe same story", "a") for i in range(20, 40)]
+    docs = spark.createDataFrame([*rows, (40, menu, "a")], "doc_id bigint, text string, source string")
+    expected = {i: text.removeprefix(menu).strip() for i, text, _ in [*rows, (40, menu, "a")]}
+    assert {r.doc_id: r.text for r in drop_boilerplate(docs).collect()} == expected
