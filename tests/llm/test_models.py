@@ -40,6 +40,26 @@ def test_languages_of_held_out_documents(tables):
     assert {r.doc_id for r in rows} - {r.doc_id for r in kept.select("doc_id").collect()} == {r.doc_id for r in rows if r.rejected}
 
 
+#: The same sentences in languages that no document of the tables has, and words of random letters.
+UNKNOWN = [
+    "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+    "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+    " ".join("".join(w) for w in np.random.default_rng(3).choice(list("abcdefghijklmnopqrstuvwxyz"), size=(500, 6))),
+]
+
+
+def test_texts_in_no_learned_language_are_rejected_and_short_ones_kept(spark, tables):
+    docs, _ = tables
+    own = docs.filter(held_out() & F.col("lang").isNotNull())
+    short = own.selectExpr("doc_id + 20000 AS doc_id", "substring_index(text, '.', 1) AS text").filter("length(text) BETWEEN 15 AND 60")
+    odd = spark.createDataFrame(list(enumerate(UNKNOWN, 30_000)), "doc_id bigint, text string")
+    found = language.identify_languages(own.select("doc_id", "text").unionByName(short).unionByName(odd), language.fit_languages(docs)).collect()
+    assert all(r.rejected for r in found if r.doc_id >= 30_000)
+    for low, high in ((0, 20_000), (20_000, 30_000)):
+        kept = [not r.rejected for r in found if low <= r.doc_id < high]
+        assert len(kept) > 100 and np.mean(kept) > 0.99
+
+
 def test_quality_of_held_out_documents(tables):
     docs, labels = tables
     scores = quality.score_quality(docs, quality.fit_quality(docs, labels))
