@@ -4,7 +4,8 @@ Vectors get one more component that makes all lengths equal, so that the largest
 is the smallest distance. Each curve is a Hilbert ordering of another random projection to a
 few dimensions, shifted by a random offset. The ordering is cut into ``windows`` ranges with
 about as many vectors each. A query meets all vectors of its own range and the two beside it,
-on every curve, and the best of all are ranked by their exact inner products.
+on every curve, and the best of all are ranked by their exact inner products. In a table so
+small that these ranges could hold too few, a query meets all vectors.
 
 Neighbourhoods are a share of all vectors and not a fixed number: in vectors that spread evenly
 over many dimensions, near ones aren't close on any curve, and narrower windows lose them.
@@ -92,6 +93,8 @@ def nearest_vectors(
     common = lengths.orderBy(F.desc("n"), "width").first()
     width, n, longest = common or (1, 1, 1.0)
     rows = rows.filter(F.size("embedding") == width)
+    if n < 2 * windows * (count + 1):
+        curves = windows = 1
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,12 +108,13 @@ def nearest_vectors(
     schema = "vec_id bigint, embedding array<double>, is_query boolean, keys array<bigint>, query_keys array<bigint>"
     placed = stored(rows.mapInArrow(place, schema), "curve-keys")
     cuts = placed.select(*(F.col("keys")[c].alias(f"c{c}") for c in range(curves)))
-    cuts = cuts.approxQuantile(cuts.columns, [k / windows for k in range(1, windows)], 0.1 / windows)
+    cuts = cuts.approxQuantile(cuts.columns, [k / windows for k in range(1, windows)], 0.1 / windows) if windows > 1 else [[]]
+    cuts = [sorted(set(own)) for own in cuts]  # a key that many vectors share may be several quantiles
 
     def window(keys: str):
         """Number of the curve and of the range that holds the key on it."""
-        each = [F.struct(F.lit(c).alias("curve"), sum((F.col(keys)[c] >= cut).cast("int") for cut in own).alias("window")) for c, own in enumerate(cuts) if own]
-        return F.explode(F.array(*each)) if each else F.explode(F.array().cast("array<struct<curve:int,window:int>>"))
+        each = [F.struct(F.lit(c).alias("curve"), sum(((F.col(keys)[c] >= cut).cast("int") for cut in own), F.lit(0)).alias("window")) for c, own in enumerate(cuts)]
+        return F.explode(F.array(*each))
 
     blocks = max(1, math.ceil(n / windows / block))
     part = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))

@@ -42,3 +42,24 @@ def test_few_vectors_give_all_candidates(spark):
     assert [(r["rank"], r.vec_id, r.score) for r in sorted(got, key=lambda r: r["rank"])] == [(1, 4, 9.0), (2, 3, 7.0), (3, 1, 3.0)]
     assert nearest_vectors(table.limit(0), "true").collect() == []
     assert nearest_vectors(table.filter("vec_id = 1"), "true").collect() == []
+
+
+def test_few_unit_vectors_meet_all_others(spark):
+    turns = np.linspace(0, 3, 10)
+    table = spark.createDataFrame([(i, [float(np.cos(t)), float(np.sin(t))]) for i, t in enumerate(turns)], "vec_id bigint, embedding array<double>")
+    got = {}
+    for r in nearest_vectors(table, "true").collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert got == {i: set(range(10)) - {i} for i in range(10)}
+
+
+def test_queries_beside_many_equal_vectors_meet_them(spark):
+    draw = np.random.default_rng(7)
+    x = draw.normal(size=(900, 8))
+    x[:300] = x[0]
+    x[300:400] = x[0] + draw.normal(size=(100, 8)) * 0.05
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    got = nearest_vectors(table, "vec_id BETWEEN 300 AND 399", count=5, curves=2).collect()
+    assert len(got) == 500
+    assert all(r.score >= x[r.query_id] @ x[0] - 1e-9 for r in got)
