@@ -1,6 +1,9 @@
 """Language, quality and domain models: held-out accuracy, and odd rows."""
 
 import os
+import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -81,42 +84,35 @@ def test_models_of_empty_tables(tables):
 
 
 def test_domain_scores_match_plain_counts(spark):
-    rows = [(1, "Abba abba 12"), (2, "zzz"), (3, None), (4, ""), (5, "abÉ\nab"), (6, "abÉ\nab")]
+    rows = [(1, "Abba abba 12, abba"), (2, "zzz"), (3, None), (4, " .. "), (5, "кот и пёс\nab"), (6, "кот и abba"), (7, "пёс и кот"), (8, "ab 12 ab 12")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    target = spark.createDataFrame([(1,), (5,), (5,), (99,)], "doc_id bigint")
-
-    def token(b):
-        letter = chr(b).lower() if b < 128 else ""
-        return ord(letter) - 96 if letter.isascii() and letter.isalpha() else 27 if letter.isdigit() else 28 + b % 4 if b > 127 else 0
-
-    def grams(text):
-        tokens = [0, 0, 0, *map(token, (text or "").encode())]
-        return [tuple(tokens[i : i + 4]) for i in range(len(tokens) - 3)]
-
-    counts = {"target": {}, "all": {}}
-    for i, text in rows:
-        for g in grams(text):
-            counts["all"][g] = counts["all"].get(g, 0) + 1
-            if i in (1, 5):
-                counts["target"][g] = counts["target"].get(g, 0) + 1
-    scale = sum(counts["target"].values()) / sum(counts["all"].values())
-    counts["all"] = {g: n * scale for g, n in counts["all"].items()}
-
-    def chance(own, g):
-        if not g:
-            return 1 / 32
-        seen = sum(n for x, n in own.items() if x[4 - len(g) :] == g)
-        context = sum(n for x, n in own.items() if x[4 - len(g) : 3] == g[:-1])
-        return (seen + 5 * chance(own, g[1:])) / (context + 5)
-
-    for r in domain_scores.score_domain(docs, target).collect():
-        own = grams(dict(rows)[r.doc_id])
-        assert r.n_tokens == len(own)
-        if not own:
+    own = {1, 5, 8}
+    target = spark.createDataFrame([(i,) for i in (*own, 5, 99)], "doc_id bigint")
+    texts = {i: re.findall(r"[^\W_]+", (text or "").lower()) for i, text in rows}
+    vocabulary = {w for text in texts.values() for w in text}
+    in_target, in_all = (sum(len(texts[i]) for i in ids) for ids in (own, texts))
+
+    def loss(text, ids, scale):
+        single = Counter(w for i in ids for w in texts[i])
+        double = Counter(p for i in ids for p in pairwise(texts[i]))
+        total, out = sum(single.values()), []
+        for before, word in zip([None, *text], text):
+            chance = (single[word] * scale + 1) / (total * scale + len(vocabulary))
+            if before:
+                chance = (double[before, word] * scale + 10 * chance) / (single[before] * scale + 10)
+            out.append(-np.log(chance))
+        return np.mean(out)
+
+    found = domain_scores.score_domain(docs, target, weight=10).collect()
+    assert sorted(r.doc_id for r in found) == list(range(1, 9))
+    for r in found:
+        text = texts[r.doc_id]
+        assert r.n_tokens == len(text)
+        if not text:
             assert (r.target_loss, r.background_loss, r.score) == (None, None, 0.0)
             continue
-        means = [np.mean([-np.log(chance(counts[k], g)) for g in own]) for k in ("target", "all")]
-        assert np.allclose([r.target_loss, r.background_loss, r.score], [*means, means[0] - means[1]], atol=1e-5)
+        both = [loss(text, own - {r.doc_id}, 1), loss(text, texts, in_target / in_all)]
+        assert np.allclose([r.target_loss, r.background_loss, r.score], [*both, both[0] - both[1]])
 
 
 def test_blocks_hold_every_text_once():
