@@ -201,9 +201,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, that with the least ``doc_id``."""
-    kept = near_duplicates(docs, size, percent).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near duplicates, that with the least ``doc_id``.
+
+    Of rows with the same ``doc_id`` one counts and the others go. Rows without a ``doc_id`` are
+    compared with nothing and all stay.
+    """
+    repeated = stored(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    one_each = stored(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]), "one-row-each")
+    docs = docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(one_each)
+    gone = near_duplicates(docs.filter("doc_id IS NOT NULL"), size, percent).filter("NOT kept").select("doc_id")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,3 +67,10 @@ def test_components_of_chains_and_stars(spark):
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "x bigint, y bigint")).collect()}
     nodes = {n for link in links for n in link}
     assert got == {n: c for n, c in plain_components(nodes, links).items() if n != c}
+
+
+def test_rows_without_an_id_stay_and_repeated_ids_count_once(spark):
+    rows = [(None, "one two three four five six"), (None, "one two three four five six"), (1, "one two three four five six"), (2, "one two three four five six")]
+    rows += [(3, "seven eight nine ten eleven")] * 3 + [(4, "another text")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 0, 1, 3, 4]
