@@ -46,6 +46,13 @@ class Block:
         return len(self.offsets) - 1
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES, rows: int = 10_000) -> Iterator[Block]:
     """Blocks of at most ``rows`` texts over a string column; a null is an empty text."""
     texts = texts.fill_null("").cast(pa.large_string())
