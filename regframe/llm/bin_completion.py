@@ -72,7 +72,7 @@ def best_fit(counts: dict[int, int], capacity: int) -> Plan:
 
 
 def fillings(counts: dict[int, int], room: int, most_waste: int) -> Iterator[tuple[Filling, int]]:
-    """Undominated fillings of ``room`` with their waste, least waste first."""
+    """Fillings of ``room`` with their waste, least waste first and long items first."""
     sizes = sorted((s for s in counts if s <= room), reverse=True)
     whole = (1 << (room + 1)) - 1
     sums = [1]  # bit i: the shorter sizes can add up to i
@@ -99,8 +99,7 @@ def fillings(counts: dict[int, int], room: int, most_waste: int) -> Iterator[tup
     for waste in range(min(most_waste, room) + 1):
         if sums[0] >> (room - waste) & 1:
             for filling in exact(0, room - waste):
-                if not dominated(filling, counts, waste):
-                    yield filling, waste
+                yield filling, waste
 
 
 def dominated(filling: Filling, counts: dict[int, int], waste: int) -> bool:
@@ -121,8 +120,8 @@ def dominated(filling: Filling, counts: dict[int, int], waste: int) -> bool:
 def pack_lengths(counts: dict[int, int], capacity: int, most_steps: int = 5_000) -> Plan:
     """A plan with as few bins as are found.
 
-    ``counts`` has the number of items of each length, 1 to ``capacity``. The search ends after
-    ``most_steps`` fillings; the best plan until then packs all items, as every plan does.
+    ``counts`` has the number of items of each length, 1 to ``capacity``. The search ends once
+    ``most_steps`` fillings were looked at; the best plan until then packs all items, as every plan does.
     """
     counts = {size: n for size, n in counts.items() if n}
     if not counts:
@@ -135,11 +134,14 @@ def pack_lengths(counts: dict[int, int], capacity: int, most_steps: int = 5_000)
 
     left, path, waste = dict(counts), [], 0
 
-    def choices() -> Iterator[tuple[Filling, int]]:
+    def choices() -> Iterator[tuple[Filling | None, int]]:
+        """Ways to fill a bin around the longest item; None for each one that another dominates."""
         longest = max(left)
         rest = {size: n - (size == longest) for size, n in left.items() if n > (size == longest)}
         for filling, lost in fillings(rest, capacity - longest, (used - 1) * capacity - total - waste):
-            if filling and filling[0][0] == longest:
+            if dominated(filling, rest, lost):
+                yield None, lost
+            elif filling and filling[0][0] == longest:
                 yield ((longest, filling[0][1] + 1), *filling[1:]), lost
             else:
                 yield ((longest, 1), *filling), lost
@@ -152,7 +154,10 @@ def pack_lengths(counts: dict[int, int], capacity: int, most_steps: int = 5_000)
 
     open_choices = [choices()] if used > needed else []
     while open_choices and most_steps:
-        filling, lost = next(open_choices[-1], (None, 0))
+        filling, lost = next(open_choices[-1], (None, -1))
+        most_steps -= 1
+        if filling is None and lost >= 0:
+            continue
         if filling is None:
             open_choices.pop()
             if path:
@@ -160,7 +165,6 @@ def pack_lengths(counts: dict[int, int], capacity: int, most_steps: int = 5_000)
                 take(undone, -times)
                 waste -= lost * times
             continue
-        most_steps -= 1
         times = min(left[size] // copies for size, copies in filling)
         if waste + lost * times > (used - 1) * capacity - total:
             continue
