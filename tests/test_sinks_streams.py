@@ -18,6 +18,7 @@ from regframe.sources.stores import open_store, read_version
 from regframe.sources.tables import DETAIL_PAGES, BATCH_LOGS
 from regframe.sources.workbooks import read_workbooks, write_workbooks
 from regframe.streaming.extract import run_extraction
+from regframe.streaming.stalls import read_alerts, read_late_lines, run_alerts, stall_alerts
 from regframe.streaming.progress import run_progress
 
 
@@ -124,10 +125,8 @@ def _log_parts():
     return t0, parts
 
 
-def _alerts_of(spark, parts):
+def _alerts_of(spark, parts, delay="1 hour"):
     """The alerts of log files that arrive one a trigger, with a stop and restart in between."""
-    from regframe.streaming.stalls import run_alerts
-
     schema = pa.schema([("batch_id", pa.string()), ("ts", pa.timestamp("us", tz="UTC")), ("line", pa.string())])
     base = fresh_path(spark, "stall-test").removeprefix("file:")
     for upto in sorted({max(1, len(parts) // 2), len(parts)}):
@@ -135,8 +134,8 @@ def _alerts_of(spark, parts):
         for i, rows in enumerate(parts[:upto]):
             if not os.path.exists(f"{base}/logs/part-{i:03d}.parquet"):
                 pq.write_table(pa.Table.from_pylist(rows, schema=schema), f"{base}/logs/part-{i:03d}.parquet")
-        run_alerts(spark, f"{base}/logs", f"{base}/alerts", f"{base}/ckpt", files_per_trigger=1)
-    return sorted(map(tuple, read_version(spark, f"{base}/alerts").collect()))
+        run_alerts(spark, f"{base}/logs", f"{base}/alerts", f"{base}/ckpt", delay=delay, files_per_trigger=1)
+    return sorted(map(tuple, read_alerts(spark, f"{base}/alerts").collect()))
 
 
 def test_stall_alerts_by_event_time_survive_a_restart(spark):
@@ -166,9 +165,32 @@ def test_stall_alerts_do_not_depend_on_how_lines_are_cut(spark):
     got = _alerts_of(spark, [lines])
     naive = t0.replace(tzinfo=None)
     assert got == sorted((n, naive + dt.timedelta(seconds=s), naive + dt.timedelta(seconds=e), ok) for n, s, e, ok in expected)
-    assert _alerts_of(spark, [lines[i::4] for i in range(4)]) == got
+    assert sorted(map(tuple, stall_alerts(spark.createDataFrame(lines)).collect())) == got
     draw.shuffle(lines)
-    assert _alerts_of(spark, [lines[i : i + 4000] for i in range(0, len(lines), 4000)]) == got
+    assert _alerts_of(spark, [lines[i : i + 4000] for i in range(0, len(lines), 4000)], "30 days") == got
+
+
+def test_finished_batches_leave_the_state_and_late_lines_are_kept_apart(spark):
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    line = lambda hours, batch, text: dict(batch_id=batch, ts=t0 + dt.timedelta(hours=hours), line=text)
+    base = fresh_path(spark, "late-test").removeprefix("file:")
+    schema = pa.schema([("batch_id", pa.string()), ("ts", pa.timestamp("us", tz="UTC")), ("line", pa.string())])
+    os.makedirs(f"{base}/logs")
+    days = [
+        [line(0, "a", "Starting"), line(0.01, "a", "SCRAPING COMPLETE"), line(0, "b", "  [OK] Record 1: x")],
+        [line(50, "c", "Starting")],
+        [line(0.005, "b", "  [OK] Record 2: y"), line(50, "b", "  [OK] Record 3: z")],
+        [line(52, "c", "SCRAPING COMPLETE")],
+    ]
+    for i, rows in enumerate(days):
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), f"{base}/logs/part-{i}.parquet")
+        run_alerts(spark, f"{base}/logs", f"{base}/alerts", f"{base}/ckpt", files_per_trigger=1)
+    assert [(r.batch_id, r.line) for r in read_late_lines(spark, f"{base}/alerts").collect()] == [("b", "  [OK] Record 2: y")]
+    on_time = [r for rows in days for r in rows if "Record 2" not in r["line"]]
+    expected = stall_alerts(spark.createDataFrame(on_time)).collect()
+    assert sorted(map(tuple, read_alerts(spark, f"{base}/alerts").collect())) == sorted(map(tuple, expected))
+    state = spark.read.format("statestore").option("stateVarName", "progress").load(f"{base}/ckpt")
+    assert {r.key.batch_id for r in state.collect()} <= {"b", "c"}
 
 
 @pytest.mark.parametrize("scheme", ["", "file:", "file://"])
