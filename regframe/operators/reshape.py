@@ -7,6 +7,8 @@ expressions followed by ``inline``/``posexplode``: no shuffle, no Python.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +77,12 @@ def merged_exports(rows: DataFrame) -> DataFrame:
     )
 
 
+def merge_records(*tables: DataFrame) -> DataFrame:
+    """All rows of record tables whose columns differ. Columns are matched by name at every level:
+    a field that a table lacks, be it in a struct or in the rows of a child array, is null there."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def with_family_slots(df: DataFrame, prefix: str, out: str, cells: str = "cells") -> DataFrame:
     """Add column ``out``: the child slots of one numbered family in the row's cells map, as
     ``array<struct<slot int, fields map<field, value>>>`` sorted by slot.

@@ -7,7 +7,7 @@ or a value holding a third of all rows still splits across tasks before the shuf
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regframe import presets
@@ -16,9 +16,10 @@ from regframe.functions.text import quantity_number, quantity_unit, to_number
 from regframe.operators import reshape
 from regframe.operators.order import store_ranked, with_one_row
 from regframe.session import fresh_path
+from regframe.sources.record_table import add_recovered, read_record_table, write_record_table
 from regframe.sources.snapshot import stage, write_snapshot, write_wide_snapshot
 from regframe.sources.tables import read_table
-from regframe.sources.workbooks import read_workbooks
+from regframe.sources.workbooks import list_workbooks, read_workbooks
 
 P = presets.FAMILY_PREFIXES
 MACHINE_NAME = "รายการเครื่องจักร"
@@ -81,21 +82,21 @@ def machines_long(spark: SparkSession, folder: str, out: str | None = None) -> D
     return stored
 
 
-def exports_in_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of all workbook files under ``path``, merged by column label. A file's snapshot time
-    is the stamp in its name, null where the name has none."""
+def exports_in_workbooks(spark: SparkSession, path: str | list[str], pattern: str = "*.xlsx") -> DataFrame:
+    """The rows of the workbook files under ``path`` whose names fit ``pattern``, merged by column
+    label. A file's snapshot time is the stamp in its name, null where the name has none."""
     stamp = F.nullif(F.regexp_extract("file", r"_([0-9]{8}_[0-9]{6})\.xlsx$", 1), F.lit(""))
-    rows = read_workbooks(spark, path).select(
+    rows = read_workbooks(spark, path, pattern).select(
         F.col("file").alias("file_name"), "row_no", F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmss")).alias("snapshot_ts"), "cells"
     )
     return reshape.merged_exports(rows)
 
 
-def machine_table(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def machine_table(spark: SparkSession, path: str, out: str | None = None, pattern: str = "*.xlsx") -> DataFrame:
     """One row per named machine in the exported workbook files under ``path``, its rated capacity
     also as number and unit. Published as CSV and workbook, where those two columns stand right
     after the capacity."""
-    machines = machines_from(exports_in_workbooks(spark, path))
+    machines = machines_from(exports_in_workbooks(spark, path, pattern))
     capacity_label = f"{P['machines']}_{MACHINE_CAPACITY}"
     capacity = F.col("fields")[capacity_label]
     both = machines.select("*", quantity_number(capacity).alias("capacity_number"), quantity_unit(capacity).alias("capacity_unit"))
@@ -156,6 +157,35 @@ def user_sheet(users: DataFrame) -> DataFrame:
     )
 
 
+def newest_files(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Paths of the workbook files under ``path`` that fit ``pattern``, the newest one of each batch.
+
+    A batch is a file name without its stamp; whole stamps are compared. A name without a stamp is
+    a batch of its own.
+    """
+    stamp = F.regexp_extract("name", r"_([0-9]{8}_[0-9]{6})\.xlsx$", 1)
+    batch = F.regexp_replace("name", r"_[0-9]{8}_[0-9]{6}\.xlsx$", "")
+    files = list_workbooks(spark, path, pattern).withColumn("name", F.element_at(F.split("path", "/"), -1))
+    newest = files.groupBy(batch.alias("batch")).agg(F.max_by("path", F.struct(stamp, "path")).alias("path"))
+    return sorted(r["path"] for r in newest.collect())
+
+
+def current_users(spark: SparkSession, path: str, pattern: str = "lic_distribution_batch_*.xlsx",
+                  file_name: str | None = None, out: str | None = None) -> DataFrame:
+    """One row per electricity user in the newest workbook file of each distribution batch.
+
+    Only files under ``path`` whose names fit ``pattern`` count. If ``file_name`` is given, that
+    file alone counts, even if newer ones exist. Published as sheet 'Electricity Users' and CSV.
+    """
+    chosen = newest_files(spark, path, file_name or pattern)
+    if not chosen:
+        raise FileNotFoundError(f"no workbook under {path} fits {file_name or pattern}")
+    stored = stage(users_from(exports_in_workbooks(spark, chosen)), "current_users")
+    write_snapshot(user_sheet(stored), out or fresh_path(spark, "current_users_snapshot"), "electricity_users",
+                   presets.SHEET_USERS, staged=True)
+    return stored
+
+
 def plans_long(spark: SparkSession, folder: str) -> DataFrame:
     """One row per production-plan slot holding any value."""
     merged = merge_batch_exports(spark, folder)
@@ -487,24 +517,36 @@ def missing_record_numbers(spark: SparkSession, folder: str, upper: str | int =
     return missing_numbers(merged, "kind", "_record_number", upper=upper)
 
 
-def backfill(merged: DataFrame, first_page: int, last_page: int,
-             out: str | None = None) -> DataFrame:
-    """Write the merged batches, recovered files among them, sorted by record number, and report
-    per kind the duplicates, gaps and whether the recovered page range is complete. The report
-    never blocks the write. The merged table is stored first, since a range sort reads its input twice."""
+def named_like(pattern: str, name: str = "file_name") -> Column:
+    """Whether a file name fits ``pattern``, in which ``*`` stands for any text."""
+    for sign, escaped in (("\\", r"\\"), ("%", r"\%"), ("_", r"\_"), ("*", "%")):
+        pattern = pattern.replace(sign, escaped)
+    return F.col(name).like(pattern)
+
+
+def backfill(table: str, recovered: DataFrame, first_page: int, last_page: int) -> DataFrame:
+    """Add recovered rows to the stored record table, which rewrites only the ranges they fall
+    into, and report per kind the duplicates, gaps and whether the page range is complete. The
+    report never blocks the write."""
     from regframe.operators.reconcile import backfill_stats
-    from regframe.session import fresh_path
-    from regframe.sources.snapshot import stage
 
-    path = out or fresh_path(merged.sparkSession, "backfilled_exports")
-    stage(merged, "merged-exports").orderBy("kind", F.asc_nulls_last("_record_number"), "file_name", "row_no").write.parquet(path)
-    stored = merged.sparkSession.read.parquet(path)
-    return backfill_stats(stored, "kind", "_record_number", first_page, last_page)
+    spark = recovered.sparkSession
+    add_recovered(spark, table, recovered)
+    return backfill_stats(read_record_table(spark, table), "kind", "_record_number", first_page, last_page)
+
 
+def backfill_report(spark: SparkSession, folder: str, first_page: int = 34, last_page: int = 34,
+                    recovered: str | None = None, out: str | None = None) -> DataFrame:
+    """Backfill recovered export files into the merged ones and report per kind.
 
-def backfill_report(spark: SparkSession, folder: str, first_page: int = 34, last_page: int = 34) -> DataFrame:
-    """Backfill the recaptured page-34 batch into the merged exports and report per kind."""
-    return backfill(merge_batch_exports(spark, folder), first_page, last_page)
+    ``recovered`` is a file-name pattern; without it, files whose batch is exactly the page range
+    are the recovered ones. All others are stored first, as the table that is backfilled.
+    """
+    pattern = recovered or f"*_batch_{first_page}_to_{last_page}_*.xlsx"
+    merged = stage(merge_batch_exports(spark, folder), "merged-exports")
+    table = out or fresh_path(spark, "backfilled_exports")
+    write_record_table(merged.where(~named_like(pattern)), table)
+    return backfill(table, merged.where(named_like(pattern)), first_page, last_page)
 
 
 def latest_rows(rows: DataFrame, file_name: str | None = None) -> DataFrame:

@@ -7,8 +7,8 @@ Spark has no XLSX source, so both directions run inside tasks with the standard
   ``max_rows`` data rows (a sheet holds 1,048,576 rows including the header). Each file is
   written under a temporary name and renamed into place, so a retried task replaces its own
   output. The job returns a manifest DataFrame (file, sheet, rows).
-* ``read_workbooks``: ``binaryFile`` lists and reads the files, and a ``mapInArrow`` step
-  turns each first sheet into rows of ``(name, value)`` cells by header label, all as text.
+* ``read_workbooks``: Spark lists the files, and a ``mapInArrow`` step turns each first sheet into
+  rows of ``(name, value)`` cells by header label, all as text. A task reads a file piece by piece.
 
 The output folder may be any path or URI that ``open_store`` reaches from every executor.
 """
@@ -363,24 +363,36 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> tuple[str, str]:
     return name, target if target.startswith("xl/") else "xl/" + target
 
 
-def sheet_rows(content: bytes):
-    """(sheet name, rows) of a workbook's first sheet, where rows is an iterator of
-    ``(row number, {column index: text})`` read as the sheet XML streams in."""
+def _elements(file, tag: str):
+    """Elements ``tag`` of an XML file as they stream in; each is dropped once the next is asked for."""
     import xml.etree.ElementTree as ET
 
-    zf = zipfile.ZipFile(io.BytesIO(content))
+    parents = []
+    for event, el in ET.iterparse(file, events=("start", "end")):
+        if event == "start":
+            parents.append(el)
+            continue
+        parents.pop()
+        if el.tag == tag:
+            yield el
+            parents[-1].remove(el)
+
+
+def sheet_rows(file):
+    """(sheet name, rows) of a workbook's first sheet, where rows is an iterator of
+    ``(row number, {column index: text})`` read as the sheet XML streams in. ``file`` must be
+    seekable; of a workbook with a table of shared texts, that table is held."""
+    zf = zipfile.ZipFile(file)
     shared: list[str] = []
     if "xl/sharedStrings.xml" in zf.namelist():
-        sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-        shared = [_text_of(si) for si in sst.iter(_NS + "si")]
+        with zf.open("xl/sharedStrings.xml") as texts:
+            shared = [_text_of(si) for si in _elements(texts, _NS + "si")]
     name, target = _first_sheet_path(zf)
 
     def rows():
         count = 0
         with zf.open(target) as fh:
-            for _, el in ET.iterparse(fh):
-                if el.tag != _NS + "row":
-                    continue
+            for el in _elements(fh, _NS + "row"):
                 values = {}
                 for pos, c in enumerate(el.iter(_NS + "c")):
                     ref = c.get("r")
@@ -399,7 +411,6 @@ def sheet_rows(content: bytes):
                         values[idx] = text
                 count += 1
                 yield int(el.get("r") or count), values
-                el.clear()
 
     return name, rows()
 
@@ -409,18 +420,33 @@ def sheet_rows(content: bytes):
 READ_CHUNK_ROWS = 20_000
 
 
-def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+def list_workbooks(spark: SparkSession, path: str | list[str], glob: str = "*.xlsx") -> DataFrame:
+    """``path`` and ``content`` of the workbook files; contents are read only if they are used."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+    return reader.load(path).select("path", "content")
+
+
+def _is_seekable(path: str) -> bool:
+    """Whether tasks can open files at ``path`` themselves."""
+    try:
+        open_store(path)
+    except (pa.ArrowInvalid, NotImplementedError, OSError):
+        return False
+    return True
+
+
+def read_workbooks(spark: SparkSession, path: str | list[str], glob: str = "*.xlsx") -> DataFrame:
     """Many workbook files to one table: per data row of each first sheet, its non-empty
     cells labelled by the header row, as text. Duplicate header labels keep pandas-style
     ``label.1`` suffixes so every cell keeps its own label. Sheets are read as a stream of
-    rows and handed back in batches of ``READ_CHUNK_ROWS``."""
+    rows and handed back in batches of ``READ_CHUNK_ROWS``, so memory doesn't grow with a file.
+    Only files in a store that Spark alone can open are handed to the tasks whole."""
     from regframe.session import ship_package
 
     ship_package(spark)
-    files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True)
-        .load(path).select("path", "content")
-    )
+    files = list_workbooks(spark, path, glob)
+    if _is_seekable(path if isinstance(path, str) else path[0]):
+        files = files.select("path")
     cell = pa.struct([("name", pa.string()), ("value", pa.string())])
     schema = pa.schema(
         [("file", pa.string()), ("sheet", pa.string()), ("row_no", pa.int32()), ("cells", pa.list_(cell))]
@@ -432,8 +458,13 @@ def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> Data
     def parse(batches):
         out = empty()
         for batch in batches:
-            for p, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                sheet, rows = sheet_rows(content)
+            for i, p in enumerate(batch.column(0).to_pylist()):
+                if batch.num_columns > 1:
+                    source = io.BytesIO(batch.column(1)[i].as_py())
+                else:
+                    store, inside = open_store(p)
+                    source = store.open_input_file(inside)
+                sheet, rows = sheet_rows(source)
                 first = next(rows, None)
                 if first is None:
                     continue
