@@ -47,7 +47,9 @@ FAN = 32
 #: Pairs whose totals are sent to the tasks at once, about 35 bytes each.
 BLOCK_PAIRS = 4_000_000
 #: Pieces that a worker keeps, and pairs that it counts before it hands them on.
-CACHED_PIECES, HELD_PAIRS = 400_000, 4_000_000
+CACHED_PIECES, HELD_PAIRS = 600_000, 4_000_000
+#: Pieces that are encoded as one text.
+PIECES_IN_LINE = 200
 
 LINKS = "part int, shard int, pairs array<bigint>, counts array<bigint>"
 TOTALS = "shard int, part int, sizes array<bigint>, taken binary, pairs array<bigint>, counts array<bigint>"
@@ -72,7 +74,21 @@ class Aligner:
         most = max(len(self.length_a), len(self.length_b))
         self.digits = np.array([str(i) for i in range(most)], dtype="S").view(np.uint8).reshape(most, -1)
 
-    def align(self, pieces: list[str]) -> dict[str, np.ndarray | list[bytes]]:
+    def encode(self, lines: list[list[str]]) -> Iterator[tuple[list[str], np.ndarray, list[int] | None]]:
+        """Lines of pieces with their ids on both sides. A line that B can't spell comes in single
+        pieces, those that are at fault without ids."""
+        joined = ["".join(line) for line in lines]
+        # A line feed before the text keeps its first space, which is then cut off with it.
+        ids_b = self.b.encode(["\n" + text for text in joined], num_threads=1)
+        for line, text, a, b in zip(lines, joined, self.a.encode(joined), ids_b, strict=True):
+            if b"".join(map(self.bytes_b.__getitem__, b[2:])) == text.encode():
+                yield line, np.frombuffer(a, dtype="<u4"), b[2:]
+            elif len(line) == 1:
+                yield line, np.zeros(0, dtype="<u4"), None
+            else:
+                yield from self.encode([[piece] for piece in line])
+
+    def align(self, pieces: list[str], with_groups: bool = True) -> dict[str, np.ndarray | list[bytes]]:
         """For each piece: its numbers of tokens and groups, its groups as text, and its links.
 
         ``links`` has the pairs of all pieces, id A in the upper 32 bits, and ``n_links`` how many
@@ -80,23 +96,27 @@ class Aligner:
         """
         if len(self.a.cache) > CACHED_PIECES // 2:
             self.a.cache.clear()
-        raw = [p.encode() for p in pieces]
-        ids_a = [np.frombuffer(x, dtype="<u4") for x in self.a.encode(pieces)]
-        # A line feed before the piece keeps its first space, which is then cut off with it.
-        ids_b = [x[2:] for x in self.b.encode(["\n" + p for p in pieces], num_threads=1)]
-        bad = np.array([b"".join(map(self.bytes_b.__getitem__, b)) != r for b, r in zip(ids_b, raw, strict=True)], dtype=bool)
-        for i in np.flatnonzero(bad):
-            ids_a[i], ids_b[i], raw[i] = ids_a[i][:0], [], b""
-        n_a, n_b = (np.array([len(x) for x in ids], dtype=np.int64) for ids in (ids_a, ids_b))
+        lines: list[list[str]] = [[]]
+        for piece in pieces:  # white space at a piece's end would join with what follows
+            lines[-1].append(piece)
+            if len(lines[-1]) >= PIECES_IN_LINE or piece[-1].isspace():
+                lines.append([])
+        lines, ids_a, ids_b = zip(*self.encode([line for line in lines if line]), strict=True)
+        bad = np.repeat([b is None for b in ids_b], list(map(len, lines)))
         a = np.concatenate(ids_a).astype(np.int64)
-        b = np.fromiter((i for own in ids_b for i in own), dtype=np.int64, count=int(n_b.sum()))
+        b = np.array([i for own in ids_b for i in own or ()], dtype=np.int64)
         end_a, end_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
         ends = np.union1d(end_a, end_b)  # each stretch between two ends lies in one token of A and one of B
         links = a[np.searchsorted(end_a, ends)] << 32 | b[np.searchsorted(end_b, ends)]
         both = np.intersect1d(end_a, end_b, assume_unique=True)
-        piece_ends = np.cumsum([len(r) for r in raw])
-        per_piece = lambda at: np.diff(np.searchsorted(at, piece_ends, side="right"), prepend=0)
-
+        length = np.array([len(p) if p.isascii() else len(p.encode()) for p in pieces])
+        piece_ends = np.cumsum(np.where(bad, 0, length))
+        n_a, n_b, n_groups, n_links = (np.diff(np.searchsorted(at, piece_ends, side="right"), prepend=0) for at in (end_a, end_b, both, ends))
+        found = {"n_a": np.where(bad, -1, n_a), "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "links": links}
+        return found | ({"groups": self._groups(a, b, end_a, end_b, both, np.cumsum(n_a + n_b))} if with_groups else {})
+
+    def _groups(self, a: np.ndarray, b: np.ndarray, end_a: np.ndarray, end_b: np.ndarray, both: np.ndarray, stops: np.ndarray) -> list[bytes]:
+        """Each piece's groups as text; ``stops`` has the tokens up to each piece's end."""
         group_a, group_b = np.searchsorted(both, end_a), np.searchsorted(both, end_b)
         text = np.zeros((len(a) + len(b), self.digits.shape[1] + 1), dtype=np.uint8)
         place_a = np.arange(len(a)) + np.searchsorted(group_b, group_a)
@@ -104,12 +124,9 @@ class Aligner:
         for place, ids, group, last in ((place_a, a, group_a, b"|"), (place_b, b, group_b, b";")):
             text[place, :-1] = self.digits[ids]
             text[place, -1] = np.where(np.diff(group, append=-1) != 0, last[0], ord(","))
-        stops = np.cumsum(np.count_nonzero(text, axis=1))[np.cumsum(n_a + n_b) - 1] if len(text) else np.zeros(len(pieces), int)
-        stops = np.where(np.cumsum(n_a + n_b) == 0, 0, stops).tolist()
+        stops = np.append(0, np.cumsum(np.count_nonzero(text, axis=1)))[stops].tolist()
         text = text[text != 0].tobytes()
-        groups = [text[i:j] for i, j in zip([0, *stops], stops)]
-        counts = {"n_a": np.where(bad, -1, n_a), "n_b": n_b, "n_groups": per_piece(both), "n_links": per_piece(ends)}
-        return counts | {"groups": groups, "links": links}
+        return [text[i:j] for i, j in zip([0, *stops], stops)]
 
 
 class PairLinks:
@@ -126,7 +143,7 @@ class PairLinks:
         if len(self.known) + len(new) > CACHED_PIECES:
             self.known.clear()
         if new := list(new.difference(self.known)):
-            found = self.aligner.align(new)
+            found = self.aligner.align(new, with_groups=False)
             raw, stops = found["links"].tobytes(), (8 * np.cumsum(found["n_links"])).tolist()
             self.known.update((p, raw[i:j]) for p, i, j in zip(new, [0, *stops], stops))
             self.known.update((new[i], None) for i in np.flatnonzero(found["n_a"] < 0))
