@@ -47,31 +47,42 @@ def _items(benchmark: DataFrame, share: float) -> DataFrame:
     )
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
-    """Pairs of a document and a benchmark item of which it holds at least ``share``.
+def _rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, ``_row`` and ``_chars``. Only equal rows share theirs."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text")).withColumn("_chars", F.coalesce(F.length("text"), F.lit(0)))
 
-    Returns ``doc_id``, ``item_id``, ``n_shingles`` (of the item), ``n_shared`` and
-    ``containment``. Rows of ``benchmark`` that repeat count once.
-    """
+
+def _leaks(texts: DataFrame, benchmark: DataFrame, share: float) -> DataFrame:
+    """Leaks with the keys of their rows; ``texts`` is from ``_rows``."""
+    key = ["_row", "_chars"]
     items = stored(_items(benchmark, share), "benchmark-items")
-    texts = docs.select("doc_id", "text")
-    own = texts.select("doc_id", F.explode(shingle_hashes(F.col("text"))).alias("shingle"))
+    own = texts.select(*key, F.explode(shingle_hashes(F.col("text"))).alias("shingle"))
     sketches = items.filter("sketch").select("item", "shingle")
-    candidates = stored(own.join(sketches, "shingle").select("doc_id", "item").distinct(), "leak-candidates")
-    near = texts.join(candidates.groupBy("doc_id").agg(F.collect_set("item").alias("items")), "doc_id")
-    near = near.select("doc_id", "items", F.explode(shingle_hashes(F.col("text"))).alias("shingle"))
+    candidates = stored(own.join(sketches, "shingle").select(*key, "item").distinct(), "leak-candidates")
+    near = texts.join(candidates.groupBy(*key).agg(F.collect_set("item").alias("items")), key)
+    near = near.select(*key, "doc_id", "items", F.explode(shingle_hashes(F.col("text"))).alias("shingle"))
     shared = near.join(items, "shingle").filter(F.array_contains("items", F.col("item")))
-    counts = shared.groupBy("doc_id", "item").agg(
-        F.first("item_id").alias("item_id"), F.first("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("n_shared")
+    counts = shared.groupBy(*key, "doc_id", "item").agg(
+        F.first("item_id").alias("item_id"), F.first("n_shingles").alias("n_shingles"), F.count_distinct("shingle").alias("n_shared")
     )
-    contained = F.col("n_shared") / F.col("n_shingles")
-    return counts.filter(contained >= share - 1e-12).select("doc_id", "item_id", "n_shingles", "n_shared", contained.alias("containment"))
+    return counts.withColumn("containment", F.col("n_shared") / F.col("n_shingles")).filter(F.col("containment") >= share - 1e-12)
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
+    """Pairs of a document and a benchmark item of which it holds at least ``share``.
+
+    Returns ``doc_id``, ``item_id``, ``n_shingles`` (of the item), ``n_shared`` and
+    ``containment``. Each row of ``docs`` is a document, also those that share a ``doc_id`` or have
+    none; equal rows count once, in ``benchmark`` too.
+    """
+    found = _leaks(_rows(docs.select("doc_id", "text")), benchmark, share)
+    return found.select("doc_id", "item_id", "n_shingles", "n_shared", "containment")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    leaks = stored(find_leaks(docs, benchmark, share).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """The rows that hold no benchmark item."""
+    leaks = _leaks(_rows(docs.select("doc_id", "text")), benchmark, share).select("_row", "_chars").distinct()
+    return _rows(docs).join(stored(leaks, "leaks"), ["_row", "_chars"], "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,13 +80,13 @@ def nearest_vectors(
 
     ``vectors`` has ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from 1, equal
     scores by ``vec_id``), ``vec_id`` and ``score``. Vectors that are null or zero, hold a null or
-    non-finite component, or differ in length from the most common one take no part.
+    non-finite component, have no ``vec_id``, or differ in length from the most common one take no part.
     """
     ship_package(vectors.sparkSession)
     whole = F.col("embedding").cast("array<double>")
     bad = F.exists(whole, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = vectors.select("vec_id", whole.alias("embedding"), F.expr(queries).alias("is_query")).filter(
-        F.col("embedding").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0)
+        F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0)
     )
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
     lengths = rows.groupBy(F.size("embedding").alias("width")).agg(F.count(F.lit(1)).alias("n"), F.max(norm).alias("longest"))

@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from regframe.llm.blocks import Block, mix, powers, prefix_hashes, text_blocks
 from regframe.llm.tables import read_corpus, stored
-from regframe.session import ship_package
+from regframe.operators.order import store_ranked
+from regframe.session import fresh_path, ship_package
 
 LENGTH, GRAM = 100, 24
 #: Pieces of one anchor that a task compares at most; their windows take about 150 MB.
@@ -199,13 +200,24 @@ def repeated_spans(texts: DataFrame, marks: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Each document's text without the passages of ``LENGTH`` bytes or more that stand earlier.
 
-    Earlier means in a document with a smaller ``doc_id``, or further ahead in the same one.
+    Earlier means in a document with a smaller ``doc_id``, or further ahead in the same one. Rows
+    that share an id are documents of their own, in the order of their texts, and those without
+    an id come last.
     Matches never cross documents, may overlap, and are judged on the texts as given. Returns
     ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs), ``kept_sha256`` and
     ``kept binary``, the remaining bytes, which may end inside a character. A null text is empty.
     """
-    ship_package(docs.sparkSession)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter("doc_id IS NOT NULL")
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    if docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1").isEmpty():
+        return _without_repeats(docs)
+    ranked = store_ranked(docs, [F.asc_nulls_last("doc_id"), F.col("text")], fresh_path(docs.sparkSession, "numbered-documents"), "_row")
+    found = _without_repeats(ranked.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    return ranked.select("_row", "doc_id").join(found, "_row").drop("_row")
+
+
+def _without_repeats(texts: DataFrame) -> DataFrame:
+    """``remove_repeats`` for texts whose ``doc_id`` is never null and never repeats."""
+    ship_package(texts.sparkSession)
     marks = _marks(texts)
     texts = texts.repartition("doc_id")  # both joins below read this one shuffle
     found = repeated_spans(texts, marks).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))

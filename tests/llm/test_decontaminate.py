@@ -43,3 +43,13 @@ def test_matches_exact_containment(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, _ in docs} - {d for d, _ in expected}
     assert find_leaks(table.limit(0), benchmark).collect() == []
     assert find_leaks(table, benchmark.limit(0)).collect() == []
+
+
+def test_each_row_is_judged_by_itself(spark):
+    """Made-up rows that share an id or have none."""
+    item = "one two three four five six seven eight nine ten"
+    rows = [(1, "one two three four five six seven"), (1, "five six seven eight nine ten"), (2, item), (2, item), (2, "clean"), (None, item), (None, "clean"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    assert sorted((r.doc_id or 0, r.containment) for r in find_leaks(docs, benchmark).collect()) == [(0, 1.0), (2, 1.0)]
+    assert sorted(map(str, drop_leaks(docs, benchmark).collect())) == sorted(map(str, spark.createDataFrame([r for r in rows if r[1] != item], docs.schema).collect()))

@@ -40,6 +40,7 @@ def test_few_vectors_give_all_candidates(spark):
     table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(1, 5)], "vec_id bigint, embedding array<double>")
     got = nearest_vectors(table, "vec_id = 2").collect()
     assert [(r["rank"], r.vec_id, r.score) for r in sorted(got, key=lambda r: r["rank"])] == [(1, 4, 9.0), (2, 3, 7.0), (3, 1, 3.0)]
+    assert nearest_vectors(table.unionAll(spark.createDataFrame([(None, [9.0, 9.0])], table.schema)), "vec_id = 2").count() == 3
     assert nearest_vectors(table.limit(0), "true").collect() == []
     assert nearest_vectors(table.filter("vec_id = 1"), "true").collect() == []
 

@@ -52,6 +52,15 @@ def test_matches_a_plain_search(spark, monkeypatch, many):
     assert remove_repeats(docs.limit(0)).collect() == []
 
 
+def test_rows_that_share_an_id_or_have_none(spark):
+    """Made-up rows: the first of two equal ones keeps its text, and rows without an id come last."""
+    draw = random.Random(8)
+    text, other = "".join(draw.choices("abcde ", k=419)), "".join(draw.choices("abcde ", k=301))
+    rows = [(5, text), (5, text), (None, other), (6, other), (None, "short")]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in got) == [(0, 5, 0), (0, 301, 301), (5, 419, 0), (5, 419, 419), (6, 301, 0)]
+
+
 def test_matches_a_plain_search_over_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(docs).drop("kept").collect()}
