@@ -32,7 +32,7 @@ SEQUENCE_TOKENS = 2048
 END = 0
 CACHED_WORDS = 500_000
 #: Pieces that are numbered in one group, about.
-NUMBERED_TOGETHER = 50_000
+NUMBERED_TOGETHER = 10_000
 
 #: The vocabulary's split of lower-case texts whose letters are below U+0180.
 _L, _N, _S = "A-Za-zªµºÀ-ÖØ-öø-ſ", "0-9²³¹¼-¾", " \t-\r\x85\xa0"
