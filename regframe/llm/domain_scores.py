@@ -31,6 +31,8 @@ UNIT = 2_000_000
 #: A bucket adds up the n-grams of about this many words at once.
 WORDS_IN_BUCKET = 4_000_000
 LEAST_BUCKETS = 64
+#: Target documents whose ids are sent to every task at most, 40 MB; more are joined by a shuffle.
+SENT_IDS = 5_000_000
 
 #: Words are runs of ASCII letters, digits and any bytes beyond ASCII.
 PARTING = np.ones(256, dtype=bool)
@@ -88,6 +90,12 @@ def _bucket_order(ngrams: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndar
     return np.argsort(bucket, kind="stable"), np.bincount(bucket, minlength=buckets)
 
 
+def _short_hashes(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The upper 40 bits of the hashes, which tell the few million n-grams of a bucket apart, as 32 and 8."""
+    upper = mix(ngrams) >> np.uint64(24)
+    return upper.astype(np.uint32).view(np.int32), (upper >> np.uint64(32)).astype(np.uint8).view(np.int8)
+
+
 def _unit_arrays(table: pa.Table | pa.RecordBatch, row: int) -> list[np.ndarray]:
     return [table.column(c)[row].values.to_numpy(zero_copy_only=False) for c in ("own", "sizes", "words", "vocabulary")]
 
@@ -106,24 +114,25 @@ def count_ngrams(units: DataFrame, buckets: int) -> DataFrame:
                 target = np.bincount(np.append(place[wanted], pair[wanted[later]]), minlength=len(ngrams))
                 background = np.bincount(np.append(place, pair), minlength=len(ngrams))
                 single = np.add.reduceat(np.append(order < len(vocabulary), False), np.cumsum(lengths) - lengths, dtype=np.int32)
-                columns = [_lists(c[order], lengths) for c in (ngrams.view(np.int64), target.astype(np.int32), background.astype(np.int32))]
+                columns = [_lists(c[order], lengths) for c in (*_short_hashes(ngrams), target.astype(np.int32), background.astype(np.int32))]
                 columns = [pa.array(np.full(buckets, batch.column("unit")[row].as_py())), pa.array(np.arange(buckets, dtype=np.int32)), pa.array(np.where(lengths > 0, single, 0).astype(np.int32)), *columns]
-                yield pa.RecordBatch.from_arrays(columns, ["unit", "bucket", "single", "ngrams", "target", "background"]).filter(pa.array(lengths > 0))
+                yield pa.RecordBatch.from_arrays(columns, ["unit", "bucket", "single", "low", "high", "target", "background"]).filter(pa.array(lengths > 0))
 
     def add(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        lists = [table[c].combine_chunks() for c in ("ngrams", "target", "background")]
+        lists = [table[c].combine_chunks() for c in ("low", "high", "target", "background")]
         lengths = lists[0].value_lengths().to_numpy()
-        ngrams, target, background = (c.flatten().to_numpy() for c in lists)
+        low, high, target, background = (c.flatten().to_numpy() for c in lists)
+        ngrams = high.astype(np.int64) << 32 | low.view(np.uint32)
         different, which = np.unique(ngrams, return_inverse=True)
         inside = np.arange(len(ngrams)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         new = np.zeros(len(lengths), dtype=np.int64)
         new[0] = len(np.unique(which[inside < np.repeat(table["single"].to_numpy(), lengths)]))
-        totals = [np.bincount(which, c, len(different)).astype(np.int64)[which] for c in (target, background)]
+        totals = [np.bincount(which, c, len(different)).astype(np.float32)[which] for c in (target, background)]
         return pa.table([table["unit"], table["bucket"], pa.array(new), *(_lists(c, lengths) for c in totals)], ["unit", "bucket", "new_words", "target", "background"])
 
-    sent = units.mapInArrow(send, "unit bigint, bucket int, single int, ngrams array<bigint>, target array<int>, background array<int>")
-    schema = "unit bigint, bucket int, new_words bigint, target array<bigint>, background array<bigint>"
+    sent = units.mapInArrow(send, "unit bigint, bucket int, single int, low array<int>, high array<tinyint>, target array<int>, background array<int>")
+    schema = "unit bigint, bucket int, new_words bigint, target array<float>, background array<float>"
     return stored(sent.groupBy("bucket").applyInArrow(add, schema), "ngram-counts")
 
 
@@ -135,7 +144,9 @@ def score_domain(docs: DataFrame, target: DataFrame, weight: float = 1000.0) ->
     own chance, and that by one more of each word. A text without words has null losses and score 0.
     """
     ship_package(docs.sparkSession)
-    wanted = target.select("doc_id").distinct().withColumn("_target", F.lit(True))
+    wanted = stored(target.select("doc_id").distinct().withColumn("_target", F.lit(True)), "target-ids")
+    if wanted.count() <= SENT_IDS:
+        wanted = F.broadcast(wanted)
     units = read_units(docs.select("doc_id", "text").join(wanted, "doc_id", "left").select("doc_id", "text", F.coalesce("_target", F.lit(False)).alias("own")))
     in_target = F.aggregate(F.zip_with("sizes", "own", lambda n, own: F.when(own, n).otherwise(0)), F.lit(0).cast("bigint"), lambda s, n: s + n)
     in_all, in_target = (n or 0 for n in units.agg(F.sum(F.size("words")), F.sum(in_target)).first())
@@ -162,7 +173,9 @@ def score_domain(docs: DataFrame, target: DataFrame, weight: float = 1000.0) ->
             count = np.zeros(len(ngrams))
             count[order] = pa.concat_arrays(totals[name].chunks).flatten().to_numpy() if len(ngrams) else []
             if name == "target":
-                single, double, all_words = count[place] - apart(place, text), count[pair] - apart(pair, text[later]), size - sizes[text] * wanted
+                # Totals are 32-bit floats, so one above 16 million may be rounded below a text's own count.
+                single, double = (np.maximum(count[n] - apart(n, t), 0) for n, t in ((place, text), (pair, text[later])))
+                all_words = size - sizes[text] * wanted
             else:
                 single, double, all_words = count[place] * scale, count[pair] * scale, size
             chance = (single + 1) / (all_words + vocabulary_size)
