@@ -27,7 +27,7 @@ from regframe.llm.blocks import LOWER, mix, text_blocks, word_hashes, words
 from regframe.llm.tables import read_corpus, stored
 from regframe.session import ship_package
 
-UNIT = 2_000_000
+UNIT = 1_000_000
 #: A bucket adds up the n-grams of about this many words at once.
 WORDS_IN_BUCKET = 4_000_000
 LEAST_BUCKETS = 64
