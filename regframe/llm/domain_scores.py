@@ -29,7 +29,7 @@ from regframe.session import ship_package
 
 UNIT = 1_000_000
 #: A bucket adds up the n-grams of about this many words at once.
-WORDS_IN_BUCKET = 4_000_000
+WORDS_IN_BUCKET = 1_000_000
 LEAST_BUCKETS = 64
 #: Target documents whose ids are sent to every task at most, 40 MB; more are joined by a shuffle.
 SENT_IDS = 5_000_000
@@ -65,6 +65,7 @@ def read_units(docs: DataFrame) -> DataFrame:
                 if sum(map(len, hashes)) >= UNIT:
                     yield unit()
                     ids, own, sizes, hashes = [], [], [], []
+                    pa.default_memory_pool().release_unused()
         if ids:
             yield unit()
 
@@ -107,6 +108,7 @@ def count_ngrams(units: DataFrame, buckets: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
+                pa.default_memory_pool().release_unused()
                 own, sizes, place, vocabulary = _unit_arrays(batch, row)
                 ngrams, text, later, pair = unit_ngrams(sizes, place, vocabulary)
                 order, lengths = _bucket_order(ngrams, buckets)
@@ -119,6 +121,7 @@ def count_ngrams(units: DataFrame, buckets: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["unit", "bucket", "single", "low", "high", "target", "background"]).filter(pa.array(lengths > 0))
 
     def add(table: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # what the last bucket has left
         table = table.combine_chunks()
         lists = [table[c].combine_chunks() for c in ("low", "high", "target", "background")]
         lengths = lists[0].value_lengths().to_numpy()
@@ -156,6 +159,7 @@ def score_domain(docs: DataFrame, target: DataFrame, weight: float = 1000.0) ->
     scale = in_target / max(1, in_all)
 
     def score(unit: pa.Table, totals: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         own, sizes, place, vocabulary = _unit_arrays(unit.combine_chunks(), 0)
         ngrams, text, later, pair = unit_ngrams(sizes, place, vocabulary)
         order, _ = _bucket_order(ngrams, buckets)
