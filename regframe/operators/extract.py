@@ -59,7 +59,7 @@ def _read_page(html, spec: RecordSpec) -> dict:
         return failed
     try:
         page = Page(html)
-        out = {"error": False, "scalars": page.span_texts(spec.scalars) + page.matching_texts(spec.patterns)}
+        out = {"error": False, "scalars": page.span_texts(spec.scalars) + page.named_texts(spec.exact)}
         for g in spec.keyed:
             out[g.name] = page.keyed_grid(g.table_fragment, [f for _, f in g.fields])
         for g in spec.positional:

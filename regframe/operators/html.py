@@ -164,6 +164,8 @@ _TOKEN = re.compile(
     r"|(<!--)"
     r"|<![dD][oO][cC][tT][yY][pP][eE][^>]*>"
 )
+# Where a field's whole name can start in a span id.
+_NAME_START = re.compile(r"\A|(?<=_)|(?<=lbl)")
 _ATTR = re.compile(rf"([a-zA-Z_:][-a-zA-Z0-9_:.]*)(?:{_WS}*={_WS}*(?:\"([^\"]*)\"|'([^']*)'))?")
 # Where a comment ends, and where script or style content ends: the standard tokenizer's rules.
 _COMMENT_END = re.compile(r"--\s*>")
@@ -311,10 +313,15 @@ class Page:
             out.append(spans[bisect_right(starts, pos) - 1].text() if pos >= 0 else None)
         return out
 
-    def matching_texts(self, patterns) -> list:
-        """Per regular expression, the text of the first span whose id matches; None when none does."""
-        ids = [(s.attrs["id"], s) for s in self.spans if s.attrs.get("id")]
-        hits = (next((s for sid, s in ids if re.search(pattern, sid)), None) for pattern in patterns)
+    def named_texts(self, names) -> list:
+        """Per name, the text of the first span whose id is that name or ends with it after an
+        underscore or ``lbl``; None when none does. One pass notes each id's possible names."""
+        first = {}
+        for span in self.spans:
+            sid = span.attrs.get("id") or ""
+            for start in _NAME_START.finditer(sid):
+                first.setdefault(sid[start.start() :], span)
+        hits = map(first.get, names)
         return [hit.text() if hit is not None else None for hit in hits]
 
     def keyed_grid(self, table_fragment: str, field_fragments) -> list:

@@ -2,8 +2,7 @@
 
 A ``RecordSpec`` says where each value of a record sits in a detail page:
 
-* scalar fields: the first ``span`` whose id contains a fragment, or matches a regular expression
-  such as that of ``whole_id``;
+* scalar fields: the first ``span`` whose id contains a fragment, or ends with it as a whole name;
 * keyed grids: the first ``table`` whose id contains a fragment, its rows with an id, and in
   each row the first ``span`` whose id contains a field fragment;
 * positional grids: the n-th ``table`` with class ``rgMasterTable``, its rows, and values by
@@ -14,16 +13,9 @@ The parser reads these specs on executors; all cleaning and row rules are Spark
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field, replace
 
 
-def whole_id(fragment: str) -> str:
-    """An expression for ids that end with ``fragment`` as a whole name: it starts the id or follows
-    an underscore or ``lbl``."""
-    return rf"(?:\A|_|lbl){re.escape(fragment)}\Z"
-
-
 @dataclass(frozen=True)
 class KeyedGrid:
     """A grid whose rows carry ids and whose values sit in spans with id fragments."""
@@ -59,10 +51,11 @@ class RecordSpec:
     keyed: tuple[KeyedGrid, ...] = ()
     positional: tuple[PositionalGrid, ...] = ()
     extra: dict = field(default_factory=dict)
-    patterns: tuple[str, ...] = ()  # expressions for further span ids, read after ``scalars``
+    exact: tuple[str, ...] = ()  # whole names of further fields, read after ``scalars``
 
-    def with_patterns(self, patterns: tuple[str, ...]) -> "RecordSpec":
-        return replace(self, patterns=patterns)
+    def reading(self, scalars: tuple[str, ...], exact: tuple[str, ...] = ()) -> "RecordSpec":
+        """The same grids with other scalar fields."""
+        return replace(self, scalars=scalars, exact=exact)
 
     def grid(self, name: str) -> KeyedGrid | PositionalGrid:
         for g in self.keyed + self.positional:
@@ -83,7 +76,7 @@ class RecordSpec:
             keyed=tuple(g for g in self.keyed if g.name in keep),
             positional=tuple(g for g in self.positional if g.name in keep),
             extra=self.extra,
-            patterns=self.patterns,
+            exact=self.exact,
         )
 
     def for_counting(self) -> "RecordSpec":
