@@ -175,17 +175,27 @@ class SheetWriter:
         return self.rows - 1
 
 
+def _column_spans(columns: int, keys: int, most: int) -> list[slice]:
+    """Which columns after the ``keys`` go to each workbook, if a sheet holds ``most`` with the keys."""
+    room = max(1, most - keys)
+    return [slice(at, min(at + room, columns)) for at in range(keys, max(columns, keys + 1), room)]
+
+
 def write_workbooks(df: DataFrame, path: str, sheet: str, prefix: str = "part",
                     widths: dict[str, int] | None = None, max_rows: int = SHEET_ROW_LIMIT - 1,
-                    manifest_path: str | None = None) -> DataFrame:
+                    manifest_path: str | None = None, max_columns: int = MAX_WIDTH_COLUMNS,
+                    keys: int = 0) -> DataFrame:
     """Write ``df`` as workbook shards under ``path`` and return the manifest.
 
     ``widths`` maps column names to display widths (see ``column_widths``); the manifest is
-    stored next to the shards so the write runs exactly once.
+    stored next to the shards so the write runs exactly once. Columns beyond ``max_columns`` go to
+    further workbooks of the same rows, each of which starts with the first ``keys`` columns.
     """
     header = df.columns
-    if len(header) > MAX_WIDTH_COLUMNS:
-        raise ValueError(f"a sheet holds at most {MAX_WIDTH_COLUMNS} columns, got {len(header)}")
+    max_columns = min(max_columns, MAX_WIDTH_COLUMNS)
+    if not 0 <= keys < max_columns:
+        raise ValueError(f"{keys} key columns leave no room in sheets of {max_columns}")
+    spans = _column_spans(len(header), keys, max_columns)
     width_list = [int(widths.get(c, 10)) for c in header] if widths else None
     limit = max(1, min(int(max_rows), SHEET_ROW_LIMIT - 1))
     folder = path.rstrip("/")
@@ -198,27 +208,36 @@ def write_workbooks(df: DataFrame, path: str, sheet: str, prefix: str = "part",
         attempt = ctx.attemptNumber()
         store, inside = open_store(folder)
         store.create_dir(inside)
-        writer = None
-        shard = 0
-        done = []
+        books, shard, done = [], 0, []
+
+        def close_books():
+            done.extend((book.final_path, book.close(), len(book.letters)) for book in books)
+
+        def part_of(values, span):
+            return values[:keys] + values[span]
+
         for batch in batches:
             columns = [batch.column(i).to_pylist() for i in range(batch.num_columns)]
             for r in range(batch.num_rows):
-                if writer is None or writer.rows - 1 >= limit:
-                    if writer is not None:
-                        done.append((writer.final_path, writer.close()))
-                    name = f"{prefix}-{part:05d}-{shard:03d}.xlsx"
-                    writer = SheetWriter(os.path.join(folder, name), sheet, header, width_list, attempt)
+                if not books or books[0].rows - 1 >= limit:
+                    close_books()
+                    name = os.path.join(folder, f"{prefix}-{part:05d}-{shard:03d}")
+                    names = [f"{name}{f'-{k:03d}' * (len(spans) > 1)}.xlsx" for k in range(len(spans))]
+                    books = [
+                        SheetWriter(n, sheet, part_of(header, s), width_list and part_of(width_list, s), attempt)
+                        for n, s in zip(names, spans)
+                    ]
                     shard += 1
-                writer.add([col[r] for col in columns])
-        if writer is not None:
-            done.append((writer.final_path, writer.close()))
+                values = [col[r] for col in columns]
+                for book, span in zip(books, spans):
+                    book.add(part_of(values, span))
+        close_books()
         yield pa.RecordBatch.from_pydict(
             {
-                "file": [p for p, _ in done],
+                "file": [d[0] for d in done],
                 "sheet": [sheet] * len(done),
-                "rows": [n for _, n in done],
-                "columns": [len(header)] * len(done),
+                "rows": [d[1] for d in done],
+                "columns": [d[2] for d in done],
             },
             schema=pa.schema(
                 [("file", pa.string()), ("sheet", pa.string()), ("rows", pa.int64()), ("columns", pa.int32())]
@@ -260,9 +279,7 @@ def write_wide_files(df: DataFrame, folder: str, name: str, sheet: str, keys: li
     import csv
 
     header = list(keys) + list(labels)
-    # A sheet has a limited number of columns: further labels go to further workbooks with the same keys.
-    room = max(1, MAX_WIDTH_COLUMNS - len(keys))
-    spans = [slice(at, min(at + room, len(header))) for at in range(len(keys), max(len(header), len(keys) + 1), room)]
+    spans = _column_spans(len(header), len(keys), MAX_WIDTH_COLUMNS)
     index = {label: len(keys) + i for i, label in enumerate(labels)}
     limit = max(1, min(int(max_rows), SHEET_ROW_LIMIT - 1))
     base = folder.rstrip("/")

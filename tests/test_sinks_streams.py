@@ -219,6 +219,20 @@ def test_more_labels_than_a_sheet_has_columns(spark, tmp_path, monkeypatch):
     assert len(read_csv_export(spark, f"{tmp_path}/snapshot_ts=s/wide_csv").columns) == 9
 
 
+@pytest.mark.parametrize("columns, most, books", [(10, 4, 3), (4, 4, 1), (1, 4, 1)])
+def test_columns_beyond_a_sheet_go_to_further_workbooks(spark, tmp_path, columns, most, books):
+    header = ["id", *(f"c{i}" for i in range(1, columns))]
+    rows = [tuple(f"{r}-{i}" for i in range(columns)) for r in range(3)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in header)).coalesce(1)
+    manifest = write_workbooks(df, str(tmp_path), "Wide", max_columns=most, keys=min(1, columns - 1)).collect()
+    assert len(manifest) == books and max(m.columns for m in manifest) <= most and {m.rows for m in manifest} == {3}
+    got = {}
+    for r in read_workbooks(spark, str(tmp_path)).collect():
+        cells = {c["name"]: c["value"] for c in r.cells}
+        got.setdefault(cells["id"], {}).update(cells)
+    assert got == {row[0]: dict(zip(header, row)) for row in rows}
+
+
 def test_unknown_stores_are_an_error():
     with pytest.raises(Exception):
         open_store("nowhere://host/folder")
