@@ -4,7 +4,7 @@ test; they mimic the registry's layout and its known dirt."""
 from pyspark.sql import functions as F
 
 from regframe import presets
-from regframe.operators.extract import explode_child, parse_pages
+from regframe.operators.extract import PAGES_AT_ONCE, explode_child, page_parser, parse_pages
 from regframe.plans.detail import licence_records
 
 SCHEMA = (
@@ -153,3 +153,19 @@ def test_parse_is_one_python_node(spark):
     records = licence_records(rows_for(spark))
     plan = records._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_pages_are_read_a_few_at_a_time():
+    held = []
+
+    class Pages(list):
+        def slice(self, at, length):
+            return Pages(self[at : at + length])
+
+        def to_pylist(self):
+            held.append(len(self))
+            return list(self)
+
+    read = page_parser(presets.DISTRIBUTION).func
+    assert len(read(Pages(["<html></html>"] * 120))) == 120 and max(held) <= PAGES_AT_ONCE
+    assert len(read(Pages())) == 0
