@@ -31,6 +31,8 @@ from regframe.sources.stores import open_store
 
 SHEET_ROW_LIMIT = 1_048_576
 MAX_WIDTH_COLUMNS = 16_384
+#: Cells that a task holds as Python values at once, about 10 MB, however wide or many its rows are.
+CELLS_AT_ONCE = 20_000
 
 MANIFEST = T.StructType(
     [
@@ -175,6 +177,14 @@ class SheetWriter:
         return self.rows - 1
 
 
+def _in_slices(batches, width: int):
+    """The batches in slices of about ``CELLS_AT_ONCE`` cells, for rows of ``width`` cells."""
+    rows = max(1, CELLS_AT_ONCE // max(1, width))
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _column_spans(columns: int, keys: int, most: int) -> list[slice]:
     """Which columns after the ``keys`` go to each workbook, if a sheet holds ``most`` with the keys."""
     room = max(1, most - keys)
@@ -216,7 +226,7 @@ def write_workbooks(df: DataFrame, path: str, sheet: str, prefix: str = "part",
         def part_of(values, span):
             return values[:keys] + values[span]
 
-        for batch in batches:
+        for batch in _in_slices(batches, len(header)):
             columns = [batch.column(i).to_pylist() for i in range(batch.num_columns)]
             for r in range(batch.num_rows):
                 if not books or books[0].rows - 1 >= limit:
@@ -303,7 +313,7 @@ def write_wide_files(df: DataFrame, folder: str, name: str, sheet: str, keys: li
         def close_books():
             done.extend((book.final_path, "xlsx", book.close(), len(book.letters)) for book in books)
 
-        for batch in batches:
+        for batch in _in_slices(batches, width):
             cols = [batch.column(i).to_pylist() for i in range(batch.num_columns)]
             for r in range(batch.num_rows):
                 values = [cols[i][r] for i in range(len(keys))] + [None] * len(labels)

@@ -16,7 +16,7 @@ from regframe.sources.csv import read_csv_export, write_csv
 from regframe.sources.snapshot import write_snapshot, write_wide_snapshot
 from regframe.sources.stores import open_store, read_version
 from regframe.sources.tables import DETAIL_PAGES, BATCH_LOGS
-from regframe.sources.workbooks import read_workbooks, write_workbooks
+from regframe.sources.workbooks import CELLS_AT_ONCE, _in_slices, read_workbooks, write_workbooks
 from regframe.streaming.extract import run_extraction
 from regframe.streaming.progress import run_progress
 from regframe.streaming.stalls import read_alerts, read_late_lines, run_alerts, stall_alerts
@@ -251,3 +251,15 @@ def test_stream_spreads_pages_only_when_its_source_has_few_files(spark):
     stream = read_stream(spark, src, "capture_id bigint, html string")
     assert "Repartition" in spread(stream, "capture_id", force=True)._jdf.queryExecution().logical().toString()
     assert "Repartition" not in spread(stream, "capture_id", force=False)._jdf.queryExecution().logical().toString()
+
+
+def test_wide_rows_are_written_and_read_in_small_slices(spark, tmp_path):
+    batches = pa.table({"n": range(1000)}).to_batches()
+    slices = list(_in_slices(batches, 5000))
+    assert max(s.num_rows for s in slices) == CELLS_AT_ONCE // 5000
+    assert [n for s in slices for n in s.column(0).to_pylist()] == list(range(1000))
+    labels = [f"c{i}" for i in range(200)]
+    wide = spark.range(0, 300, 1, 1).selectExpr(*[f"id * {i} AS {label}" for i, label in enumerate(labels)])
+    write_workbooks(wide, str(tmp_path / "wide"), "Wide")
+    rows = read_workbooks(spark, str(tmp_path / "wide")).orderBy("row_no").collect()
+    assert [[int(c["value"]) for c in r["cells"]] for r in rows] == [[n * i for i in range(200)] for n in range(300)]
