@@ -442,11 +442,6 @@ def sheet_rows(file):
     return name, rows()
 
 
-# Rows per Arrow batch handed back to Spark by the workbook reader, so a task holds at most
-# this many parsed rows however large its workbooks are.
-READ_CHUNK_ROWS = 20_000
-
-
 def list_workbooks(spark: SparkSession, path: str | list[str], glob: str = "*.xlsx") -> DataFrame:
     """``path`` and ``content`` of the workbook files; contents are read only if they are used."""
     reader = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True)
@@ -466,7 +461,7 @@ def read_workbooks(spark: SparkSession, path: str | list[str], glob: str = "*.xl
     """Many workbook files to one table: per data row of each first sheet, its non-empty
     cells labelled by the header row, as text. Duplicate header labels keep pandas-style
     ``label.1`` suffixes so every cell keeps its own label. Sheets are read as a stream of
-    rows and handed back in batches of ``READ_CHUNK_ROWS``, so memory doesn't grow with a file.
+    rows and handed back in batches of about ``CELLS_AT_ONCE`` cells, so memory doesn't grow with a file.
     Only files in a store that Spark alone can open are handed to the tasks whole."""
     from regframe.session import ship_package
 
@@ -483,7 +478,7 @@ def read_workbooks(spark: SparkSession, path: str | list[str], glob: str = "*.xl
         return {"file": [], "sheet": [], "row_no": [], "cells": []}
 
     def parse(batches):
-        out = empty()
+        out, held = empty(), 0
         for batch in batches:
             for i, p in enumerate(batch.column(0).to_pylist()):
                 if batch.num_columns > 1:
@@ -511,9 +506,10 @@ def read_workbooks(spark: SparkSession, path: str | list[str], glob: str = "*.xl
                     out["cells"].append(
                         [{"name": labels.get(i, column_letter(i)), "value": values[i]} for i in sorted(values)]
                     )
-                    if len(out["file"]) >= READ_CHUNK_ROWS:
+                    held += 1 + len(values)
+                    if held >= CELLS_AT_ONCE:
                         yield pa.RecordBatch.from_pydict(out, schema=schema)
-                        out = empty()
+                        out, held = empty(), 0
         if out["file"]:
             yield pa.RecordBatch.from_pydict(out, schema=schema)
 
