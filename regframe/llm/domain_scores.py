@@ -28,6 +28,8 @@ from regframe.llm.tables import read_corpus, stored
 from regframe.session import ship_package
 
 UNIT = 1_000_000
+#: A task writes and reads this many units at once, each of up to 12 MB.
+UNITS_IN_FILE = 2
 #: A bucket adds up the n-grams of about this many words at once.
 WORDS_IN_BUCKET = 1_000_000
 LEAST_BUCKETS = 64
@@ -70,7 +72,7 @@ def read_units(docs: DataFrame) -> DataFrame:
             yield unit()
 
     schema = "ids array<bigint>, own array<boolean>, sizes array<int>, words array<int>, vocabulary array<bigint>"
-    return stored(docs.mapInArrow(run, schema).withColumn("unit", F.monotonically_increasing_id()), "word-units")
+    return stored(docs.mapInArrow(run, schema).withColumn("unit", F.monotonically_increasing_id()), "word-units", UNITS_IN_FILE)
 
 
 def unit_ngrams(sizes: np.ndarray, place: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -13,14 +13,16 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
     """``df`` written to the shared work folder and read back.
 
     This cuts its lineage, so a lost executor doesn't repeat the work before it, and Spark
-    knows the table's true size when it chooses between a broadcast and a shuffled join.
+    knows the table's true size when it chooses between a broadcast and a shuffled join. Parquet is
+    written and read in groups of rows, 100 at least, so a table whose single rows take megabytes
+    needs a limit of ``rows_per_file``.
     """
     path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

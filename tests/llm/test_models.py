@@ -123,3 +123,11 @@ def test_blocks_hold_every_text_once():
     for limit in (1, 7, 10_000):
         got = [bytes(b.data[x:y]).decode() for b in text_blocks(column, limit, rows=3) for x, y in zip(b.offsets, b.offsets[1:])]
         assert got == [t or "" for t in texts]
+
+
+def test_units_of_words_lie_in_files_of_a_few(spark):
+    docs = spark.range(60).coalesce(1).selectExpr("id AS doc_id", "repeat(concat('word', id, ' and '), 50000) AS text", "false AS own")
+    units = domain_scores.read_units(docs)
+    in_files = [r["count"] for r in units.groupBy("_metadata.file_path").count().collect()]
+    assert sum(in_files) > domain_scores.UNITS_IN_FILE >= max(in_files)
+    assert units.selectExpr("sum(size(words))").first()[0] == 60 * 100_000
