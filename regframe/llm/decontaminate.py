@@ -7,6 +7,8 @@ that holds the wanted share of an item lacks fewer than k of its shingles, so it
 least one of the sketch. Texts that share a sketch value are candidates, and the exact count
 of shared shingles decides.
 
+Texts are read once. Only those of their shingles that some item has go on from there.
+
 Words are runs of letters, marks and digits in small letters. An item with fewer than five
 words has no shingle and is found nowhere; a null text is an empty one.
 """
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from regframe.llm.tables import read_corpus, stored
 
 WORDS_IN_SHINGLE = 5
+#: Shingles of a benchmark that are sent to every task; those of a larger one are shuffled.
+SENT_SHINGLES = 10_000_000
 
 
 def shingle_hashes(text: Column, size: int = WORDS_IN_SHINGLE) -> Column:
@@ -56,12 +60,14 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, share: float) -> DataFrame:
     """Leaks with the keys of their rows; ``texts`` is from ``_rows``."""
     key = ["_row", "_chars"]
     items = stored(_items(benchmark, share), "benchmark-items")
-    own = texts.select(*key, F.explode(shingle_hashes(F.col("text"))).alias("shingle"))
+    known = items.select("shingle").distinct()
+    if items.count() <= SENT_SHINGLES:
+        known = F.broadcast(known)
+    own = texts.select(*key, "doc_id", F.explode(shingle_hashes(F.col("text"))).alias("shingle"))
+    own = stored(own.join(known, "shingle", "left_semi"), "benchmark-shingles-of-texts")
     sketches = items.filter("sketch").select("item", "shingle")
-    candidates = stored(own.join(sketches, "shingle").select(*key, "item").distinct(), "leak-candidates")
-    near = texts.join(candidates.groupBy(*key).agg(F.collect_set("item").alias("items")), key)
-    near = near.select(*key, "doc_id", "items", F.explode(shingle_hashes(F.col("text"))).alias("shingle"))
-    shared = near.join(items, "shingle").filter(F.array_contains("items", F.col("item")))
+    candidates = own.join(sketches, "shingle").groupBy(*key).agg(F.collect_set("item").alias("items"))
+    shared = own.join(candidates, key).join(items, "shingle").filter(F.array_contains("items", F.col("item")))
     counts = shared.groupBy(*key, "doc_id", "item").agg(
         F.first("item_id").alias("item_id"), F.first("n_shingles").alias("n_shingles"), F.count_distinct("shingle").alias("n_shared")
     )

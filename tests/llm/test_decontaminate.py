@@ -53,3 +53,13 @@ def test_each_row_is_judged_by_itself(spark):
     benchmark = spark.createDataFrame([(7, item)], "item_id bigint, text string")
     assert sorted((r.doc_id or 0, r.containment) for r in find_leaks(docs, benchmark).collect()) == [(0, 1.0), (2, 1.0)]
     assert sorted(map(str, drop_leaks(docs, benchmark).collect())) == sorted(map(str, spark.createDataFrame([r for r in rows if r[1] != item], docs.schema).collect()))
+
+
+def test_texts_are_read_once(spark, tmp_path):
+    """The leaks are counted from stored shingles, so no text is read or shuffled again."""
+    item = "one two three four five six seven"
+    path = str(tmp_path / "docs")
+    spark.createDataFrame([(1, f"zero {item} eight"), (2, "clean")], "doc_id bigint, text string").write.parquet(path)
+    leaks = find_leaks(spark.read.parquet(path), spark.createDataFrame([(7, item)], "item_id bigint, text string"))
+    assert not [file for file in leaks.inputFiles() if path in file]
+    assert [(r.doc_id, r.item_id, r.n_shared) for r in leaks.collect()] == [(1, 7, 3)]
