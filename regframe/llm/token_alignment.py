@@ -4,11 +4,12 @@ Both tokenizers encode each text, and their tokens are laid over the same bytes.
 both end a token cut the tokens into groups; tokens of the two sides whose bytes overlap are
 linked. How many documents link a pair of ids tells which ids stand for each other.
 
-A first pass over the documents counts linked pairs, task by task. The distinct pairs get a
-minimal perfect hash, in shards. Tasks' counts become dense vectors in the hash's order, which
-are added up as a tree, ``FAN`` at a time. A second pass aligns the documents again and looks
-the totals up, checking each key. The totals are sent to the tasks in blocks of at most
-``BLOCK_PAIRS`` pairs: one block for most corpora, else one more pass for each further block.
+Each text is tokenized and aligned once, and its distinct linked pairs are stored with its digest. A
+pass over the stored pairs counts them, task by task. The distinct pairs get a minimal perfect hash,
+in shards. Tasks' counts become dense vectors in the hash's order, which are added up as a tree,
+``FAN`` at a time. A last pass looks each document's pairs up, checking each key. The totals are sent
+to the tasks in blocks of at most ``BLOCK_PAIRS`` pairs: one block for most corpora, else one more
+pass for each further block.
 
 Both tokenizers always end a token before a space or a line feed that follows a character that
 is no white space, so a text can be cut there and each distinct piece aligned once.
@@ -52,6 +53,7 @@ CACHED_PIECES, HELD_PAIRS = 600_000, 4_000_000
 PIECES_IN_LINE = 200
 
 LINKS = "part int, shard int, pairs array<bigint>, counts array<bigint>"
+ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, a binary, b binary, times binary"
 TOTALS = "shard int, part int, sizes array<bigint>, taken binary, pairs array<bigint>, counts array<bigint>"
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
@@ -88,7 +90,7 @@ class Aligner:
             else:
                 yield from self.encode([[piece] for piece in line])
 
-    def align(self, pieces: list[str], with_groups: bool = True) -> dict[str, np.ndarray | list[bytes]]:
+    def align(self, pieces: list[str]) -> dict[str, np.ndarray | list[bytes]]:
         """For each piece: its numbers of tokens and groups, its groups as text, and its links.
 
         ``links`` has the pairs of all pieces, id A in the upper 32 bits, and ``n_links`` how many
@@ -112,8 +114,8 @@ class Aligner:
         length = np.array([len(p) if p.isascii() else len(p.encode()) for p in pieces])
         piece_ends = np.cumsum(np.where(bad, 0, length))
         n_a, n_b, n_groups, n_links = (np.diff(np.searchsorted(at, piece_ends, side="right"), prepend=0) for at in (end_a, end_b, both, ends))
-        found = {"n_a": np.where(bad, -1, n_a), "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "links": links}
-        return found | ({"groups": self._groups(a, b, end_a, end_b, both, np.cumsum(n_a + n_b))} if with_groups else {})
+        groups = self._groups(a, b, end_a, end_b, both, np.cumsum(n_a + n_b))
+        return {"n_a": np.where(bad, -1, n_a), "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "links": links, "groups": groups}
 
     def _groups(self, a: np.ndarray, b: np.ndarray, end_a: np.ndarray, end_b: np.ndarray, both: np.ndarray, stops: np.ndarray) -> list[bytes]:
         """Each piece's groups as text; ``stops`` has the tokens up to each piece's end."""
@@ -130,37 +132,52 @@ class Aligner:
 
 
 class PairLinks:
-    """The distinct linked pairs of documents, with the pieces met before kept."""
+    """The alignments of documents, with the pieces met before kept."""
 
     def __init__(self, shared: tuple[str, bytes]) -> None:
         self.aligner = Aligner(*shared)
-        self.known: dict[str, bytes | None] = {}
+        self.id_types = [np.min_scalar_type(len(n) - 1) for n in (self.aligner.length_a, self.aligner.length_b)]
+        self.links: dict[str, bytes] = {}
+        self.groups: dict[str, bytes] = {}
+        self.numbers: dict[str, bytes] = {}
 
-    def of(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Distinct pairs of each text."""
-        pieces = [set(PIECES.findall(" " + t)) if t else set() for t in texts]
+    def learn(self, pieces: list[str]) -> None:
+        found = self.aligner.align(pieces)
+        raw, stops = found["links"].tobytes(), (8 * np.cumsum(found["n_links"])).tolist()
+        self.links.update((p, raw[i:j]) for p, i, j in zip(pieces, [0, *stops], stops))
+        self.groups.update(zip(pieces, found["groups"], strict=True))
+        rows = np.stack([found[n] for n in NUMBERS[:4]], axis=1).astype(np.int32)
+        raw, step = rows.tobytes(), 4 * rows.shape[1]
+        self.numbers.update((p, raw[step * i : step * (i + 1)]) for i, p in enumerate(pieces))
+
+    def alignments(self, texts: list[str]) -> Iterator[tuple[np.ndarray, bytes, np.ndarray]]:
+        """Each text's first four NUMBERS, its groups as text, and the pairs of all its links."""
+        pieces = [PIECES.findall(" " + t) if t else [] for t in texts]
         new = set().union(*pieces)
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known.clear()
-        if new := list(new.difference(self.known)):
-            found = self.aligner.align(new, with_groups=False)
-            raw, stops = found["links"].tobytes(), (8 * np.cumsum(found["n_links"])).tolist()
-            self.known.update((p, raw[i:j]) for p, i, j in zip(new, [0, *stops], stops))
-            self.known.update((new[i], None) for i in np.flatnonzero(found["n_a"] < 0))
+        if len(self.groups) + len(new) > CACHED_PIECES:
+            for kept in (self.links, self.groups, self.numbers):
+                kept.clear()
+        if new := list(new.difference(self.groups)):
+            self.learn(new)
         for own in pieces:
-            links = [self.known[p] for p in own]
-            yield np.unique(np.frombuffer(b"" if None in links else b"".join(links), dtype=np.int64))
+            rows = np.frombuffer(b"".join(map(self.numbers.__getitem__, own)), dtype=np.int32).reshape(-1, 4)
+            if len(rows) and rows[:, 0].min() >= 0:
+                links = np.frombuffer(b"".join(map(self.links.__getitem__, own)), dtype=np.int64)
+                yield rows.sum(axis=0, dtype=np.int64), b"".join(map(self.groups.__getitem__, own))[:-1], links
+            else:
+                yield np.zeros(4, dtype=np.int64), b"", np.zeros(0, dtype=np.int64)
+
+    def of(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Distinct pairs of each text."""
+        return (np.unique(links) for _, _, links in self.alignments(texts))
 
 
 class PairTotals:
-    """Documents' alignments with the corpus-wide totals of their links."""
+    """How many documents link each pair of some shards, and the highest total of each id on side A."""
 
-    def __init__(self, vocabulary: str, model: bytes, shards: dict[int, tuple], best: np.ndarray) -> None:
-        self.aligner = Aligner(vocabulary, model)
+    def __init__(self, shards: dict[int, tuple], best: np.ndarray) -> None:
         self.shards = {k: (PerfectHash(sizes, taken), pairs, counts) for k, (sizes, taken, pairs, counts) in shards.items()}
         self.best = best
-        self.groups: dict[str, bytes] = {}
-        self.numbers: dict[str, bytes] = {}
 
     def totals(self, pairs: np.ndarray) -> np.ndarray:
         """How many documents link each pair; 0 for pairs of other blocks."""
@@ -175,31 +192,12 @@ class PairTotals:
             out[own[right]] = counts[at[right]]
         return out
 
-    def learn(self, pieces: list[str]) -> None:
-        found = self.aligner.align(pieces)
-        links, n = found["links"], found["n_links"]
-        total = self.totals(links)
-        sums = [np.concatenate(([0], np.cumsum(x)))[np.concatenate(([0], np.cumsum(n)))] for x in (total == self.best[links >> 32], total)]
-        rows = np.stack([found["n_a"], found["n_b"], found["n_groups"], n, *map(np.diff, sums)], axis=1).astype(np.int64)
-        raw, step = rows.tobytes(), 8 * rows.shape[1]
-        self.groups.update(zip(pieces, found["groups"], strict=True))
-        self.numbers.update((p, raw[step * i : step * (i + 1)]) for i, p in enumerate(pieces))
-
-    def of(self, texts: list[str]) -> Iterator[tuple[np.ndarray, bytes]]:
-        """Each text's NUMBERS, and its groups as text."""
-        pieces = [PIECES.findall(" " + t) if t else [] for t in texts]
-        new = set().union(*pieces)
-        if len(self.groups) + len(new) > CACHED_PIECES:
-            self.groups.clear()
-            self.numbers.clear()
-        if new := list(new.difference(self.groups)):
-            self.learn(new)
-        for own in pieces:
-            rows = np.frombuffer(b"".join(map(self.numbers.__getitem__, own)), dtype=np.int64).reshape(-1, len(NUMBERS))
-            if len(rows) and rows[:, 0].min() >= 0:
-                yield rows.sum(axis=0), b"".join(map(self.groups.__getitem__, own))[:-1]
-            else:
-                yield np.zeros(len(NUMBERS), dtype=np.int64), b""
+    def sums(self, pairs: np.ndarray, times: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+        """``n_best`` and ``count_sum`` of documents with ``n`` distinct pairs each."""
+        pairs, at = np.unique(pairs, return_inverse=True)
+        total = self.totals(pairs)
+        stops = np.append(0, np.cumsum(n))
+        return [np.diff(np.append(0, np.cumsum(x[at] * times))[stops]) for x in (total == self.best[pairs >> 32], total)]
 
 
 @lru_cache(maxsize=1)
@@ -208,8 +206,8 @@ def _links(shared: Broadcast) -> PairLinks:
 
 
 @lru_cache(maxsize=1)
-def _totals(tokenizers: Broadcast, totals: Broadcast) -> PairTotals:
-    return PairTotals(*tokenizers.value, *totals.value)
+def _totals(totals: Broadcast) -> PairTotals:
+    return PairTotals(*totals.value)
 
 
 def shard_of(pairs: np.ndarray) -> np.ndarray:
@@ -222,8 +220,39 @@ def _summed(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
     return pairs, np.bincount(at, weights=np.concatenate(counts), minlength=len(pairs)).astype(np.int64)
 
 
-def linked_pairs(docs: DataFrame, tokenizers: Broadcast, text_col: str = "text") -> DataFrame:
-    """How many documents of each task link each pair, a row for each shard of pairs (``LINKS``)."""
+def aligned(docs: DataFrame, tokenizers: Broadcast, id_col: str, text_col: str) -> DataFrame:
+    """A row for each document: ``id`` and ``ALIGNED``, where ``a``, ``b`` and ``times`` hold its
+    distinct linked pairs and how often it links them."""
+
+    def run(batches):
+        for batch in small_batches(batches):
+            made = _links(tokenizers)
+            numbers, digests, pairs = [], [], []
+            for own, groups, links in made.alignments(batch.column(1).to_pylist()):
+                numbers.append(own)
+                digests.append(hashlib.sha256(groups).hexdigest() if groups else "")
+                links, times = np.unique(links, return_counts=True)
+                ids = (x.astype(t).tobytes() for x, t in zip((links >> 32, links & 0xFFFFFFFF), made.id_types, strict=True))
+                pairs.append((*ids, times.astype(np.uint32).tobytes()))
+            columns = [batch.column(0), *map(pa.array, np.stack(numbers, axis=1)), pa.array(digests, pa.string())]
+            columns += [pa.array(x, pa.binary()) for x in zip(*pairs, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", *NUMBERS[:4], "groups_sha256", "a", "b", "times"])
+
+    return docs.select(id_col, text_col).mapInArrow(run, f"`id` {docs.schema[id_col].dataType.simpleString()}, {ALIGNED}")
+
+
+def stored_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of a batch of aligned documents, how often each is linked, and each document's number of pairs."""
+    a, b, times = (batch.column(name).to_pylist() for name in ("a", "b", "times"))
+    n = np.array([len(x) // 4 for x in times], dtype=np.int64)
+    times = np.frombuffer(b"".join(times), dtype=np.uint32).astype(np.int64)
+    raw = [b"".join(x) for x in (a, b)]
+    a, b = (np.frombuffer(x, dtype=f"u{len(x) // max(1, len(times)) or 1}").astype(np.int64) for x in raw)
+    return a << 32 | b, times, n
+
+
+def linked_pairs(docs: DataFrame) -> DataFrame:
+    """How many aligned documents of each task link each pair, a row for each shard of pairs (``LINKS``)."""
 
     def run(batches):
         part, pairs, counts, held = TaskContext.get().partitionId(), [], [], 0
@@ -237,7 +266,7 @@ def linked_pairs(docs: DataFrame, tokenizers: Broadcast, text_col: str = "text")
                 yield pa.RecordBatch.from_arrays(columns, ["part", "shard", "pairs", "counts"])
 
         for batch in small_batches(batches):
-            own, n = np.unique(np.concatenate(list(_links(tokenizers).of(batch.column(0).to_pylist()))), return_counts=True)
+            own, n = np.unique(stored_pairs(batch)[0], return_counts=True)
             pairs.append(own)
             counts.append(n)
             held += len(own)
@@ -250,7 +279,7 @@ def linked_pairs(docs: DataFrame, tokenizers: Broadcast, text_col: str = "text")
         if pairs:
             yield from handed_on()
 
-    return docs.select(text_col).mapInArrow(run, LINKS)
+    return docs.select("a", "b", "times").mapInArrow(run, LINKS)
 
 
 def pair_totals(links: DataFrame) -> DataFrame:
@@ -317,7 +346,8 @@ def align_tokens(docs: DataFrame, vocabulary_path: str, model_path: str, id_col:
     ship_package(spark)
     with open(model_path, "rb") as file:
         tokenizers = spark.sparkContext.broadcast((read_vocabulary(vocabulary_path), file.read()))
-    totals = pair_totals(stored(linked_pairs(docs, tokenizers, text_col), "linked-pairs"))
+    rows = stored(aligned(docs, tokenizers, id_col, text_col).withColumn("_row", F.monotonically_increasing_id()), "aligned-documents")
+    totals = pair_totals(stored(linked_pairs(rows), "linked-pairs"))
     of_a = totals.select(F.explode(F.arrays_zip("pairs", "counts")).alias("x"))
     of_a = of_a.groupBy(F.shiftright("x.pairs", 32).cast("int").alias("a")).agg(F.max("x.counts").alias("best")).toPandas()
     best = np.zeros(1 + int(of_a["a"].max()) if len(of_a) else 1, dtype=np.int64)  # as long as the vocabulary at most
@@ -330,21 +360,18 @@ def align_tokens(docs: DataFrame, vocabulary_path: str, model_path: str, id_col:
             room = BLOCK_PAIRS
         blocks[-1].append(shard)
         room -= n
-    kind = docs.schema[id_col].dataType.simpleString()
-    if len(blocks) == 1:
-        return _looked_up(docs.select(id_col, text_col), kind, tokenizers, totals, best, blocks[0]).withColumnRenamed("id", id_col)
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("_row"), text_col, id_col), "numbered-documents")
-    each = [_looked_up(rows.select("_row", text_col), "bigint", tokenizers, totals, best, block) for block in blocks]
+    each = [_looked_up(rows, totals, best, block) for block in blocks]
     every = each[0]
-    for more in each[1:]:
-        every = every.unionAll(more)
-    same = [F.first(c).alias(c) for c in [*NUMBERS[:4], "groups_sha256"]]
-    summed = every.groupBy("id").agg(*same, *(F.sum(c).alias(c) for c in NUMBERS[4:]))
-    return rows.join(summed, rows["_row"] == summed["id"]).select(id_col, *NUMBERS, "groups_sha256")
+    if len(each) > 1:
+        for more in each[1:]:
+            every = every.unionAll(more)
+        same = [F.first(c).alias(c) for c in ["id", *NUMBERS[:4], "groups_sha256"]]
+        every = every.groupBy("_row").agg(*same, *(F.sum(c).alias(c) for c in NUMBERS[4:]))
+    return every.select(F.col("id").alias(id_col), *NUMBERS, "groups_sha256")
 
 
-def _looked_up(docs: DataFrame, kind: str, tokenizers: Broadcast, totals: DataFrame, best: np.ndarray, block: list[int]) -> DataFrame:
-    """The second pass, for the totals of some shards: ``docs`` has an id and a text."""
+def _looked_up(docs: DataFrame, totals: DataFrame, best: np.ndarray, block: list[int]) -> DataFrame:
+    """Aligned documents with ``n_best`` and ``count_sum`` from the totals of some shards."""
     shards = {}
     for row in totals.filter(F.col("shard").isin(block)).toArrow().to_batches(max_chunksize=1):
         columns = {name: row.column(name)[0] for name in ("shard", "sizes", "taken", "pairs", "counts")}
@@ -353,15 +380,15 @@ def _looked_up(docs: DataFrame, kind: str, tokenizers: Broadcast, totals: DataFr
         shards[columns["shard"].as_py()] = (sizes, taken, *(columns[c].values.to_numpy() for c in ("pairs", "counts")))
     shared = docs.sparkSession.sparkContext.broadcast((shards, best))
 
+    same = ["_row", "id", *NUMBERS[:4], "groups_sha256"]
+
     def run(batches):
         for batch in small_batches(batches):
-            numbers, groups = zip(*_totals(tokenizers, shared).of(batch.column(1).to_pylist()), strict=True)
-            digests = [hashlib.sha256(g).hexdigest() if g else "" for g in groups]
-            columns = [batch.column(0), *map(pa.array, np.stack(numbers, axis=1)), pa.array(digests, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", *NUMBERS, "groups_sha256"])
+            sums = map(pa.array, _totals(shared).sums(*stored_pairs(batch)))
+            yield pa.RecordBatch.from_arrays([*map(batch.column, same), *sums], [*same, *NUMBERS[4:]])
 
-    numbers = ", ".join(f"{n} bigint" for n in NUMBERS)
-    return docs.mapInArrow(run, f"`id` {kind}, {numbers}, groups_sha256 string")
+    kinds = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in same]
+    return docs.mapInArrow(run, ", ".join([*kinds, *(f"{c} bigint" for c in NUMBERS[4:])]))
 
 
 def aligned_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

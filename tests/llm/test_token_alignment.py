@@ -93,6 +93,14 @@ def test_many_tasks_blocks_and_full_caches_change_nothing(docs, monkeypatch):
     assert [x.tolist() for t in TEXTS for x in pairs.of([t])] == expected
 
 
+def test_texts_are_tokenized_once(docs, spark, tmp_path):
+    """Totals are looked up for stored pairs, so the result doesn't read the texts again."""
+    docs.write.parquet(str(tmp_path / "docs"))
+    result = token_alignment.align_tokens(spark.read.parquet(str(tmp_path / "docs")), *PATHS)
+    assert not [file for file in result.inputFiles() if str(tmp_path) in file]
+    assert rows_of(result) == dict(enumerate(plain(TEXTS)))
+
+
 def test_empty_table_and_null_ids(docs, spark):
     assert token_alignment.align_tokens(docs.limit(0), *PATHS).collect() == []
     twice = spark.createDataFrame([(None, "some text"), (None, "other text"), (1, "some text"), (1, "some text")], "doc_id bigint, text string")
