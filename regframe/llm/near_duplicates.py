@@ -13,6 +13,11 @@
 A bucket may hold thousands of classes, so its pairs are never listed. First each class is
 compared with the likeliest of its buckets' centres, one random class a bucket. This joins
 large groups. Then only pairs that are still in different components are compared.
+
+Groups of copies that are changed slightly too much for a link keep many such pairs. So each class
+of a crowded bucket is described once by how its set differs from that of a reference class, which
+the whole group shares. Two descriptions give the exact similarity of the full sets, so these
+pairs need neither their texts nor an estimate.
 """
 
 from __future__ import annotations
@@ -36,6 +41,10 @@ MISS = 1e-7
 BITS = 2
 #: Minima whose low bits are kept. The estimate's error falls with the root of this number.
 KEPT = 1024
+#: Classes in a bucket from which on they are described by their differences from a reference.
+CROWDED = 50
+#: Numbers in the longest description. Classes that need more are compared by their texts.
+LONGEST = 1000
 
 
 def text_shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,30 +126,95 @@ def sketches(docs: DataFrame, size: int, similarity: float) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of documents with both texts."""
+    left = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    right = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+
+
+def paired_sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[np.ndarray]]]:
+    """Slices of a batch of ``with_texts``, each with the shingle sets of its first and second texts."""
+    for at in range(0, batch.num_rows, 200):
+        part = batch.slice(at, 200)
+        sets = []
+        for column in (2, 3):
+            own = []
+            for block in text_blocks(part.column(column)):
+                bounds, values = text_shingles(block, size)
+                own += [values[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            sets.append(own)
+        yield part, *sets
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of documents whose full shingle sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                sets = []
-                for column in (2, 3):
-                    own = []
-                    for block in text_blocks(part.column(column)):
-                        bounds, values = text_shingles(block, size)
-                        own += [values[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                    sets.append(own)
+            for part, first, second in paired_sets(batch, size):
                 same = []
-                for x, y in zip(*sets, strict=True):
+                for x, y in zip(first, second, strict=True):
                     both = len(np.intersect1d(x, y, assume_unique=True))
                     same.append(100 * both >= percent * (len(x) + len(y) - both))
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1)], ["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    left = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    texts = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-    return texts.mapInArrow(run, "a bigint, b bigint")
+    return with_texts(pairs, docs).mapInArrow(run, "a bigint, b bigint")
+
+
+def references(shared: DataFrame) -> DataFrame:
+    """For each class of a crowded bucket a reference class (a, b), the same for most of its group.
+
+    It is the centre of the largest bucket that the classes in any of its own buckets are in.
+    """
+    places = shared.select("band", "doc_id", F.struct("n", "centre_id").alias("top"))
+    places = places.join(shared.filter(F.col("n") >= CROWDED).select("doc_id").distinct(), "doc_id", "left_semi")
+    of_class = places.groupBy("doc_id").agg(F.max("top").alias("top"))
+    of_bucket = places.select("band", "doc_id").join(of_class, "doc_id").groupBy("band").agg(F.max("top").alias("top"))
+    found = places.select("band", "doc_id").join(of_bucket, "band").groupBy("doc_id").agg(F.max("top").alias("top"))
+    return found.select(F.col("doc_id").alias("a"), F.col("top.centre_id").alias("b"))
+
+
+def describe(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The full shingle set of each document a, told by that of its reference b: ``held`` has a bit
+    for each shingle of b, set if a has it too, and ``added`` lists the others of a."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, first, second in paired_sets(batch, size):
+                held, added = [], []
+                for x, y in zip(first, second, strict=True):
+                    bits = np.packbits(np.isin(y, x, assume_unique=True))
+                    held.append(np.pad(bits, (0, -len(bits) % 8)).view(np.int64))
+                    added.append(np.setdiff1d(x, y, assume_unique=True).view(np.int64))
+                short = [len(h) + len(a) <= LONGEST for h, a in zip(held, added, strict=True)]
+                numbers = pa.list_(pa.int64())
+                columns = [part.column(0), part.column(1), pa.array([len(x) for x in first], pa.int64()), pa.array(held, numbers), pa.array(added, numbers)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "reference", "size", "held", "added"]).filter(pa.array(short, pa.bool_()))
+
+    return with_texts(pairs, docs).mapInArrow(run, "doc_id bigint, reference bigint, size bigint, held array<bigint>, added array<bigint>")
+
+
+def links_to_hubs(described: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) of described classes with the one nearest to their reference.
+
+    That is the least changed copy of its group, so most classes with any link are linked with it.
+    """
+    own = F.struct(*(F.col(c).alias(f"{c}_a") for c in described.columns if c != "reference"))
+    nearest = F.struct(F.col("size") - 2 * F.size("added"), "doc_id")
+    hubs = described.filter("doc_id <> reference").groupBy("reference").agg(F.max_by(own, nearest).alias("hub")).select("reference", "hub.*")
+    linked = described.join(hubs, "reference").filter((F.col("doc_id") != F.col("doc_id_a")) & linked_by_description(percent))
+    return linked.select(F.col("doc_id").alias("a"), F.col("doc_id_a").alias("b"))
+
+
+def linked_by_description(percent: int) -> Column:
+    """Whether two sets with the same reference, the second in columns ending in ``_a``, are similar enough."""
+    sizes = F.col("size") + F.col("size_a")
+    new, new_a = F.size("added"), F.size("added_a")
+    most = F.least(F.col("size") - new, F.col("size_a") - new_a) + F.least(new, new_a)
+    held = F.aggregate(F.zip_with("held", "held_a", lambda x, y: F.bit_count(x.bitwiseAND(y))), F.lit(0), lambda s, n: s + n)
+    both = held + F.size(F.array_intersect("added", "added_a"))
+    return ((100 + percent) * most >= percent * sizes) & ((100 + percent) * both >= percent * sizes)
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -164,7 +238,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     centres = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min_by("doc_id", F.xxhash64("band", "doc_id")).alias("centre_id"))
     centres = centres.filter("n > 1").join(signatures.select(F.col("doc_id").alias("centre_id"), F.col("packed").alias("centre")), "centre_id")
     near = similarity_estimate(F.col("packed"), F.col("centre")).alias("near")
-    shared = members.join(centres, "band").join(signatures, "doc_id").select("band", "doc_id", "bands", "packed", "centre_id", near)
+    shared = members.join(centres, "band").join(signatures, "doc_id").select("band", "n", "doc_id", "bands", "packed", "centre_id", near)
     shared = stored(shared, "shared-buckets")
 
     chance = 2.0**-BITS
@@ -172,25 +246,28 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     least = similarity - 5 * math.sqrt(match * (1 - match) / KEPT) / (1 - chance)
     first = shared.filter((F.col("doc_id") != F.col("centre_id")) & (F.col("near") >= least)).groupBy(F.col("doc_id").alias("a"))
     first = stored(first.agg(F.max_by("centre_id", F.struct("near", "centre_id")).alias("b")), "first-pairs")
-    found = connected_components(confirm(first, docs, size, percent))
+    described = stored(describe(references(shared), docs, size), "descriptions")
+    found = connected_components(confirm(first, docs, size, percent).unionByName(links_to_hubs(described, percent)))
 
     component = found.select(F.col("node").alias("doc_id"), "component")
-    of_centre = found.select(F.col("node").alias("centre_id"), F.col("component").alias("centre_component"))
-    labelled = (
-        shared.join(component, "doc_id", "left")
-        .join(of_centre, "centre_id", "left")
-        .withColumns({"component": F.coalesce("component", "doc_id"), "main": F.coalesce("centre_component", "centre_id")})
-    )
-    apart = labelled.filter(F.col("component") != F.col("main"))
-    apart = apart.select("band", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "bands", "packed", "component")))
+    labelled = shared.join(component, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    main = labelled.groupBy("band", "component").count().groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    labelled = labelled.join(described, "doc_id", "left")
+    apart = labelled.join(main, "band").filter(F.col("component") != F.col("main"))
+    compared = ("doc_id", "bands", "packed", "component", *described.columns[1:])
+    apart = apart.select("band", *(F.col(c).alias(f"{c}_a") for c in compared))
+    certain = F.coalesce(F.col("reference") == F.col("reference_a"), F.lit(False))
+    likely = similarity_estimate(F.col("packed"), F.col("packed_a")) >= least
     # A pair counts in the first band that both have, so it is made once however many they share.
-    rest = apart.join(labelled, "band").filter(
+    rest = apart.join(labelled.select("band", *compared), "band").filter(
         (F.col("component") != F.col("component_a"))
-        & (similarity_estimate(F.col("packed"), F.col("packed_a")) >= least)
+        & F.when(certain, linked_by_description(percent)).otherwise(likely)
         & (F.get(F.array_intersect("bands", "bands_a"), F.lit(0)) == F.col("band"))
     )
-    rest = stored(rest.select(F.least("doc_id_a", "doc_id").alias("a"), F.greatest("doc_id_a", "doc_id").alias("b")).distinct(), "other-pairs")
-    links = confirm(rest, docs, size, percent).unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    rest = rest.select(F.least("doc_id_a", "doc_id").alias("a"), F.greatest("doc_id_a", "doc_id").alias("b"), certain.alias("certain"))
+    rest = stored(rest.distinct(), "other-pairs")
+    links = confirm(rest.filter("NOT certain").select("a", "b"), docs, size, percent).unionByName(rest.filter("certain").select("a", "b"))
+    links = links.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
     found = connected_components(links)
 
     of_class = classes.select("digest", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")

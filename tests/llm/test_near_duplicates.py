@@ -3,6 +3,7 @@
 import random
 import re
 
+from regframe.llm import near_duplicates as module
 from regframe.llm.components import connected_components
 from regframe.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
@@ -62,6 +63,32 @@ def test_groups_match_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_copies_changed_too_much_are_told_apart_without_their_texts(spark, monkeypatch):
+    draw = random.Random(4)
+    base = [f"w{i}" for i in range(300)]  # made up for the test, as are its changed copies
+    rows = []
+    for doc_id in range(150):
+        copy = list(base)
+        for at in draw.sample(range(300), draw.choice([3, 4, 5, 6, 7])):
+            copy[at] = f"new{draw.randrange(2000)}"
+        rows.append((doc_id, " ".join(copy)))
+    compared = []
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return confirm(pairs, *args)
+
+    confirm = module.confirm
+    monkeypatch.setattr(module, "confirm", counted)
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 85).collect()
+    sets = {d: shingles(t, 3) for d, t in rows}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    expected = plain_components(sets, links)
+    assert 10 < len(set(expected.values())) < 140
+    assert {r.doc_id: r.component_id for r in got} == expected
+    assert sum(compared) <= 2 * len(rows)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (300, 200), (300, 200)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "x bigint, y bigint")).collect()}
