Page reader: read attributes when asked for and text-only elements whole

Symptom: extract_machines took 1,268 CPU seconds per GB of detail pages, nearly all of it in Python.
Evidence: Of that, 1,155 were Python and 107 JVM. Building the element tree was about two thirds of a page's time: attributes of every cell were parsed, each text and tag took a match of its own, and span ids were joined even when no field was wanted.
Fix: A match now takes the text before a tag, and an element that holds only text, in one step. Attributes stay as markup until a lookup needs them, and lookups by span id share one joined text of all ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1459 -> 761 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 130 -> 63 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7415 -> 3727 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.86 GB, longest task 169 -> 92 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1428 -> 756 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 121 -> 84 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from functools import cached_property
 from html import unescape
 from html.parser import HTMLParser
+from itertools import accumulate
 
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link menuitem meta param source track wbr "
@@ -26,15 +28,24 @@ HIDDEN_TEXT_TAGS = frozenset(("script", "style", "template", "rt", "rp"))
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children")
+    __slots__ = ("tag", "_attrs", "children")
 
-    def __init__(self, tag: str, attrs: dict):
+    def __init__(self, tag: str, attrs: dict | str):
         self.tag = tag
-        self.attrs = attrs
+        self._attrs = attrs
         self.children: list = []
 
+    @property
+    def attrs(self) -> dict:
+        """The attributes; those given as markup are read when first asked for."""
+        if self._attrs.__class__ is str:
+            self._attrs = _attr_dict(self._attrs)
+        return self._attrs
+
     def text(self) -> str:
         """All descendant text, concatenated in document order."""
+        if not self.children:
+            return ""
         out: list[str] = []
         _strings(self, out)
         return "".join(out)
@@ -155,17 +166,17 @@ class _TreeBuilder(HTMLParser):
 # as the standard tokenizer (same tag and attribute names, same unescaping, same comment and
 # script boundaries) in a single regular-expression pass; a page with anything else (unquoted
 # values, stray '<', a tag cut off by truncation, CDATA) is read by the standard tokenizer.
+# One match takes the text before a tag with the tag, and an element that holds only text whole.
 _WS = "[ \t\n\r\f]"
 _TOKEN = re.compile(
-    r"([^<]+)"
-    rf"|<([a-zA-Z][a-zA-Z0-9]*)((?:{_WS}+[a-zA-Z_:][-a-zA-Z0-9_:.]*"
-    rf"(?:{_WS}*={_WS}*(?:\"[^\"]*\"|'[^']*'))?)*){_WS}*(/?)>"
-    rf"|</([a-zA-Z][a-zA-Z0-9]*){_WS}*>"
-    r"|(<!--)"
+    r"(?P<text>[^<]*)(?:"
+    rf"<(?P<start>[a-zA-Z][a-zA-Z0-9]*)(?P<attrs>(?:{_WS}+[a-zA-Z_:][-a-zA-Z0-9_:.]*"
+    rf"(?:{_WS}*={_WS}*(?:\"[^\"]*\"|'[^']*'))?)*){_WS}*(?:(?P<closed>/)>|>(?:(?P<only>[^<]*)</(?P=start)>)?)"
+    rf"|</(?P<end>[a-zA-Z][a-zA-Z0-9]*){_WS}*>"
+    r"|(?P<comment><!--)"
     r"|<![dD][oO][cC][tT][yY][pP][eE][^>]*>"
+    r"|\Z)"
 )
-# Where a field's whole name can start in a span id.
-_NAME_START = re.compile(r"\A|(?<=_)|(?<=lbl)")
 _ATTR = re.compile(rf"([a-zA-Z_:][-a-zA-Z0-9_:.]*)(?:{_WS}*={_WS}*(?:\"([^\"]*)\"|'([^']*)'))?")
 # Where a comment ends, and where script or style content ends: the standard tokenizer's rules.
 _COMMENT_END = re.compile(r"--\s*>")
@@ -173,9 +184,9 @@ _RAW_END = {tag: re.compile(r"</\s*%s\s*>" % tag, re.I) for tag in ("script", "s
 
 
 class _Tree:
-    """The element tree and per-tag element lists of one page."""
+    """The element tree of one page, and all its elements in document order."""
 
-    __slots__ = ("root", "spans", "tables", "inputs", "by_tag", "all")
+    __slots__ = ("root", "all")
 
 
 def _fast_tree(html: str) -> "_Tree | None":
@@ -190,10 +201,6 @@ def _fast_tree(html: str) -> "_Tree | None":
     children = root.children
     open_count: dict = {}
     hidden = 0
-    spans: list = []
-    tables: list = []
-    inputs: list = []
-    by_tag: dict = {}
     every: list = []
     pos, n = 0, len(html)
     match = _TOKEN.match
@@ -202,32 +209,25 @@ def _fast_tree(html: str) -> "_Tree | None":
         if m is None:
             return None
         pos = m.end()
-        kind = m.lastindex
-        if kind == 1:
-            if not hidden:
-                text = m.group(1)
-                children.append(unescape(text) if "&" in text else text)
-        elif kind == 4:
-            tag = m.group(2).lower()
-            attrs = m.group(3)
-            el = Element(tag, _attr_dict(attrs) if attrs else {})
+        text, start, attrs, closed, only, end, comment = m.groups()
+        if text and not hidden:
+            children.append(unescape(text) if "&" in text else text)
+        if start:
+            tag = start.lower()
+            el = Element(tag, attrs)
             children.append(el)
             every.append(el)
-            if tag == "span":
-                spans.append(el)
-            elif tag == "table":
-                tables.append(el)
-            elif tag == "input":
-                inputs.append(el)
-            else:
-                by_tag.setdefault(tag, []).append(el)
-            if m.group(4) or tag in VOID_TAGS:
+            if closed:
+                continue
+            if tag in VOID_TAGS:
+                if only is not None:
+                    # The text after a void element belongs to its parent.
+                    pos = m.start("only")
+                continue
+            if only is not None:
+                if only and not hidden and tag not in HIDDEN_TEXT_TAGS:
+                    el.children.append(unescape(only) if "&" in only else only)
                 continue
-            stack.append(el)
-            children = el.children
-            open_count[tag] = open_count.get(tag, 0) + 1
-            if tag in HIDDEN_TEXT_TAGS:
-                hidden += 1
             raw_end = _RAW_END.get(tag)
             if raw_end is not None:
                 close = raw_end.search(html, pos)
@@ -235,12 +235,14 @@ def _fast_tree(html: str) -> "_Tree | None":
                     return None
                 # Script and style text is hidden; only the closing tag matters.
                 pos = close.end()
-                stack.pop()
-                open_count[tag] -= 1
-                hidden -= 1
-                children = stack[-1].children
-        elif kind == 5:
-            tag = m.group(5).lower()
+                continue
+            stack.append(el)
+            children = el.children
+            open_count[tag] = open_count.get(tag, 0) + 1
+            if tag in HIDDEN_TEXT_TAGS:
+                hidden += 1
+        elif end:
+            tag = end.lower()
             if not open_count.get(tag):
                 continue
             while len(stack) > 1:
@@ -251,14 +253,13 @@ def _fast_tree(html: str) -> "_Tree | None":
                 if el.tag == tag:
                     break
             children = stack[-1].children
-        elif kind == 6:
+        elif comment:
             close = _COMMENT_END.search(html, pos)
             if close is None:
                 return None
             pos = close.end()
     tree = _Tree()
-    tree.root, tree.spans, tree.tables, tree.inputs = root, spans, tables, inputs
-    tree.by_tag, tree.all = by_tag, every
+    tree.root, tree.all = root, every
     return tree
 
 
@@ -282,48 +283,48 @@ class Page:
             builder.feed(html)
             builder.close()
         self.root = builder.root
-        self.spans = builder.spans
-        self.tables = builder.tables
-        self.inputs = builder.inputs
-        self.by_tag = builder.by_tag
         self.all = builder.all
+        self.spans = self.elements("span")
+        self.tables = self.elements("table")
+
+    @cached_property
+    def span_ids(self) -> tuple[str, list[int]]:
+        """All span ids, each followed by a separator that no field name holds, and where each
+        starts, with the end of the text last. A search in the text tells the span by bisecting."""
+        ids = [s.attrs.get("id") or "" for s in self.spans]
+        return "".join([sid + "\0" for sid in ids]), [0, *accumulate(len(sid) + 1 for sid in ids)]
 
     def span_texts(self, fragments) -> list:
-        """Per fragment, the text of the first span whose id contains it; None when none does.
-
-        The span ids are joined once with a separator no fragment holds, so each fragment is
-        one substring search; the match position gives the span by bisecting the id offsets.
-        """
-        spans = self.spans
-        ids = [s.attrs.get("id") or "" for s in spans]
-        joined = "\0".join(ids)
-        starts = []
-        at = 0
-        for sid in ids:
-            starts.append(at)
-            at += len(sid) + 1
+        """Per fragment, the text of the first span whose id contains it; None when none does."""
         out = []
         for frag in fragments:
+            joined, starts = self.span_ids
             if not frag or "\0" in frag:
                 # Outside the joined search: scan the ids one by one.
-                hit = next((sp for sid, sp in zip(ids, spans) if sid and frag in sid), None)
+                hit = next((sp for sp in self.spans if sp.attrs.get("id") and frag in sp.attrs["id"]), None)
                 out.append(hit.text() if hit is not None else None)
                 continue
             pos = joined.find(frag)
-            out.append(spans[bisect_right(starts, pos) - 1].text() if pos >= 0 else None)
+            out.append(self.spans[bisect_right(starts, pos) - 1].text() if pos >= 0 else None)
         return out
 
     def named_texts(self, names) -> list:
         """Per name, the text of the first span whose id is that name or ends with it after an
-        underscore or ``lbl``; None when none does. One pass notes each id's possible names."""
-        first = {}
-        for span in self.spans:
-            sid = span.attrs.get("id") or ""
-            for start in _NAME_START.finditer(sid):
-                first.setdefault(sid[start.start() :], span)
-        hits = map(first.get, names)
+        underscore or ``lbl``; None when none does."""
+        hits = map(self._named_span, names)
         return [hit.text() if hit is not None else None for hit in hits]
 
+    def _named_span(self, name: str) -> Element | None:
+        joined, starts = self.span_ids
+        pos = joined.find(name + "\0")
+        while pos >= 0:
+            at = bisect_right(starts, pos) - 1
+            before = joined[starts[at] : pos]
+            if pos + len(name) + 1 == starts[at + 1] and (not before or before.endswith(("_", "lbl"))):
+                return self.spans[at]
+            pos = joined.find(name + "\0", pos + 1)
+        return None
+
     def keyed_grid(self, table_fragment: str, field_fragments) -> list:
         """Rows of the first table whose id contains the fragment: its first direct ``tbody``,
         every descendant ``tr`` with an id, and per field the first span whose id contains it."""
@@ -393,10 +394,4 @@ class Page:
         return None
 
     def elements(self, tag: str) -> list[Element]:
-        if tag == "span":
-            return self.spans
-        if tag == "table":
-            return self.tables
-        if tag == "input":
-            return self.inputs
-        return self.by_tag.get(tag, [])
+        return [el for el in self.all if el.tag == tag]

@@ -44,6 +44,9 @@ WELL_FORMED = [
     '<ul><li>one<li>two</ul><template><span id="t_TaxID">hidden</span></template>',
     '<ruby>kan<rt>reading</rt><rp>(</rp></ruby><a title="x &lt; y" data-x=\'q\'>link</a>',
     "text only &#3652;&#x0E21; &copy",
+    "<p>one<br>two</br>three<input>four</input></p>",
+    "<B>other case</b><i>space</i ><u>1 &lt; 2</u><td>text<b>x</b></td><em></em><span/>after</span>",
+    "<template>hidden</template><rt>too</rt><rt>a<b>b</b></rt><script>x</script><STYLE>y</style>shown",
 ]
 
 OUTSIDE_GRAMMAR = [
@@ -98,3 +101,23 @@ def test_span_lookup_takes_the_first_span_whose_id_holds_the_fragment():
     assert page.span_texts(["TaxID", "TaxID2", "CODDate", "Nope", "", "a\0b"]) == [
         "second tax", "second tax", "s", None, "second tax", None
     ]
+
+
+def test_attributes_are_read_only_when_asked_for(monkeypatch):
+    # Made-up markup: a grid of two rows whose cells carry attributes that no lookup needs.
+    row = '<tr id="r%d"><td class="c" title="t"><span id="x_lblName">n%d</span></td></tr>'
+    html = '<div class="d"><table id="x_Grid"><tbody>' + row % (1, 1) + row % (2, 2) + "</tbody></table></div>"
+    read, attributes = [], H._attr_dict
+    monkeypatch.setattr(H, "_attr_dict", lambda markup: read.append(markup.split("=")[0].strip()) or attributes(markup))
+    page = H.Page(html)
+    assert read == []
+    assert page.keyed_grid("Grid", ["lblName"]) == [["n1"], ["n2"]]
+    assert page.span_texts([]) == page.named_texts([]) == []
+    assert read == ["id"] * 5
+
+
+def test_whole_names_in_odd_ids():
+    # Made-up ids: near misses before the right span, none, an empty one, and one with a null character.
+    html = ('<span>0</span><span id="">1</span><span id="xTaxID">2</span><span id="a_TaxID\0b">3</span>'
+            '<span id="a_lblTaxID">4</span><span id="TaxID">5</span><span id="a_taxid">6</span>')
+    assert H.Page(html).named_texts(["TaxID", "taxid", "ID", "b", "lblTaxID", ""]) == ["4", "6", None, None, "4", "0"]
