Exact fields: clean each text once and compare the two readings by position

Symptom: extract_exact_fields took 1,711 CPU seconds per GB of detail pages: 1,152 in Python and 550 in the JVM.
Evidence: The plan cleaned all 156 texts of a page once for each of its two readings, and each time twice, as nullif inside a lambda works out its input again. Names were then looked up in both maps one after another.
Fix: clean_text can clean a whole array, where empty texts become null in a second pass; each reading cleans only its own half. Both maps hold the fields in the same order, so their values are compared by position. licence_change_history cleans its fields the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2042 -> 1017 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 185 -> 86 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 11854 -> 5494 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.86 GB, longest task 267 -> 161 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1824 -> 1081 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 153 -> 91 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -30,13 +30,23 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
 
 
-def clean_text(c: Column | str) -> Column:
+def clean_text(c: Column | str, each: bool = False) -> Column:
     """Registry cell cleaning: delete no-break spaces and literal ``&nbsp;``, collapse white
-    space runs to one space, trim, and turn the empty string into null."""
-    c = F.replace(_col(c), F.lit(NO_BREAK_SPACE), F.lit(""))
-    c = F.replace(c, F.lit(NBSP_ENTITY), F.lit(""))
-    c = F.trim(F.regexp_replace(c, WHITESPACE_RUN, " "))
-    return F.nullif(c, F.lit(""))
+    space runs to one space, trim, and turn the empty string into null.
+
+    With ``each``, ``c`` is an array and all its texts are cleaned. Empty texts then become null in
+    a second pass, as ``nullif`` inside a lambda would work out its whole input twice.
+    """
+
+    def tidy(text: Column) -> Column:
+        text = F.replace(text, F.lit(NO_BREAK_SPACE), F.lit(""))
+        text = F.replace(text, F.lit(NBSP_ENTITY), F.lit(""))
+        return F.trim(F.regexp_replace(text, WHITESPACE_RUN, " "))
+
+    def filled(text: Column) -> Column:
+        return F.nullif(text, F.lit(""))
+
+    return F.transform(F.transform(_col(c), tidy), filled) if each else filled(tidy(_col(c)))
 
 
 def quantity_number(c: Column | str) -> Column:

@@ -28,10 +28,9 @@ def both_readings(pages: DataFrame) -> DataFrame:
     names = presets.DISTRIBUTION.scalars
     parsed = parse_pages(pages, presets.DISTRIBUTION.narrowed(children=()).reading(names, names), key="capture_id")
     error, labels = F.col(PARSED)["error"], F.array(*map(F.lit, names))
-    values = F.transform(F.col(PARSED)["scalars"], clean_text)
 
     def part(first: int):
-        return F.when(~error, F.map_from_arrays(labels, F.slice(values, first, len(names))))
+        return F.when(~error, F.map_from_arrays(labels, clean_text(F.slice(F.col(PARSED)["scalars"], first, len(names)), each=True)))
 
     lineage = [c for c in pages.columns if c != "html"]
     return parsed.select(*lineage, record_number(), error.alias("_error"), part(len(names) + 1).alias("exact"), part(1).alias("loose"))
@@ -41,7 +40,8 @@ def extract_exact_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The licence fields of every capture by whole span id, so that TaxID never takes TaxID2's
     value, and the names of the fields that the looser match reads differently."""
     pages = read_table(spark, folder, "detail_pages").select("capture_id", "_page_number", "_row_on_page", "html")
-    differs = F.filter(F.map_keys("exact"), lambda k: ~F.col("exact")[k].eqNullSafe(F.col("loose")[k]))
+    # Both maps hold the fields in the same order, so values are compared by position, without a search for each name.
+    differs = F.filter(F.map_keys("exact"), lambda k, i: ~F.map_values("exact")[i].eqNullSafe(F.map_values("loose")[i]))
     return both_readings(pages).select("capture_id", "_record_number", "_error", F.col("exact").alias("fields"), F.array_sort(differs).alias("differs"))
 
 
@@ -53,7 +53,7 @@ def licence_change_history(spark: SparkSession, folder: str) -> DataFrame:
     pages = pages.select("capture_id", "licence_kind", "_page_number", "_row_on_page", "captured_at", "html")
     parsed = parse_pages(pages, presets.DISTRIBUTION.narrowed(children=()).reading((), names), key="capture_id")
     captures = parsed.filter(~F.col(PARSED)["error"]).select(
-        "capture_id", "licence_kind", record_number(), "captured_at", F.transform(F.col(PARSED)["scalars"], clean_text).alias("new")
+        "capture_id", "licence_kind", record_number(), "captured_at", clean_text(F.col(PARSED)["scalars"], each=True).alias("new")
     )
     earlier = Window.partitionBy("licence_kind", "_record_number").orderBy("captured_at", "capture_id").rowsBetween(Window.unboundedPreceding, -1)
     known = [F.last(F.col("new")[i], ignorenulls=True).over(earlier) for i in range(len(names))]

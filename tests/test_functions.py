@@ -69,3 +69,13 @@ def test_to_number(spark, text, number):
 @pytest.mark.parametrize("text,number", [("18", 18), (" 7 ", 7), ("nan", None), ("12.0", None), ("", None), (None, None)])
 def test_to_integer(spark, text, number):
     assert one_column(spark, [text]).select(to_integer("v")).first()[0] == number
+
+
+def test_cleaning_each_text_of_an_array(spark):
+    # Made-up texts: white space of several kinds, both fillers, and values that come out empty.
+    texts = ["  a \n\t b c ", " x ", "&nbsp;", "&nb sp;", "", " 　 ", None, "\x1cz", "plain"]
+    rows = spark.createDataFrame([(1, texts), (2, []), (3, None)], "id int, texts array<string>")
+    got = {r.id: r.cleaned for r in rows.select("id", clean_text("texts", each=True).alias("cleaned")).collect()}
+    assert got == {1: ["a b c", "x", None, None, None, None, None, "z", "plain"], 2: [], 3: None}
+    single = rows.where("id = 1").selectExpr("posexplode(texts) AS (i, t)").select("i", clean_text("t").alias("t")).collect()
+    assert [r.t for r in sorted(single)] == got[1]

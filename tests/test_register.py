@@ -144,3 +144,8 @@ def test_export_changes(spark, exported_twice):
     got = register.export_changes(spark, folder).collect()
     assert {(r.batch, r._record_number): tuple(r)[2:] for r in got} == expected
     assert len(got) == len(expected) > 0
+
+
+def test_field_texts_are_cleaned_once(spark, folder):
+    plan = register.extract_exact_fields(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 2  # one for each of the two readings
